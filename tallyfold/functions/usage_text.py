@@ -41,7 +41,7 @@ def normalized_date_text(usage_date: Column) -> Column:
 def usage_date(usage_date_text: Column) -> Column:
     """Calendar date of the raw date text, or null when it is not a real date."""
     iso = normalized_date_text(usage_date_text)
-    return F.when(iso.rlike(_ISO_DATE), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(iso.rlike(_ISO_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def start_micros_of_day(start_time: Column) -> Column:
