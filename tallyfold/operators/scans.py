@@ -83,14 +83,15 @@ def expand_positions(df: DataFrame, first: str, count: str, out: str,
     huge group of copies is never written out by one task.
     """
     small = (df.filter(F.col(count) <= piece_rows)
-             .withColumn(out, F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1)))
-             .drop(first, count))
+             .withColumn("__pos", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1))))
     pieces = (df.filter(F.col(count) > piece_rows)
               .withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                           F.floor((F.col(count) - 1) / piece_rows))))
               .repartition("__piece", first)
               .withColumn("__lo", F.col(first) + F.col("__piece") * piece_rows)
               .withColumn("__hi", F.least(F.col("__lo") + piece_rows, F.col(first) + F.col(count)) - 1)
-              .withColumn(out, F.explode(F.sequence(F.col("__lo"), F.col("__hi"))))
-              .drop("__piece", "__lo", "__hi", first, count))
-    return small.unionByName(pieces)
+              .withColumn("__pos", F.explode(F.sequence(F.col("__lo"), F.col("__hi"))))
+              .drop("__piece", "__lo", "__hi"))
+    return (small.unionByName(pieces)
+            .drop(first, count)
+            .withColumnRenamed("__pos", out))
