@@ -50,3 +50,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for job outputs under the shared checkpoint folder.
+
+    Falls back to the session's warehouse folder when no checkpoint folder is
+    configured. Each call returns a fresh path, so runs never overwrite each other.
+    """
+    import uuid
+
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/tallyfold-{name}/{uuid.uuid4().hex}"
