@@ -120,16 +120,19 @@ def approx_usage_duration_quantiles(clean: DataFrame, accuracy: int = 10_000) ->
 
 
 def with_watermark_flags(clean: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                         block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+                         block_span: int = DEFAULT_BLOCK_SPAN, carried_max_us: int | None = None) -> DataFrame:
     """Add window_start, window_end and ``late`` under a per-row event-time watermark.
 
     Before each row (in seq order) the watermark is the largest ts among earlier
     clean rows minus ``delay_seconds``; a row is late when its hour's end is at
     or before it. The running maximum runs over all apps, computed by seq blocks
-    so that no single task orders the whole log.
+    so that no single task orders the whole log. ``carried_max_us`` is the
+    largest ts (epoch microseconds) of rows before this input, for streams.
     """
     with_max = running_agg(clean, [], "seq", F.unix_micros("ts"), "__prev_max",
                            how="max", inclusive=False, block_span=block_span)
+    if carried_max_us is not None:
+        with_max = with_max.withColumn("__prev_max", F.greatest("__prev_max", F.lit(carried_max_us)))
     window_end_us = F.unix_micros(F.col("window_end"))
     watermark_us = F.col("__prev_max") - delay_seconds * 1_000_000
     return (with_max

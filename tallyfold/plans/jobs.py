@@ -45,14 +45,18 @@ def read_report_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=RECORD_SEPARATOR)
 
 
+def written_counts_frames(outputs: dict[str, DataFrame]) -> DataFrame:
+    """(output, row_count) per written output, given as DataFrames reading it back."""
+    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+              for name, df in outputs.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def written_counts(spark: SparkSession, outputs: dict[str, tuple[str, str]]) -> DataFrame:
     """(output, row_count) per output, counted by reading back what was written."""
-    frames = []
-    for name, (path, fmt) in outputs.items():
-        written = spark.read.parquet(path) if fmt == "parquet" else read_report_text(spark, path)
-        frames.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("output"), "row_count"))
-    return reduce(DataFrame.unionByName, frames)
+    return written_counts_frames({
+        name: spark.read.parquet(path) if fmt == "parquet" else read_report_text(spark, path)
+        for name, (path, fmt) in outputs.items()})
 
 
 def comments_job(spark: SparkSession, input_path: str, output_path: str, literal: bool = False,
