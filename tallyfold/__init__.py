@@ -13,3 +13,21 @@ runs the same logic on live streams with checkpointed, idempotent sinks.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialize this package's functions by value into Python tasks.
+
+    Pandas functions run by executors (the trigger scan, the streaming
+    leaderboard) then work without installing the package on every worker.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

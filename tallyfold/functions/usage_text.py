@@ -28,36 +28,41 @@ _SIGNED_INT = r"^[+-]?[0-9]+\z"
 US = 1_000_000
 
 
-def normalized_date_text(usage_date: Column) -> Column:
-    """The date as ``yyyy-MM-dd`` text after separator replacement and day-first reversal."""
-    dashed = F.regexp_replace(F.coalesce(usage_date, F.lit("")), r"[^0-9]", "-")
+def dashed_date_text(usage_date_text: Column) -> Column:
+    """The date text with every character other than 0-9 replaced by '-'."""
+    return F.regexp_replace(F.coalesce(usage_date_text, F.lit("")), r"[^0-9]", "-")
+
+
+def iso_date_text(dashed: Column) -> Column:
+    """``yyyy-MM-dd`` text from dashed date text, reversing a day-first date's three parts."""
     parts = F.split(dashed, "-", -1)
     day_first = dashed.substr(3, 1) == "-"
-    reversed_parts = F.when(F.size(parts) == 3,
-                            F.concat_ws("-", parts[2], parts[1], parts[0]))
+    reversed_parts = F.when(F.size(parts) == 3, F.concat_ws("-", parts[2], parts[1], parts[0]))
     return F.when(day_first, reversed_parts).otherwise(dashed)
 
 
-def usage_date(usage_date_text: Column) -> Column:
-    """Calendar date of the raw date text, or null when it is not a real date."""
-    iso = normalized_date_text(usage_date_text)
+def calendar_date(iso: Column) -> Column:
+    """The date of ``yyyy-MM-dd`` text, or null when it is not a real calendar date."""
     return F.when(iso.rlike(_ISO_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def start_micros_of_day(start_time: Column) -> Column:
-    """Microseconds since midnight of a strict ``HH:mm:ss[.f]`` time, else null."""
+    """Microseconds since midnight of a strict ``HH:mm:ss[.f]`` time, else null.
+
+    Once the pattern has matched, every field sits at a fixed position.
+    """
     t = F.coalesce(start_time, F.lit(""))
-    ok = t.rlike(_TIME)
-    h = F.regexp_extract(t, _TIME, 1).try_cast("bigint")
-    m = F.regexp_extract(t, _TIME, 2).try_cast("bigint")
-    s = F.regexp_extract(t, _TIME, 3).try_cast("bigint")
-    frac = F.rpad(F.substring(F.regexp_extract(t, _TIME, 5), 1, 6), 6, "0").try_cast("bigint")
-    return F.when(ok, (h * 3600 + m * 60 + s) * US + frac)
+    h, m, s = (t.substr(pos, 2).try_cast("bigint") for pos in (1, 4, 7))
+    frac = F.rpad(F.substring(t, 10, 6), 6, "0").try_cast("bigint")
+    return F.when(t.rlike(_TIME), (h * 3600 + m * 60 + s) * US + frac)
 
 
-def duration_seconds(duration: Column) -> Column:
-    """Seconds of an ``H:M:S`` duration text, or null when it does not parse."""
-    parts = F.split(F.coalesce(duration, F.lit("")), ":", -1)
+def duration_parts(duration: Column) -> Column:
+    return F.split(F.coalesce(duration, F.lit("")), ":", -1)
+
+
+def duration_seconds_of_parts(parts: Column) -> Column:
+    """Seconds of split ``H:M:S`` parts, or null when they do not parse."""
     ok = ((F.size(parts) >= 3)
           & parts[0].rlike(_SIGNED_INT) & parts[1].rlike(_SIGNED_INT) & parts[2].rlike(_SIGNED_INT))
     h, m, s = (parts[i].try_cast("bigint") for i in range(3))
@@ -65,6 +70,16 @@ def duration_seconds(duration: Column) -> Column:
     return F.when(ok, total)
 
 
+def usage_date(usage_date_text: Column) -> Column:
+    """Calendar date of the raw date text, or null when it is not a real date."""
+    return calendar_date(iso_date_text(dashed_date_text(usage_date_text)))
+
+
+def duration_seconds(duration: Column) -> Column:
+    """Seconds of an ``H:M:S`` duration text, or null when it does not parse."""
+    return duration_seconds_of_parts(duration_parts(duration))
+
+
 def session_start(day: Column, micros_of_day: Column) -> Column:
     """UTC instant of a date plus microseconds since its midnight."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * (86_400 * US) + micros_of_day)

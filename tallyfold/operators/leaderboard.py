@@ -6,17 +6,20 @@ are never reset; an app quiet in the latest pane keeps its total and is still
 ranked. Two rankings exist: the described one, a top three per event type
 (installs and uninstalls separately), and the coded one, a single top three in
 which installs and uninstalls compete (an app may then appear twice). Ties go
-to the smaller app id (then event type), by code point, null first.
+to the smaller app id (then event type), by code point, null first. Rankings
+are computed from pane counts by :mod:`tallyfold.operators.topk`, never from
+the (firings x apps) cumulative table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import report_text
 from .scans import DEFAULT_BLOCK_SPAN, DEFAULT_PIECE_ROWS, expand_positions, running_agg
 from .store import INSTALL, UNINSTALL
+from .topk import DEFAULT_BLOCK_FIRINGS, firing_top_k
 from .trigger import FIRING, PANE
 
 PAIR = ["store", "app_id", "event_type"]
@@ -62,8 +65,7 @@ def store_cumulative_counts(scan: DataFrame, block_span: int = DEFAULT_BLOCK_SPA
     appears in every pane never forces one task to order all of its panes.
     """
     panes = store_pane_counts(scan)
-    fires = (scan.filter(F.col("record") == FIRING)
-             .groupBy("store").agg(F.max("store_fires").alias("store_fires")))
+    fires = _fires(scan)
     totals = running_agg(panes, PAIR, "fire_no", "n", "total", block_span=block_span)
     spans = running_agg(totals, PAIR, "fire_no", "fire_no", "next_fire", how="min",
                         inclusive=False, descending=True, block_span=block_span)
@@ -75,21 +77,23 @@ def store_cumulative_counts(scan: DataFrame, block_span: int = DEFAULT_BLOCK_SPA
             .select("store", "fire_no", "app_id", "event_type", "n"))
 
 
-def store_top3_by_type(cumulative: DataFrame, k: int = 3) -> DataFrame:
+def _fires(scan: DataFrame) -> DataFrame:
+    return (scan.filter(F.col("record") == FIRING)
+            .groupBy("store").agg(F.max("store_fires").alias("store_fires")))
+
+
+def store_top3_by_type(scan: DataFrame, k: int = 3, block_firings: int = DEFAULT_BLOCK_FIRINGS) -> DataFrame:
     """Per firing, the top ``k`` installed and top ``k`` uninstalled apps of all time."""
-    ranked = cumulative.filter(F.col("event_type").isin(INSTALL, UNINSTALL))
-    order = Window.partitionBy("store", "fire_no", "event_type").orderBy(
-        F.col("n").desc(), F.col("app_id").asc_nulls_first())
-    return (ranked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k)
-            .select("store", "fire_no", "event_type", F.col("place").cast("int").alias("place"), "app_id", "n"))
+    panes = store_pane_counts(scan).filter(F.col("event_type").isin(INSTALL, UNINSTALL))
+    ranked = firing_top_k(panes, _fires(scan), ["store", "event_type"], ["app_id"], k, block_firings)
+    return ranked.select("store", "fire_no", "event_type", "place", "app_id", "n")
 
 
-def store_top3_mixed(cumulative: DataFrame, k: int = 3) -> DataFrame:
+def store_top3_mixed(scan: DataFrame, k: int = 3, block_firings: int = DEFAULT_BLOCK_FIRINGS) -> DataFrame:
     """Per firing, the ``k`` largest all-time counts over all (app_id, event_type) pairs."""
-    order = Window.partitionBy("store", "fire_no").orderBy(
-        F.col("n").desc(), F.col("app_id").asc_nulls_first(), F.col("event_type").asc_nulls_first())
-    return (cumulative.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k)
-            .select("store", "fire_no", F.col("place").cast("int").alias("place"), "app_id", "event_type", "n"))
+    ranked = firing_top_k(store_pane_counts(scan), _fires(scan), ["store"], ["app_id", "event_type"],
+                          k, block_firings)
+    return ranked.select("store", "fire_no", "place", "app_id", "event_type", "n")
 
 
 def store_top3_report_lines(mixed: DataFrame) -> DataFrame:

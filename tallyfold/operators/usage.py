@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions import report_text
 from ..functions.time_parts import utc_day_of_timestamp
-from ..functions.usage_text import (BAD_DATE, BAD_DURATION, BAD_TIME, duration_seconds,
-                                    session_start, start_micros_of_day, usage_date)
+from ..functions.usage_text import (BAD_DATE, BAD_DURATION, BAD_TIME, calendar_date, dashed_date_text,
+                                    duration_parts, duration_seconds_of_parts, iso_date_text, session_start,
+                                    start_micros_of_day)
 from .scans import DEFAULT_BLOCK_SPAN, running_agg
 
 SYSTEM_MARKER = "Screen"
@@ -32,20 +33,32 @@ def usage_without_screen(log: DataFrame, marker: str = SYSTEM_MARKER) -> DataFra
 
 
 def parse_usage(log: DataFrame) -> DataFrame:
-    """Kept rows with ``ts``, ``seconds`` and ``reason`` (null when the row is clean)."""
+    """Kept rows with ``ts``, ``seconds`` and ``reason`` (null when the row is clean).
+
+    Each intermediate value is its own column, so every regex runs once per row
+    (the optimizer does not merge projections that would repeat such work).
+    """
     kept = usage_without_screen(log)
-    day = usage_date(F.col("usage_date"))
-    micros = start_micros_of_day(F.col("start_time"))
-    seconds = duration_seconds(F.col("duration"))
-    reason = (F.when(day.isNull(), BAD_DATE)
-              .when(micros.isNull(), BAD_TIME)
-              .when(seconds.isNull(), BAD_DURATION))
-    return kept.select(
-        *kept.columns,
-        F.when(reason.isNull(), session_start(day, micros)).alias("ts"),
-        F.when(reason.isNull(), seconds).alias("seconds"),
-        reason.alias("reason"),
+    steps = (kept
+             .withColumn("__dashed", dashed_date_text(F.col("usage_date")))
+             .withColumn("__iso", iso_date_text(F.col("__dashed")))
+             .withColumn("__day", calendar_date(F.col("__iso")))
+             .withColumn("__micros", start_micros_of_day(F.col("start_time")))
+             .withColumn("__parts", duration_parts(F.col("duration")))
+             .withColumn("__seconds", duration_seconds_of_parts(F.col("__parts")))
+             .withColumn("reason", F.when(F.col("__day").isNull(), BAD_DATE)
+                         .when(F.col("__micros").isNull(), BAD_TIME)
+                         .when(F.col("__seconds").isNull(), BAD_DURATION)))
+    clean = F.col("reason").isNull()
+    parsed = F.struct(
+        F.when(clean, session_start(F.col("__day"), F.col("__micros"))).alias("ts"),
+        F.when(clean, F.col("__seconds")).alias("seconds"),
+        F.col("reason"),
     )
+    # The parsed values leave through a one-row generator: a later filter on
+    # reason (clean rows, rejects) cannot be pushed beneath it, so the optimizer
+    # never inlines the whole parse into that filter and computes it twice.
+    return steps.select(*kept.columns, F.inline(F.array(parsed)))
 
 
 def clean_usage(parsed: DataFrame) -> DataFrame:

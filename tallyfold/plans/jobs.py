@@ -117,9 +117,8 @@ def app_store_job(spark: SparkSession, input_path: str, output_path: str, litera
     """
     events = spark.read.schema(tables.TABLE_SCHEMAS["store_events"]).parquet(input_path)
     scan = trigger_scan(events, install_threshold, uninstall_threshold)
-    cumulative = boards.store_cumulative_counts(scan)
-    mixed = cut_lineage(boards.store_top3_mixed(cumulative))
-    ranking = mixed if literal else boards.store_top3_by_type(cumulative)
+    mixed = cut_lineage(boards.store_top3_mixed(scan))
+    ranking = mixed if literal else boards.store_top3_by_type(scan)
     errors = cut_lineage(store_ops.errors_per_window(events, "arrival_ts", window))
     out = output_path.rstrip("/")
     tables_out = {
@@ -151,8 +150,7 @@ def write_report_lines(spark: SparkSession, usage_path: str, events_path: str, o
     lines = {
         "app_hourly": usage_ops.app_hourly_report_lines(usage_ops.app_hourly_sessions(clean)),
         "store_errors": store_ops.store_error_report_lines(store_ops.errors_per_window(events)),
-        "store_top3": boards.store_top3_report_lines(
-            boards.store_top3_mixed(boards.store_cumulative_counts(trigger_scan(events)))),
+        "store_top3": boards.store_top3_report_lines(boards.store_top3_mixed(trigger_scan(events))),
     }
     out = output_path.rstrip("/")
     for kind, df in lines.items():

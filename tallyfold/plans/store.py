@@ -71,16 +71,15 @@ def store_cumulative_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_top3_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return boards.store_top3_by_type(boards.store_cumulative_counts(_scan(spark, folder)))
+    return boards.store_top3_by_type(_scan(spark, folder))
 
 
 def store_top3_mixed(spark: SparkSession, folder: str) -> DataFrame:
-    return boards.store_top3_mixed(boards.store_cumulative_counts(_scan(spark, folder)))
+    return boards.store_top3_mixed(_scan(spark, folder))
 
 
 def store_top3_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    mixed = boards.store_top3_mixed(boards.store_cumulative_counts(_scan(spark, folder)))
-    return boards.store_top3_report_lines(mixed)
+    return boards.store_top3_report_lines(boards.store_top3_mixed(_scan(spark, folder)))
 
 
 # DuckDB SQL stating the same results over a view named store_events.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import store as ops
+from ..operators.store import INSTALL, UNINSTALL
 from ..operators.trigger import (INSTALL_KIND, INSTALL_THRESHOLD, UNINSTALL_KIND, UNINSTALL_THRESHOLD, _Chunk)
 from ..plans.jobs import written_counts_frames
 from ..sources.tables import read_stream
@@ -40,7 +41,7 @@ def _rank_key(app, n):
 
 
 def _leaderboard_update(ti: int, tu: int, k: int):
-    types = {INSTALL_KIND: ops.INSTALL, UNINSTALL_KIND: ops.UNINSTALL}
+    types = {INSTALL_KIND: INSTALL, UNINSTALL_KIND: UNINSTALL}
 
     def update(key, batches, state):
         store = key[0]
@@ -49,13 +50,13 @@ def _leaderboard_update(ti: int, tu: int, k: int):
         else:
             i, u, fires, apps, kinds, counts, lead_i, lead_u, changed_i, changed_u = (0, 0, 0) + ([],) * 7
         totals = {(a, t): int(n) for a, t, n in zip(apps, kinds, counts)}
-        leaders = {ops.INSTALL: list(lead_i), ops.UNINSTALL: list(lead_u)}
+        leaders = {INSTALL: list(lead_i), UNINSTALL: list(lead_u)}
         # Apps whose counts changed since the last firing, also in earlier micro-batches.
-        changed = {ops.INSTALL: set(changed_i), ops.UNINSTALL: set(changed_u)}
+        changed = {INSTALL: set(changed_i), UNINSTALL: set(changed_u)}
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
         event_type = pdf["event_type"].to_numpy(object)
-        kind = np.where(event_type == ops.INSTALL, INSTALL_KIND,
-                        np.where(event_type == ops.UNINSTALL, UNINSTALL_KIND, 0))
+        kind = np.where(event_type == INSTALL, INSTALL_KIND,
+                        np.where(event_type == UNINSTALL, UNINSTALL_KIND, 0))
         chunk = _Chunk(kind, np.ones(len(pdf), np.int64))
         ci, cu = np.array([-int(i)], np.int64), np.array([-int(u)], np.int64)
         positions = []
@@ -79,7 +80,7 @@ def _leaderboard_update(ti: int, tu: int, k: int):
         for pos in positions:
             add(start_row, pos)
             fires += 1
-            for t in (ops.INSTALL, ops.UNINSTALL):
+            for t in (INSTALL, UNINSTALL):
                 candidates = set(leaders[t]) | changed[t]
                 ranked = sorted(candidates, key=lambda a: _rank_key(a, totals.get((a, t), 0)))
                 leaders[t] = [a for a in ranked if totals.get((a, t), 0) > 0][:k]
@@ -91,8 +92,8 @@ def _leaderboard_update(ti: int, tu: int, k: int):
         pairs = list(totals.items())
         state.update((int(chunk.total_installs - ci[0]), int(chunk.total_uninstalls - cu[0]), fires,
                       [p[0][0] for p in pairs], [p[0][1] for p in pairs], [p[1] for p in pairs],
-                      leaders[ops.INSTALL], leaders[ops.UNINSTALL],
-                      list(changed[ops.INSTALL]), list(changed[ops.UNINSTALL])))
+                      leaders[INSTALL], leaders[UNINSTALL],
+                      list(changed[INSTALL]), list(changed[UNINSTALL])))
         yield pd.DataFrame(out, columns=["store", "fire_no", "event_type", "place", "app_id", "n"])
     return update
 

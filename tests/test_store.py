@@ -56,22 +56,21 @@ TRIGGER_FIXTURE = [
 ]
 
 
-@pytest.mark.parametrize("chunk_span", [1, 3, 1000])
-def test_trigger_fixture(spark, chunk_span):
+@pytest.mark.parametrize("chunk_span,block_firings", [(1, 1), (3, 2), (1000, 1024)])
+def test_trigger_fixture(spark, chunk_span, block_firings):
     scan = trigger_scan(_events(spark, TRIGGER_FIXTURE), 3, 2, chunk_span=chunk_span)
     firings = spark_rows(boards.store_trigger_firings(scan))
     assert firings == canon_rows([("S", 1, 5, "install", 4), ("S", 2, 8, "uninstall", 3)])
-    cumulative = boards.store_cumulative_counts(scan, block_span=2)
-    by_type = spark_rows(boards.store_top3_by_type(cumulative))
+    by_type = spark_rows(boards.store_top3_by_type(scan, block_firings=block_firings))
     assert by_type == canon_rows([
         ("S", 1, "install", 1, "A", 2), ("S", 1, "install", 2, "B", 1), ("S", 1, "uninstall", 1, "B", 1),
         ("S", 2, "install", 1, "A", 2), ("S", 2, "install", 2, "B", 1), ("S", 2, "install", 3, "C", 1),
         ("S", 2, "uninstall", 1, "B", 2), ("S", 2, "uninstall", 2, "C", 1)])
-    mixed = spark_rows(boards.store_top3_mixed(cumulative))
+    mixed = spark_rows(boards.store_top3_mixed(scan, block_firings=block_firings))
     assert mixed == canon_rows([
         ("S", 1, 1, "A", "install", 2), ("S", 1, 2, "B", "install", 1), ("S", 1, 3, "B", "uninstall", 1),
         ("S", 2, 1, "A", "install", 2), ("S", 2, 2, "B", "uninstall", 2), ("S", 2, 3, "B", "install", 1)])
-    lines = spark_rows(boards.store_top3_report_lines(boards.store_top3_mixed(cumulative)))
+    lines = spark_rows(boards.store_top3_report_lines(boards.store_top3_mixed(scan)))
     assert lines[0] == ("S", 1, "S \nList((Ainstall,2), (Binstall,1), (Buninstall,1))")
     pending = spark_rows(boards.store_pending_pane(scan))
     assert pending == canon_rows([("S", 2, 2, 2, 0), ("T", 0, 2, 1, 1)])
@@ -144,3 +143,37 @@ def test_approx_top_apps_bounds(spark, sf001):
     top1 = {(r[0], r[1]): (r[3], r[4]) for r in exact if r[2] == 1}
     for (store, etype), (app, n) in top1.items():
         assert (store, etype, app, n) in approx
+
+
+def brute_top3(panes, by_type):
+    """Rank all-time counts at every firing by a plain loop over pane counts."""
+    out = []
+    stores = {p[0] for p in panes}
+    for s in stores:
+        last = max(p[1] for p in panes if p[0] == s)
+        totals = {}
+        for f in range(1, last + 1):
+            for p in panes:
+                if p[0] == s and p[1] == f:
+                    totals[(p[2], p[3])] = totals.get((p[2], p[3]), 0) + p[4]
+            groups = ["install", "uninstall"] if by_type else [None]
+            for g in groups:
+                items = [(a, t, n) for (a, t), n in totals.items() if g is None or t == g]
+                items.sort(key=lambda x: (-x[2], x[0] is not None, x[0] or "", x[1] is not None, x[1] or ""))
+                for place, (a, t, n) in enumerate(items[:3], start=1):
+                    out.append((s, f, t, place, a, n) if by_type else (s, f, place, a, t, n))
+    return out
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_top3_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rows = [(i, rng.choice(["S", "T"]), rng.choice(["a", "b", "c", "d", None]),
+             rng.choice(["install", "install", "uninstall", "update"])) for i in range(1, 300)]
+    _, panes = brute_force(rows, 4, 3)
+    scan = trigger_scan(_events(spark, rows), 4, 3, chunk_span=rng.randint(5, 40))
+    for block_firings in (1, 3, 1024):
+        assert spark_rows(boards.store_top3_by_type(scan, block_firings=block_firings)) == \
+            canon_rows(brute_top3(panes, True))
+        assert spark_rows(boards.store_top3_mixed(scan, block_firings=block_firings)) == \
+            canon_rows(brute_top3(panes, False))
