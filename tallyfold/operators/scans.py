@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 DEFAULT_BLOCK_SPAN = 1 << 20
 DEFAULT_PIECE_ROWS = 1 << 20
 
@@ -80,8 +82,10 @@ def expand_positions(df: DataFrame, first: str, count: str, out: str,
     Rows with a small count are expanded where they are. A row whose count
     exceeds ``piece_rows`` is first cut into pieces of that size, the pieces are
     spread over the cluster, and each piece is expanded by its own task, so a
-    huge group of copies is never written out by one task.
+    huge group of copies is never written out by one task. The input is
+    materialized once, since both paths read it.
     """
+    df = cut_lineage(df)
     small = (df.filter(F.col(count) <= piece_rows)
              .withColumn("__pos", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1))))
     pieces = (df.filter(F.col(count) > piece_rows)
