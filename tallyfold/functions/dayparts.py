@@ -19,12 +19,16 @@ NIGHT, MORNING, DAY, EVENING = "night", "morning", "day", "evening"
 DAY_PARTS = (NIGHT, MORNING, DAY, EVENING)
 
 
-def day_part_described(time_ms: Column) -> Column:
-    """Described bounds on the UTC hour h: night h<4, morning h<12, day h<17, else evening."""
-    h = utc_hour_of_millis(time_ms)
+def day_part_of_hour(h: Column) -> Column:
+    """Described bounds on an hour of day h: night h<4, morning h<12, day h<17, else evening."""
     return (F.when(h < 4, NIGHT).when(h < 12, MORNING).when(h < 17, DAY).otherwise(EVENING))
 
 
+def day_part_described(time_ms: Column) -> Column:
+    """Described bounds on the UTC hour of epoch milliseconds."""
+    return day_part_of_hour(utc_hour_of_millis(time_ms))
+
+
 def day_part_coded(time_ms: Column) -> Column:
     """Coded bounds on the 12-hour clock reading hh:mm, as minutes since 00:00."""
     minute = utc_minute_of_day_of_millis(time_ms)

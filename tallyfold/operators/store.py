@@ -125,3 +125,32 @@ def store_events_ingest(events: DataFrame) -> DataFrame:
     """
     return (events.dropDuplicates(["seq"])
             .select(*EVENT_COLUMNS, ingest_reason().alias("reason")))
+
+
+def store_hourly_event_mix(events: DataFrame) -> DataFrame:
+    """Per store and UTC hour of event time: rows of each described type, other types,
+    and uninstalls per install (null without installs), for hourly dashboards."""
+    def typed(name: str) -> Column:
+        return F.count(F.when(is_type(name), 1)).alias(f"{name}s")
+
+    known = F.col("event_type").isin(*EVENT_TYPES)
+    counted = (events.groupBy("store", F.window("event_time", "1 hour").start.alias("window_start"))
+               .agg(typed(PAGE_VIEW), typed(INSTALL), typed(UNINSTALL), typed(ERROR),
+                    F.count(F.when(~known | F.col("event_type").isNull(), 1)).alias("other_events")))
+    return counted.withColumn(
+        "uninstalls_per_install",
+        F.when(F.col("installs") > 0, F.col("uninstalls") / F.col("installs")))
+
+
+def store_arrival_lag(events: DataFrame, minute_s: int = 60, hour_s: int = 3600) -> DataFrame:
+    """Per store and UTC day of arrival: events, and how many arrived more than a minute
+    or an hour after they happened, or before they happened (device clock ahead).
+
+    Sizes the late data a watermark on event time would have to absorb.
+    """
+    lag_us = F.unix_micros("arrival_ts") - F.unix_micros("event_time")
+    return (events.groupBy("store", utc_day_of_timestamp(F.col("arrival_ts")).alias("arrival_day"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(lag_us > minute_s * 1_000_000, 1)).alias("later_than_minute"),
+                 F.count(F.when(lag_us > hour_s * 1_000_000, 1)).alias("later_than_hour"),
+                 F.count(F.when(lag_us < 0, 1)).alias("ahead_of_arrival")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import report_text
+from ..functions.dayparts import day_part_of_hour
 from ..functions.time_parts import utc_day_of_timestamp
 from ..functions.usage_text import (BAD_DATE, BAD_DURATION, BAD_TIME, calendar_date, dashed_date_text,
                                     duration_parts, duration_seconds_of_parts, iso_date_text, session_start,
@@ -161,3 +162,11 @@ def usage_late_rows(clean: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
     return (with_watermark_flags(clean, delay_seconds, block_span)
             .filter(F.col("late"))
             .select("seq", "app_name", "ts", "window_start"))
+
+
+def app_usage_by_day_part(clean: DataFrame) -> DataFrame:
+    """Sessions and seconds per app per part of the day of the session start (UTC hour,
+    described bounds), to show when each app is used."""
+    hour = (F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000)) / 3_600_000_000).cast("int")
+    return (clean.groupBy("app_name", day_part_of_hour(hour).alias("day_part"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("seconds").alias("total_seconds")))

@@ -50,6 +50,14 @@ def store_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ops.store_events_ingest(store_events(spark, folder))
 
 
+def store_hourly_event_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.store_hourly_event_mix(store_events(spark, folder))
+
+
+def store_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.store_arrival_lag(store_events(spark, folder))
+
+
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return trigger_scan(store_events(spark, folder))
 
@@ -215,3 +223,25 @@ SELECT store, coalesce(max(last_fire_no), 0) AS last_fire_no,
        count(*) FILTER (WHERE fire_no IS NULL AND event_type = 'uninstall') AS pending_uninstalls
 FROM ({_PANED}) GROUP BY store
 """
+
+STORE_HOURLY_EVENT_MIX_SQL = """
+SELECT store, time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS window_start,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_type = 'install') AS installs,
+       count(*) FILTER (WHERE event_type = 'uninstall') AS uninstalls,
+       count(*) FILTER (WHERE event_type = 'error') AS errors,
+       count(*) FILTER (WHERE event_type IS NULL
+                        OR event_type NOT IN ('page_view', 'install', 'uninstall', 'error')) AS other_events,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'install') > 0
+            THEN count(*) FILTER (WHERE event_type = 'uninstall') / count(*) FILTER (WHERE event_type = 'install')
+       END AS uninstalls_per_install
+FROM store_events GROUP BY ALL
+"""
+
+STORE_ARRIVAL_LAG_SQL = """
+SELECT store, CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_time) > 60000000) AS later_than_minute,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_time) > 3600000000) AS later_than_hour,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) < epoch_us(event_time)) AS ahead_of_arrival
+FROM store_events GROUP BY ALL
+"""

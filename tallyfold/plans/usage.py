@@ -52,6 +52,10 @@ def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFra
     return ops.approx_usage_duration_quantiles(_clean(spark, folder))
 
 
+def app_usage_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.app_usage_by_day_part(_clean(spark, folder))
+
+
 def usage_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ops.usage_late_rows(_clean(spark, folder))
 
@@ -145,3 +149,11 @@ FROM (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND
                 - INTERVAL 1 SECOND AS wm FROM {_CLEAN})
 WHERE date_trunc('hour', ts) + INTERVAL 1 HOUR <= wm
 """
+
+APP_USAGE_BY_DAY_PART_SQL = f"""
+SELECT app_name,
+       CASE WHEN hour(ts) < 4 THEN 'night' WHEN hour(ts) < 12 THEN 'morning'
+            WHEN hour(ts) < 17 THEN 'day' ELSE 'evening' END AS day_part,
+       count(*) AS sessions, CAST(sum(seconds) AS BIGINT) AS total_seconds
+FROM {_CLEAN} GROUP BY ALL
+"""

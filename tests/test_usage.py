@@ -17,6 +17,7 @@ ORACLE_QUERIES = [
     ("app_hourly_report_lines", plans.APP_HOURLY_REPORT_LINES_SQL),
     ("app_daily_usage", plans.APP_DAILY_USAGE_SQL),
     ("usage_late_rows", plans.USAGE_LATE_ROWS_SQL),
+    ("app_usage_by_day_part", plans.APP_USAGE_BY_DAY_PART_SQL),
 ]
 
 
