@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dayparts import day_part
 from ..functions.time_parts import utc_day_of_millis, utc_hour_of_millis
-from .scans import DEFAULT_BLOCK_SPAN, DEFAULT_PIECE_ROWS, collapse_copies, expand_positions, running_agg
+from .scans import DEFAULT_BLOCK_SPAN, DEFAULT_PIECE_ROWS, collapse_copies, expand_positions, running_agg, span_for_rows
 
 HARDWARE = "Hardware"
 NULL_TIME = "null_time"
@@ -60,7 +60,7 @@ def acronym_hourly_profile(comments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def acronym_running_counts(comments: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN,
+def acronym_running_counts(comments: DataFrame, block_span: int | None = DEFAULT_BLOCK_SPAN,
                            piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """For each placed comment in seq order, its position among its (day, acronym).
 
@@ -68,6 +68,8 @@ def acronym_running_counts(comments: DataFrame, block_span: int = DEFAULT_BLOCK_
     weighted row, ranked once, and expanded back into consecutive positions.
     """
     mentions = acronym_mentions(comments)
+    if block_span is None:
+        block_span = span_for_rows(mentions, "seq")
     runs = collapse_copies(mentions, ["seq", "comment_day", "acronym"], weight="copies")
     ranked = running_agg(runs, ["comment_day", "acronym"], "seq", "copies", "run_end",
                          block_span=block_span)

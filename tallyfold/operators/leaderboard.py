@@ -54,7 +54,7 @@ def store_pending_pane(scan: DataFrame) -> DataFrame:
     )
 
 
-def store_cumulative_counts(scan: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN,
+def store_cumulative_counts(scan: DataFrame, block_span: int | None = DEFAULT_BLOCK_SPAN,
                             piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """At each firing, every (app_id, event_type) seen so far with its all-time count.
 

@@ -23,22 +23,40 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-DEFAULT_BLOCK_SPAN = 1 << 20
+DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_PIECE_ROWS = 1 << 20
+# Passing this as a span sizes it from the data (see span_for_rows).
+DEFAULT_BLOCK_SPAN = None
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+def span_for_rows(df: DataFrame, order: str, target_rows: int = DEFAULT_BLOCK_ROWS) -> int:
+    """A span of ``order`` values holding about ``target_rows`` rows on average.
+
+    Positions such as seq may be sparse or dense; sizing blocks by rows keeps
+    both the per-block work and the number of blocks bounded. Reads only the
+    ordering column (Parquet statistics answer most of it).
+    """
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    if not n:
+        return 1
+    return max(1, int((hi - lo + 1) * target_rows // n))
+
+
 def running_agg(df: DataFrame, keys: list[str], order: str, value: str | Column, out: str,
                 how: str = "sum", inclusive: bool = True, descending: bool = False,
-                block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+                block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Add ``out``: the ``how`` of ``value`` over rows of the same ``keys`` up to this row.
 
     Rows are ordered by the integer column ``order`` (descending when asked);
     ``inclusive`` includes the current row, otherwise only strictly earlier rows
     count (null when there are none). Rows with equal ``order`` are taken in an
-    arbitrary but consistent order. Null keys form their own group.
+    arbitrary but consistent order. Null keys form their own group. Without a
+    ``block_span`` one is sized from the data.
     """
+    if block_span is None:
+        block_span = span_for_rows(df, order)
     agg = _AGGS[how]
     value_col = F.col(value) if isinstance(value, str) else value
     block = F.floor(F.col(order) / F.lit(block_span))

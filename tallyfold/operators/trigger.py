@@ -11,9 +11,10 @@ fire. Rows after a store's last firing belong to no pane.
 Each firing depends on the previous one, so no window frame expresses this, and
 a plain "sort each store and walk it" puts a whole store (a third of the log for
 a popular store) in one task. The walk is therefore computed as a parallel
-scan over chunks of the log (``chunk_span`` consecutive seq values):
+scan over chunks of the log (``chunk_span`` consecutive seq values, by default
+sized to hold about two million rows):
 
-1. **Summaries** (parallel, one task per chunk): the state entering a chunk is
+1. **Summaries** (parallel, one group per chunk): the state entering a chunk is
    the pair of counters (i, u). The first firing in the chunk is at the
    (T_i - i)-th install or the (T_u - u)-th uninstall, whichever comes first,
    and after it the walk no longer depends on the entry state. So a chunk is
@@ -41,11 +42,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .scans import span_for_rows
 from .store import INSTALL, UNINSTALL, is_type, main_events
 
 INSTALL_THRESHOLD = 100
 UNINSTALL_THRESHOLD = 50
-DEFAULT_CHUNK_SPAN = 1 << 20
+# Rows per chunk when the chunk span is sized from the data.
+DEFAULT_CHUNK_ROWS = 1 << 21
 
 OTHER_KIND, INSTALL_KIND, UNINSTALL_KIND = 0, 1, 2
 _NEVER = np.iinfo(np.int64).max
@@ -147,12 +150,16 @@ def _kind_column():
             .otherwise(OTHER_KIND))
 
 
-def trigger_runs(events: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+def trigger_runs(events: DataFrame, chunk_span: int | None = None) -> DataFrame:
     """Main events collapsed into weighted runs (one per log position) and cut into chunks.
 
-    The result is hash-partitioned by (store, chunk) and materialized once, since
-    both the summary and the walk group by exactly those keys.
+    Without ``chunk_span`` the seq span of a chunk is sized to hold about
+    :data:`DEFAULT_CHUNK_ROWS` rows of the whole log. The result is
+    hash-partitioned by (store, chunk) and materialized once, since both the
+    summary and the walk group by exactly those keys.
     """
+    if chunk_span is None:
+        chunk_span = span_for_rows(events.select("seq"), "seq", DEFAULT_CHUNK_ROWS)
     runs = (main_events(events)
             .groupBy("store", "seq", "app_id", "event_type")
             .agg(F.count(F.lit(1)).alias("copies"))
@@ -291,7 +298,7 @@ def _walk(ti: int, tu: int):
 
 def trigger_scan(events: DataFrame, install_threshold: int = INSTALL_THRESHOLD,
                  uninstall_threshold: int = UNINSTALL_THRESHOLD,
-                 chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                 chunk_span: int | None = None) -> DataFrame:
     """Firings and per-pane counts of every store, as records of :data:`SCAN_SCHEMA`.
 
     ``record`` is 'firing' (store, fire_no, seq, reason, pane_rows) or 'pane'

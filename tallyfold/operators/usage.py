@@ -93,7 +93,7 @@ def app_usage_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def app_usage_running_totals(clean: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+def app_usage_running_totals(clean: DataFrame, block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """For each clean row in seq order, its app's seconds so far (inclusive)."""
     return (running_agg(clean, ["app_name"], "seq", "seconds", "running_seconds", block_span=block_span)
             .select("seq", "app_name", "seconds", "running_seconds"))
@@ -134,7 +134,7 @@ def approx_usage_duration_quantiles(clean: DataFrame, accuracy: int = 10_000) ->
 
 
 def with_watermark_flags(clean: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                         block_span: int = DEFAULT_BLOCK_SPAN, carried_max_us: int | None = None) -> DataFrame:
+                         block_span: int | None = DEFAULT_BLOCK_SPAN, carried_max_us: int | None = None) -> DataFrame:
     """Add window_start, window_end and ``late`` under a per-row event-time watermark.
 
     Before each row (in seq order) the watermark is the largest ts among earlier
@@ -157,7 +157,7 @@ def with_watermark_flags(clean: DataFrame, delay_seconds: int = WATERMARK_DELAY_
 
 
 def usage_late_rows(clean: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                    block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+                    block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Clean rows whose hour had closed under the watermark when they arrived."""
     return (with_watermark_flags(clean, delay_seconds, block_span)
             .filter(F.col("late"))
