@@ -22,7 +22,6 @@ from ..functions.usage_text import (BAD_DATE, BAD_DURATION, BAD_TIME, calendar_d
 from .scans import DEFAULT_BLOCK_SPAN, running_agg
 
 SYSTEM_MARKER = "Screen"
-RAW_COLUMNS = ["seq", "source_file", "app_name", "usage_date", "start_time", "duration"]
 WATERMARK_DELAY_SECONDS = 1
 HOUR = "1 hour"
 

@@ -26,7 +26,6 @@ from .sinks import latest_version, read_batches, read_keyed_table, upsert_keyed,
 TOTALS_SCHEMA = "app_name string, total_seconds bigint, sessions bigint, first_ts timestamp"
 PARTIAL_SCHEMA = "app_name string, window_start timestamp, window_end timestamp, sessions bigint"
 LATE_SCHEMA = "seq bigint, app_name string, ts timestamp, window_start timestamp"
-MAX_SCHEMA = "max_ts_us bigint"
 
 
 def start_totals(log: DataFrame, table: str, checkpoint: str, available_now: bool = True):
