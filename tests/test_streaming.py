@@ -90,3 +90,36 @@ def test_replayed_upsert_changes_nothing(spark, scratch):
     first = spark_rows(read_keyed_table(spark, root, schema))
     upsert_keyed(spark.createDataFrame([("a", 3)], schema), root, ["k"], 1)
     assert spark_rows(read_keyed_table(spark, root, schema)) == first == [("a", 3), (None, 2)]
+
+
+def test_leaderboard_stream_fixture_with_reordered_batch_and_restart(spark, scratch):
+    # Made-up events; thresholds 3 installs / 2 uninstalls.
+    schema = ("seq bigint, id string, store string, app_id string, event_type string, "
+              "event_time timestamp, arrival_ts timestamp")
+    fixture = [(1, "S", "A", "install"), (2, "S", "A", "install"), (3, "T", "A", "uninstall"),
+               (4, "S", "B", "uninstall"), (5, "S", "B", "install"), (6, "S", "B", "uninstall"),
+               (7, "S", "C", "install"), (8, "S", "C", "uninstall"), (9, "T", "B", "install"),
+               (10, "S", "D", "install"), (11, "S", "D", "install")]
+
+    def frame(rows):
+        return spark.createDataFrame(
+            [(s, "1", st, a, t, None, None) for s, st, a, t in rows], schema
+        ).withColumn("event_time", F.timestamp_seconds("seq")).withColumn("arrival_ts", F.timestamp_seconds("seq"))
+
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("src", "sink", "ckpt"))
+
+    def run():
+        events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        q = store.start_leaderboards(events, sink, ckpt, install_threshold=3, uninstall_threshold=2)
+        q.awaitTermination()
+
+    frame(list(reversed(fixture[:4]))).coalesce(1).write.mode("append").parquet(source)
+    frame(fixture[4:7]).coalesce(1).write.mode("append").parquet(source)
+    run()
+    frame(fixture[7:]).coalesce(1).write.mode("append").parquet(source)
+    run()
+    got = spark_rows(store.read_top3(spark, sink))
+    want = spark_rows(boards.store_top3_by_type(trigger_scan(frame(fixture), 3, 2)))
+    assert got == want and len(got) == 8
+    leaderboard = spark_rows(store.read_leaderboard(spark, sink))
+    assert [r[3] for r in leaderboard] == [2] * 5
