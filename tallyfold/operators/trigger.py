@@ -52,6 +52,7 @@ DEFAULT_CHUNK_ROWS = 1 << 21
 
 OTHER_KIND, INSTALL_KIND, UNINSTALL_KIND = 0, 1, 2
 _NEVER = np.iinfo(np.int64).max
+_UNSET = object()
 
 SUMMARY_SCHEMA = (
     "store string, chunk bigint, installs bigint, uninstalls bigint, rows bigint, "
@@ -205,7 +206,7 @@ def _fold(ti: int, tu: int):
     columns = ["store", "chunk", "entry_installs", "entry_uninstalls", "entry_pending", "fire_base", "store_fires"]
 
     def fold(batches):
-        store, pending_rows, state = None, [], None
+        store, pending_rows, state = _UNSET, [], None
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
