@@ -75,8 +75,8 @@ def comments_stream_job(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def read_acronym_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return read_keyed_table(spark, f"{sink.rstrip('/')}/acronym_daily_counts", DAILY_SCHEMA)
+    return read_keyed_table(spark, f"{sink.rstrip('/')}/acronym_daily_counts", DAILY_SCHEMA, DAILY_KEYS)
 
 
 def read_day_part_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return read_keyed_table(spark, f"{sink.rstrip('/')}/day_part_counts", DAY_PART_SCHEMA)
+    return read_keyed_table(spark, f"{sink.rstrip('/')}/day_part_counts", DAY_PART_SCHEMA, ["day_part"])

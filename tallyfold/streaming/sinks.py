@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -37,7 +37,7 @@ def _versions(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a keyed table (older than ``before`` if given)."""
+    """The newest complete version of a small versioned table (older than ``before`` if given)."""
     versions = _versions(spark, root)
     if versions is None:
         return None
@@ -48,28 +48,67 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return candidates.filter(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
 
 
-def read_keyed_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Current contents of a keyed table (empty if nothing was written yet)."""
-    table = latest_version(spark, root)
-    return table if table is not None else spark.createDataFrame([], schema)
+# Keyed results tables are merge-on-read: micro-batch b writes only the rows it
+# changed under changes/batch_id=b, and every COMPACT_EVERY micro-batches the
+# table so far is folded into snapshot/upto=b. Readers take the newest snapshot
+# plus later changes and keep, per key, the row of the latest micro-batch.
+
+COMPACT_EVERY = 50
+CHANGES, SNAPSHOT, UPTO = "changes", "snapshot", "upto"
+
+
+def _resolve(rows: DataFrame, match: list[str]) -> DataFrame:
+    """Per ``match`` group (null-safe), the rows written by the latest micro-batch."""
+    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*match))
+    return rows.withColumn("__newest", newest).filter(F.col(BATCH_COLUMN) == F.col("__newest")) \
+        .drop("__newest", BATCH_COLUMN)
+
+
+def _table_as_of(spark: SparkSession, root: str, match: list[str], upto: int | None) -> DataFrame | None:
+    root = root.rstrip("/")
+    snapshots = _versions(spark, f"{root}/{SNAPSHOT}")
+    base, base_upto = None, -1
+    if snapshots is not None:
+        eligible = snapshots if upto is None else snapshots.filter(F.col(UPTO) <= upto)
+        newest = eligible.agg(F.max(UPTO)).first()[0]
+        if newest is not None:
+            base_upto = newest
+            base = eligible.filter(F.col(UPTO) == newest).drop(UPTO).withColumn(BATCH_COLUMN, F.lit(newest))
+    changes = _versions(spark, f"{root}/{CHANGES}")
+    if changes is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) > base_upto)
+        if upto is not None:
+            changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
+    parts = [df for df in (base, changes) if df is not None]
+    if not parts:
+        return None
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return _resolve(rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")), match)
+
+
+def read_keyed_table(spark: SparkSession, root: str, schema: str, match: list[str]) -> DataFrame:
+    """Current contents of a keyed table: one row per ``match`` key (the keys, or the
+    replaced group given to :func:`upsert_keyed`)."""
+    table = _table_as_of(spark, root, match, None)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    return table.select(*[column.split()[0] for column in schema.split(", ")])
 
 
 def upsert_keyed(changed: DataFrame, root: str, keys: list[str], batch_id: int,
-                 replace_by: list[str] | None = None) -> None:
-    """Write version ``batch_id``: the previous version with ``changed`` merged in by key.
+                 replace_by: list[str] | None = None, compact_every: int = COMPACT_EVERY) -> None:
+    """Merge micro-batch ``batch_id``'s changed rows into a keyed table.
 
     Keys match null-safely (a null key is a key of its own). With ``replace_by``
-    every previous row sharing those columns with a changed row is removed
-    first, e.g. all of a store's leaderboard rows when it gets a new one.
+    all rows sharing those columns are replaced together, e.g. all of a store's
+    leaderboard rows when it gets a new one. Writing is O(changed rows); every
+    ``compact_every`` micro-batches the table is compacted into a snapshot.
+    A replayed micro-batch rewrites exactly the same files.
     """
     spark = changed.sparkSession
-    previous = latest_version(spark, root, before=batch_id)
+    root = root.rstrip("/")
     match = replace_by or keys
-    if previous is None:
-        merged = changed
-    else:
-        changed_keys = changed.select(*match).distinct()
-        cond = reduce(lambda a, b: a & b,
-                      [previous[k].eqNullSafe(changed_keys[k]) for k in match])
-        merged = previous.join(changed_keys, cond, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{VERSION_COLUMN}={batch_id:012d}")
+    changed.write.mode("overwrite").parquet(batch_path(f"{root}/{CHANGES}", batch_id))
+    if batch_id % compact_every == compact_every - 1:
+        table = _table_as_of(spark, root, match, batch_id)
+        table.write.mode("overwrite").parquet(f"{root}/{SNAPSHOT}/{UPTO}={batch_id:012d}")

@@ -185,11 +185,11 @@ def read_top3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return read_keyed_table(spark, f"{root.rstrip('/')}/leaderboard", LEADERBOARD_SCHEMA)
+    return read_keyed_table(spark, f"{root.rstrip('/')}/leaderboard", LEADERBOARD_SCHEMA, ["store"])
 
 
 def read_error_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed_table(spark, table, ERRORS_SCHEMA)
+    return read_keyed_table(spark, table, ERRORS_SCHEMA, ["store", "window_start"])
 
 
 def app_store_stream_job(spark: SparkSession, source: str, sink: str, checkpoint: str,

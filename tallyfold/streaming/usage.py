@@ -89,7 +89,7 @@ def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return read_keyed_table(spark, f"{sink.rstrip('/')}/app_usage_totals", TOTALS_SCHEMA)
+    return read_keyed_table(spark, f"{sink.rstrip('/')}/app_usage_totals", TOTALS_SCHEMA, ["app_name"])
 
 
 def usage_stream_job(spark: SparkSession, source: str, sink: str, checkpoint: str,

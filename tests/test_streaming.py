@@ -87,9 +87,27 @@ def test_replayed_upsert_changes_nothing(spark, scratch):
     schema = "k string, n bigint"
     upsert_keyed(spark.createDataFrame([("a", 1), (None, 2)], schema), root, ["k"], 0)
     upsert_keyed(spark.createDataFrame([("a", 3)], schema), root, ["k"], 1)
-    first = spark_rows(read_keyed_table(spark, root, schema))
+    first = spark_rows(read_keyed_table(spark, root, schema, ["k"]))
     upsert_keyed(spark.createDataFrame([("a", 3)], schema), root, ["k"], 1)
-    assert spark_rows(read_keyed_table(spark, root, schema)) == first == [("a", 3), (None, 2)]
+    assert spark_rows(read_keyed_table(spark, root, schema, ["k"])) == first == [("a", 3), (None, 2)]
+
+
+def test_keyed_table_compaction_and_group_replacement(spark, scratch):
+    root = os.path.join(scratch, "board")
+    schema = "store string, place int, app string"
+    batches = [
+        [("S", 1, "a"), ("S", 2, "b"), ("T", 1, "x")],
+        [("S", 1, "c")],
+        [("T", 1, "y"), ("T", 2, "z")],
+        [("S", 1, "d"), ("S", 2, "e")],
+        [("U", 1, "u")],
+    ]
+    for batch_id, rows in enumerate(batches):
+        upsert_keyed(spark.createDataFrame(rows, schema), root, ["store", "place"], batch_id,
+                     replace_by=["store"], compact_every=2)
+    assert os.path.isdir(os.path.join(root, "snapshot"))
+    got = spark_rows(read_keyed_table(spark, root, schema, ["store"]))
+    assert got == [("S", 1, "d"), ("S", 2, "e"), ("T", 1, "y"), ("T", 2, "z"), ("U", 1, "u")]
 
 
 def test_leaderboard_stream_fixture_with_reordered_batch_and_restart(spark, scratch):
