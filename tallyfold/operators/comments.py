@@ -114,3 +114,19 @@ def approx_hardware_commenters_by_day_part(comments: DataFrame, literal: bool =
             .filter(F.col("user_name").isNotNull())
             .groupBy(day_part(F.col("time_ms"), literal).alias("day_part"))
             .agg(F.approx_count_distinct("user_name", rsd).cast("bigint").alias("users")))
+
+
+def acronym_first_use(comments: DataFrame) -> DataFrame:
+    """Per acronym (exact text): when and by whom it was first used, and its mentions.
+
+    The first use is the placed comment with the smallest time (then seq);
+    ``min_by`` keeps a mergeable partial per acronym, so a popular acronym is
+    combined map-side rather than gathered in one place.
+    """
+    first = F.struct("time_ms", "seq")
+    return (placed_comments(comments).groupBy("acronym")
+            .agg(F.min_by("time_ms", first).alias("first_time_ms"),
+                 F.min_by("user_name", first).alias("first_user"),
+                 F.count(F.lit(1)).alias("mentions"))
+            .select("acronym", utc_day_of_millis(F.col("first_time_ms")).alias("first_day"),
+                    "first_user", "mentions"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import report_text
 from ..functions.time_parts import utc_day_of_timestamp
 from ..schemas import EVENT_TYPES, STORES
+from .scans import running_agg
 
 PAGE_VIEW, INSTALL, UNINSTALL, ERROR = "page_view", "install", "uninstall", "error"
 ERRORS_ROUTE, MAIN_ROUTE = "errors", "main"
@@ -154,3 +155,20 @@ def store_arrival_lag(events: DataFrame, minute_s: int = 60, hour_s: int = 3600)
                  F.count(F.when(lag_us > minute_s * 1_000_000, 1)).alias("later_than_minute"),
                  F.count(F.when(lag_us > hour_s * 1_000_000, 1)).alias("later_than_hour"),
                  F.count(F.when(lag_us < 0, 1)).alias("ahead_of_arrival")))
+
+
+def store_app_churn(events: DataFrame) -> DataFrame:
+    """Per store, app and UTC day of event time: installs, uninstalls, their difference,
+    and the running installed base (the difference summed over all days so far).
+
+    Days are aggregated first, so the running sum orders one row per app and
+    day, by blocks of days (a hot app never sorts its history in one task).
+    """
+    daily = (main_events(events).filter(F.col("event_type").isin(INSTALL, UNINSTALL))
+             .groupBy("store", "app_id", utc_day_of_timestamp(F.col("event_time")).alias("event_day"))
+             .agg(F.count(F.when(is_type(INSTALL), 1)).alias("installs"),
+                  F.count(F.when(is_type(UNINSTALL), 1)).alias("uninstalls"))
+             .withColumn("net", F.col("installs") - F.col("uninstalls"))
+             .withColumn("__day", F.unix_date("event_day").cast("bigint")))
+    return (running_agg(daily, ["store", "app_id"], "__day", "net", "installed_base", block_span=366)
+            .select("store", "app_id", "event_day", "installs", "uninstalls", "net", "installed_base"))

@@ -52,6 +52,10 @@ def hardware_peak_day_part(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hardware_peak_day_part(forum_comments(spark, folder))
 
 
+def acronym_first_use(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.acronym_first_use(forum_comments(spark, folder))
+
+
 def approx_hardware_commenters_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_hardware_commenters_by_day_part(forum_comments(spark, folder))
 
@@ -110,3 +114,9 @@ HARDWARE_PEAK_DAY_PART_SQL = f"""
 WITH c AS ({HARDWARE_ACTIVITY_BY_DAY_PART_SQL})
 SELECT day_part, n FROM c WHERE n = (SELECT max(n) FROM c)
 """
+
+ACRONYM_FIRST_USE_SQL = f"""
+SELECT acronym, CAST(epoch_ms(arg_min(time_ms, (time_ms, seq))) AS DATE) AS first_day,
+       arg_min(user_name, (time_ms, seq)) AS first_user, count(*) AS mentions
+FROM {_PLACED} GROUP BY acronym
+"""

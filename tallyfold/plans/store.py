@@ -58,6 +58,10 @@ def store_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return ops.store_arrival_lag(store_events(spark, folder))
 
 
+def store_app_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.store_app_churn(store_events(spark, folder))
+
+
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return trigger_scan(store_events(spark, folder))
 
@@ -245,3 +249,13 @@ SELECT store, CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day, count(*)
        count(*) FILTER (WHERE epoch_us(arrival_ts) < epoch_us(event_time)) AS ahead_of_arrival
 FROM store_events GROUP BY ALL
 """
+
+STORE_APP_CHURN_SQL = """
+SELECT store, app_id, event_day, installs, uninstalls, net,
+       CAST(sum(net) OVER (PARTITION BY store, app_id ORDER BY event_day) AS BIGINT) AS installed_base
+FROM (SELECT store, app_id, CAST(timezone('UTC', event_time) AS DATE) AS event_day,
+             count(*) FILTER (WHERE event_type = 'install') AS installs,
+             count(*) FILTER (WHERE event_type = 'uninstall') AS uninstalls,
+             count(*) FILTER (WHERE event_type = 'install') - count(*) FILTER (WHERE event_type = 'uninstall') AS net
+      FROM store_events WHERE event_type IN ('install', 'uninstall') GROUP BY ALL)
+"""

@@ -17,6 +17,7 @@ ORACLE_QUERIES = [
     ("hardware_activity_by_day_part", plans.HARDWARE_ACTIVITY_BY_DAY_PART_SQL),
     ("hardware_activity_by_day_part_literal", plans.HARDWARE_ACTIVITY_BY_DAY_PART_LITERAL_SQL),
     ("hardware_peak_day_part", plans.HARDWARE_PEAK_DAY_PART_SQL),
+    ("acronym_first_use", plans.ACRONYM_FIRST_USE_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ ORACLE_QUERIES = [
     ("store_events_ingest", plans.STORE_EVENTS_INGEST_SQL),
     ("store_hourly_event_mix", plans.STORE_HOURLY_EVENT_MIX_SQL),
     ("store_arrival_lag", plans.STORE_ARRIVAL_LAG_SQL),
+    ("store_app_churn", plans.STORE_APP_CHURN_SQL),
     ("store_trigger_firings", plans.STORE_TRIGGER_FIRINGS_SQL),
     ("store_pane_counts", plans.STORE_PANE_COUNTS_SQL),
     ("store_pending_pane", plans.STORE_PENDING_PANE_SQL),
