@@ -1,6 +1,6 @@
 """Command-line entry points for the batch and streaming jobs.
 
-    python -m tallyfold.cli comments-job INPUT OUTPUT [--literal] [--csv]
+    python -m tallyfold.cli comments-job INPUT OUTPUT [--literal] [--csv] [--tz ZONE]
     python -m tallyfold.cli usage-job INPUT OUTPUT [--csv]
     python -m tallyfold.cli app-store-job INPUT OUTPUT [--literal]
     python -m tallyfold.cli ingest INPUT OUTPUT
@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument(arg)
         for flag in flags:
             cmd.add_argument(flag, action="store_true")
+        if name == "comments-job":
+            cmd.add_argument("--tz", default="UTC", help="time zone of calendar days and day parts")
     return parser
 
 
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"tallyfold-{args.command}")
     fmt = "csv" if getattr(args, "csv", False) else "parquet"
     if args.command == "comments-job":
-        result = jobs.comments_job(spark, args.input, args.output, args.literal, fmt)
+        result = jobs.comments_job(spark, args.input, args.output, args.literal, fmt, args.tz)
     elif args.command == "usage-job":
         result = jobs.usage_job(spark, args.input, args.output, fmt)
     elif args.command == "app-store-job":

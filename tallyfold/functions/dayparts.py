@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .time_parts import utc_hour_of_millis, utc_minute_of_day_of_millis
+from .time_parts import local_millis, utc_hour_of_millis, utc_minute_of_day_of_millis
 
 NIGHT, MORNING, DAY, EVENING = "night", "morning", "day", "evening"
 DAY_PARTS = (NIGHT, MORNING, DAY, EVENING)
@@ -40,6 +40,8 @@ def day_part_coded(time_ms: Column) -> Column:
             .otherwise(NIGHT))
 
 
-def day_part(time_ms: Column, literal: bool = False) -> Column:
-    """Day part under the described bounds, or the coded ones when ``literal``."""
-    return day_part_coded(time_ms) if literal else day_part_described(time_ms)
+def day_part(time_ms: Column, literal: bool = False, tz: str = "UTC") -> Column:
+    """Day part under the described bounds, or the coded ones when ``literal``,
+    of the wall-clock time in ``tz``."""
+    local = local_millis(time_ms, tz)
+    return day_part_coded(local) if literal else day_part_described(local)

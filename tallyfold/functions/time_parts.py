@@ -35,3 +35,14 @@ def utc_day_of_timestamp(ts: Column) -> Column:
     """Calendar date (UTC) of a timestamp."""
     us = F.unix_micros(ts)
     return F.date_from_unix_date(F.floor(us / US_PER_DAY).cast("int"))
+
+
+def local_millis(ms: Column, tz: str = "UTC") -> Column:
+    """Epoch milliseconds shifted to wall-clock time in ``tz`` (unchanged for UTC).
+
+    Calendar parts of the result read as the local date and time in ``tz``.
+    """
+    if tz == "UTC":
+        return ms
+    shifted = F.from_utc_timestamp(F.timestamp_millis(ms), tz)
+    return F.unix_millis(shifted)

@@ -4,7 +4,8 @@ Input rows have the forum comment columns (comment_id, time_ms, user_name,
 topic, acronym, seq). Every row counts, repeats included; text is compared as
 stored (case, spaces and Unicode matter, null is its own value). Rows without
 ``time_ms`` cannot be placed in time: they are quarantined by
-:func:`comment_rejects` and skipped by every counting output.
+:func:`comment_rejects` and skipped by every counting output. Calendar days,
+hours and day parts are read in UTC unless a ``tz`` (an IANA zone name) is given.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dayparts import day_part
-from ..functions.time_parts import utc_day_of_millis, utc_hour_of_millis
+from ..functions.time_parts import local_millis, utc_day_of_millis, utc_hour_of_millis
 from .scans import DEFAULT_BLOCK_SPAN, DEFAULT_PIECE_ROWS, collapse_copies, expand_positions, running_agg, span_for_rows
 
 HARDWARE = "Hardware"
@@ -36,27 +37,27 @@ def comment_rejects(comments: DataFrame) -> DataFrame:
             .select("seq", "comment_id", "topic", "acronym", F.lit(NULL_TIME).alias("reason")))
 
 
-def acronym_mentions(comments: DataFrame) -> DataFrame:
+def acronym_mentions(comments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Each placed comment as (seq, comment_day, acronym, n=1)."""
     return placed_comments(comments).select(
         "seq",
-        utc_day_of_millis(F.col("time_ms")).alias("comment_day"),
+        utc_day_of_millis(local_millis(F.col("time_ms"), tz)).alias("comment_day"),
         "acronym",
         F.lit(1).cast("bigint").alias("n"),
     )
 
 
-def acronym_daily_counts(comments: DataFrame) -> DataFrame:
+def acronym_daily_counts(comments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Mentions per (comment_day, acronym)."""
-    return (acronym_mentions(comments)
+    return (acronym_mentions(comments, tz)
             .groupBy("comment_day", "acronym")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def acronym_hourly_profile(comments: DataFrame) -> DataFrame:
-    """Mentions per (acronym, UTC hour of day), summed over all days."""
+def acronym_hourly_profile(comments: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Mentions per (acronym, hour of day), summed over all days."""
     return (placed_comments(comments)
-            .groupBy("acronym", utc_hour_of_millis(F.col("time_ms")).alias("hour_of_day"))
+            .groupBy("acronym", utc_hour_of_millis(local_millis(F.col("time_ms"), tz)).alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -78,16 +79,17 @@ def acronym_running_counts(comments: DataFrame, block_span: int | None = DEFAULT
             .select("seq", "comment_day", "acronym", "running_n"))
 
 
-def hardware_day_parts(comments: DataFrame, literal: bool = False, topic: str = HARDWARE) -> DataFrame:
+def hardware_day_parts(comments: DataFrame, literal: bool = False, topic: str = HARDWARE,
+                       tz: str = "UTC") -> DataFrame:
     """Each placed Hardware comment labelled with its part of the day."""
     return (placed_comments(hardware_comments(comments, topic))
-            .select("seq", "comment_id", day_part(F.col("time_ms"), literal).alias("day_part")))
+            .select("seq", "comment_id", day_part(F.col("time_ms"), literal, tz).alias("day_part")))
 
 
 def hardware_activity_by_day_part(comments: DataFrame, literal: bool = False,
-                                  topic: str = HARDWARE) -> DataFrame:
+                                  topic: str = HARDWARE, tz: str = "UTC") -> DataFrame:
     """Placed Hardware comments per part of the day."""
-    return (hardware_day_parts(comments, literal, topic)
+    return (hardware_day_parts(comments, literal, topic, tz)
             .groupBy("day_part").agg(F.count(F.lit(1)).alias("n")))
 
 

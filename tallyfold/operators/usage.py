@@ -65,9 +65,22 @@ def clean_usage(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull())
 
 
-def usage_normalized(log: DataFrame) -> DataFrame:
-    """One row per usable input row: seq, app_name, ts, seconds."""
-    return clean_usage(parse_usage(log)).select("seq", "app_name", "ts", "seconds")
+def usage_normalized(log: DataFrame, on_error: str = "reject") -> DataFrame:
+    """One row per usable input row: seq, app_name, ts, seconds.
+
+    With ``on_error="reject"`` unparseable rows are left to :func:`usage_rejects`;
+    with ``on_error="fail"`` the first such row fails the job with its seq and
+    reason (rows dropped as system rows never do, since they are removed first).
+    """
+    parsed = parse_usage(log)
+    if on_error == "fail":
+        bad = F.col("reason").isNotNull()
+        message = F.concat(F.lit("unparseable usage row seq="), F.col("seq").cast("string"),
+                           F.lit(": "), F.col("reason"))
+        parsed = parsed.withColumn("reason", F.when(bad, F.raise_error(message)).otherwise(F.col("reason")))
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
+    return clean_usage(parsed).select("seq", "app_name", "ts", "seconds")
 
 
 def usage_rejects(log: DataFrame) -> DataFrame:

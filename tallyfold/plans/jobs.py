@@ -60,12 +60,13 @@ def written_counts(spark: SparkSession, outputs: dict[str, tuple[str, str]]) ->
 
 
 def comments_job(spark: SparkSession, input_path: str, output_path: str, literal: bool = False,
-                 input_format: str = "parquet") -> DataFrame:
+                 input_format: str = "parquet", tz: str = "UTC") -> DataFrame:
     """Acronym counts per day, Hardware comments per day part, and rejects.
 
     ``input_format`` is 'parquet' (a forum_comments table) or 'csv' (headerless
     exports: comment_id, time_ms, user_name, topic, acronym, seq); ``literal``
-    selects the coded day-part bounds instead of the described ones.
+    selects the coded day-part bounds instead of the described ones; days and
+    day parts are read in the time zone ``tz``.
     """
     if input_format == "csv":
         comments = cut_lineage(csv_files.read_comment_csv(spark, input_path))
@@ -73,8 +74,8 @@ def comments_job(spark: SparkSession, input_path: str, output_path: str, literal
         comments = spark.read.schema(tables.TABLE_SCHEMAS["forum_comments"]).parquet(input_path)
     out = output_path.rstrip("/")
     outputs = {
-        "acronym_daily_counts": comment_ops.acronym_daily_counts(comments),
-        "hardware_activity_by_day_part": comment_ops.hardware_activity_by_day_part(comments, literal),
+        "acronym_daily_counts": comment_ops.acronym_daily_counts(comments, tz),
+        "hardware_activity_by_day_part": comment_ops.hardware_activity_by_day_part(comments, literal, tz=tz),
         "comment_rejects": comment_ops.comment_rejects(comments),
     }
     for name, df in outputs.items():

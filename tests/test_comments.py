@@ -103,3 +103,11 @@ def test_approx_commenters_close_to_exact(spark, sf001):
     assert approx.keys() == exact.keys()
     for part, n in exact.items():
         assert abs(approx[part] - n) <= max(1, 0.03 * n)
+
+
+def test_time_zone_argument_shifts_calendar_parts(spark):
+    df = _comments(spark, [("1", 1689379200000, "ann", "Hardware", "IMO", 1)])  # 2023-07-15 00:00 UTC
+    utc = ops.acronym_mentions(df).first()
+    local = ops.acronym_mentions(df, tz="America/New_York").first()
+    assert str(utc.comment_day) == "2023-07-15" and str(local.comment_day) == "2023-07-14"
+    assert ops.hardware_day_parts(df, tz="Asia/Tokyo").first().day_part == "morning"

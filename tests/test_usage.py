@@ -108,3 +108,11 @@ def test_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_fail_mode_raises_on_bad_rows_only(spark):
+    good = _log(spark, FIXTURE)
+    assert ops.usage_normalized(good, on_error="fail").count() == 5
+    bad = _log(spark, FIXTURE + [("Mail", "31/02/2019", "10:00:00", "00:01:00")])
+    with pytest.raises(Exception, match="unparseable usage row"):
+        ops.usage_normalized(bad, on_error="fail").collect()
