@@ -29,6 +29,9 @@ sized to hold about two million rows):
 3. **Walk** (parallel, one task per chunk): replays each chunk from its entry
    state and emits its firings and its per-pane counts.
 
+When no store spans more than one chunk (a small log), steps 1 and 2 are
+skipped: every chunk then starts from a fresh state.
+
 Repeated log positions (whole-row copies with the same seq) are collapsed first
 into weighted runs; a run of many copies may hold many firings, which are
 computed arithmetically, so copies never multiply the work.
@@ -242,6 +245,7 @@ def _walk(ti: int, tu: int):
         chunk = _Chunk(kind, copies)
         head = pdf.iloc[0]
         store, base, store_fires = head["store"], int(head["fire_base"]), int(head["store_fires"])
+        known_total = store_fires >= 0
         entry_pending = int(head["entry_pending"])
         ci = np.array([-int(head["entry_installs"])], np.int64)
         cu = np.array([-int(head["entry_uninstalls"])], np.int64)
@@ -257,6 +261,8 @@ def _walk(ti: int, tu: int):
         positions = np.concatenate(fire_pos) if fire_pos else np.zeros(0, np.int64)
         runs = np.concatenate(fire_run) if fire_run else np.zeros(0, np.int64)
         installs = np.concatenate(fire_install) if fire_install else np.zeros(0, bool)
+        if not known_total:
+            store_fires = base + len(positions)
 
         seq = pdf["seq"].to_numpy(np.int64)
         firings = pd.DataFrame({
@@ -309,12 +315,20 @@ def trigger_scan(events: DataFrame, install_threshold: int = INSTALL_THRESHOLD,
     """
     ti, tu = install_threshold, uninstall_threshold
     runs = trigger_runs(events, chunk_span)
-    summaries = (runs.select("store", "chunk", "seq", "kind", "copies")
-                 .groupBy("store", "chunk").applyInPandas(_summarize(ti, tu), SUMMARY_SCHEMA))
-    entries = (summaries.repartition("store").sortWithinPartitions("store", "chunk")
-               .mapInPandas(_fold(ti, tu), ENTRY_SCHEMA))
-    walked = (runs.join(entries, ["store", "chunk"])
-              .select("store", "chunk", "seq", "app_id", "event_type", "kind", "copies",
-                      "entry_installs", "entry_uninstalls", "entry_pending", "fire_base", "store_fires")
-              .groupBy("store", "chunk").applyInPandas(_walk(ti, tu), SCAN_SCHEMA))
+    columns = ["store", "chunk", "seq", "app_id", "event_type", "kind", "copies",
+               "entry_installs", "entry_uninstalls", "entry_pending", "fire_base", "store_fires"]
+    spanning = runs.groupBy("store").agg(F.countDistinct("chunk").alias("n")).filter(F.col("n") > 1)
+    if spanning.isEmpty():
+        # Every store lies in one chunk, so every chunk starts from a fresh state
+        # and the walk alone knows each store's number of firings.
+        start = [F.lit(0).cast("bigint").alias(c) for c in ("entry_installs", "entry_uninstalls",
+                                                            "entry_pending", "fire_base")]
+        prepared = runs.select(*columns[:7], *start, F.lit(-1).cast("bigint").alias("store_fires"))
+    else:
+        summaries = (runs.select("store", "chunk", "seq", "kind", "copies")
+                     .groupBy("store", "chunk").applyInPandas(_summarize(ti, tu), SUMMARY_SCHEMA))
+        entries = (summaries.repartition("store").sortWithinPartitions("store", "chunk")
+                   .mapInPandas(_fold(ti, tu), ENTRY_SCHEMA))
+        prepared = runs.join(entries, ["store", "chunk"]).select(*columns)
+    walked = prepared.groupBy("store", "chunk").applyInPandas(_walk(ti, tu), SCAN_SCHEMA)
     return cut_lineage(walked)
