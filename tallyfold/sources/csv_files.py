@@ -32,7 +32,7 @@ def read_usage_csv(spark: SparkSession, path: str) -> DataFrame:
     df = _reader(spark, schemas.USAGE_CSV).csv(path)
     return df.select(
         "seq",
-        F.lit(path).alias("source_file"),
+        F.col("_metadata.file_path").alias("source_file"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c)
           for c in ("app_name", "usage_date", "start_time", "duration")],
     )

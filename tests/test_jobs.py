@@ -70,3 +70,23 @@ def test_ingest_writes_each_seq_once(spark, odd, scratch):
     got = _counts(jobs.ingest_store_events(spark, path, scratch))
     distinct = spark.read.parquet(path).select("seq").distinct().count()
     assert got["events"] + got["quarantine"] == distinct
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    from tallyfold import cli
+    cli.main(["usage-job", os.path.join(sf0001, "app_usage_log.parquet"), scratch])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["app_usage_totals"] == str(usage.app_usage_totals(spark, sf0001).count())
+
+
+def test_usage_job_reads_csv_exports(spark, scratch):
+    # Made-up export lines in the headerless usage CSV layout, one bad date.
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "phone.csv"), "w", encoding="utf-8") as fh:
+        fh.write('Mail,17/05/2019,10:10:00,00:29:59,1\n"Maps, offline",2019-05-17,11:00:00,01:00:00,2\n'
+                 'Screen on,bad,bad,bad,3\nMail,31/02/2019,10:00:00,00:10:00,4\n')
+    got = _counts(jobs.usage_job(spark, folder, os.path.join(scratch, "out"), input_format="csv"))
+    assert got == {"app_hourly_sessions": 2, "app_usage_totals": 2, "usage_duration_band": 1, "usage_rejects": 1}
+    rejects = spark.read.parquet(os.path.join(scratch, "out", "usage_rejects")).first()
+    assert rejects.seq == 4 and rejects.reason == "bad_date"
