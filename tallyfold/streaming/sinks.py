@@ -1,4 +1,4 @@
-"""Idempotent micro-batch sinks: per-batch folders and versioned keyed tables."""
+"""Idempotent micro-batch sinks: per-batch folders and merge-on-read keyed tables."""
 
 from __future__ import annotations
 

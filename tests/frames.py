@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with DuckDB reference SQL or with Python lists."""
+"""Helpers comparing Spark results with DuckDB SQL over the same tables or with Python lists."""
 
 from __future__ import annotations
 

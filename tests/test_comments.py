@@ -23,7 +23,7 @@ ORACLE_QUERIES = [
 
 @pytest.mark.parametrize("name,sql", ORACLE_QUERIES, ids=[q[0] for q in ORACLE_QUERIES])
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder_fixture, name, sql):
+def test_matches_duckdb_sql(spark, request, folder_fixture, name, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_matches_sql(getattr(plans, name)(spark, folder), folder, sql)
 
