@@ -23,8 +23,16 @@ def _reader(spark: SparkSession, ddl: str):
 
 
 def read_comment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Comment exports: comment_id, time_ms, user_name, topic, acronym, seq."""
-    return _reader(spark, schemas.COMMENT_CSV).csv(path)
+    """Comment exports: comment_id, time_ms, user_name, topic, acronym, seq.
+
+    Empty text fields read as '' (an empty time stays null: it has no value)."""
+    df = _reader(spark, schemas.COMMENT_CSV).csv(path)
+    return df.select(
+        F.coalesce(F.col("comment_id"), F.lit("")).alias("comment_id"),
+        "time_ms",
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("user_name", "topic", "acronym")],
+        "seq",
+    )
 
 
 def read_usage_csv(spark: SparkSession, path: str) -> DataFrame:

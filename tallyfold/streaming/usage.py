@@ -78,6 +78,28 @@ def start_hourly(log: DataFrame, root: str, checkpoint: str, available_now: bool
     return start(log.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
+def start_hourly_spark_watermark(log: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                                 delay: str = "1 second"):
+    """Hourly sessions under Spark's own event-time watermark, appended once final.
+
+    Spark advances the watermark between micro-batches, so a late row gets one
+    more micro-batch of grace than the per-row rule of :func:`start_hourly`,
+    and windows still open when the input ends are not emitted. State stays
+    bounded by the open windows; the query progress reports the rows dropped
+    as late (:func:`rows_dropped_by_watermark`).
+    """
+    clean = ops.clean_usage(ops.parse_usage(log)).withWatermark("ts", delay)
+    hourly = ops.app_hourly_sessions(clean)
+    writer = hourly.writeStream.outputMode("append").format("parquet").option("path", path)
+    return start(writer, checkpoint, available_now)
+
+
+def rows_dropped_by_watermark(query) -> int:
+    """Rows a query's stateful operators dropped as late, over its recent progress."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
 def read_hourly_sessions(spark: SparkSession, root: str) -> DataFrame:
     partials = read_batches(spark, f"{root.rstrip('/')}/partials", PARTIAL_SCHEMA)
     return (partials.groupBy("app_name", "window_start", "window_end")

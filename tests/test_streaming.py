@@ -141,3 +141,24 @@ def test_leaderboard_stream_fixture_with_reordered_batch_and_restart(spark, scra
     assert got == want and len(got) == 8
     leaderboard = spark_rows(store.read_leaderboard(spark, sink))
     assert [r[3] for r in leaderboard] == [2] * 5
+
+
+def test_spark_watermark_hourly_sessions_follow_micro_batches(spark, scratch):
+    # Made-up usage rows for one app, one file per micro-batch, staged before starting.
+    schema = "seq bigint, source_file string, app_name string, usage_date string, start_time string, duration string"
+    batches = [["10:10:00", "10:59:59"], ["11:00:01"], ["10:30:00"], ["10:40:00"], ["11:30:00"]]
+    source = os.path.join(scratch, "src")
+    seq = 0
+    for times in batches:
+        rows = []
+        for t in times:
+            seq += 1
+            rows.append((seq, "f.csv", "Mail", "2019-05-17", t, "00:10:00"))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+    log = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    sink = os.path.join(scratch, "hourly")
+    query = usage.start_hourly_spark_watermark(log, sink, os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    got = spark_rows(spark.read.parquet(sink).select("window_start", "sessions"))
+    assert got == [("2019-05-17 10:00:00", 3)]
+    assert usage.rows_dropped_by_watermark(query) == 1
