@@ -2,10 +2,11 @@
 
 Two readings exist. The described one cuts the UTC day at 04:00, 12:00 and 17:00:
 night [00:00, 04:00), morning [04:00, 12:00), day [12:00, 17:00), evening [17:00, 24:00).
-The coded one reads the time as 12-hour clock text ``hh:mm`` (hours 0 and 12 read
+The literal one reads the time as 12-hour clock text ``hh:mm`` (hours 0 and 12 read
 12, 13 reads 1, seconds dropped) and uses strict bounds: morning when
-04:00 < t < 12:00, day when 12:00 < t < 17:00, otherwise night; its evening test
-(after 17:00 and before 00:00) can never hold, so evening never occurs.
+04:00 < t < 12:00, day when 12:00 < t < 17:00, otherwise night. An evening
+bound of "after 17:00 and before 00:00" can never hold on that clock, so
+evening never occurs in this reading.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def day_part_described(time_ms: Column) -> Column:
     return day_part_of_hour(utc_hour_of_millis(time_ms))
 
 
-def day_part_coded(time_ms: Column) -> Column:
-    """Coded bounds on the 12-hour clock reading hh:mm, as minutes since 00:00."""
+def day_part_clock12(time_ms: Column) -> Column:
+    """Strict bounds on the 12-hour clock reading hh:mm, as minutes since 00:00."""
     minute = utc_minute_of_day_of_millis(time_ms)
     hour24 = (minute / 60).cast("int")
     hour12 = F.when(F.pmod(hour24, F.lit(12)) == 0, F.lit(12)).otherwise(F.pmod(hour24, F.lit(12)))
@@ -41,7 +42,7 @@ def day_part_coded(time_ms: Column) -> Column:
 
 
 def day_part(time_ms: Column, literal: bool = False, tz: str = "UTC") -> Column:
-    """Day part under the described bounds, or the coded ones when ``literal``,
+    """Day part under the described bounds, or the 12-hour-clock reading when ``literal``,
     of the wall-clock time in ``tz``."""
     local = local_millis(time_ms, tz)
-    return day_part_coded(local) if literal else day_part_described(local)
+    return day_part_clock12(local) if literal else day_part_described(local)

@@ -4,7 +4,7 @@ At every firing of a store (see :mod:`tallyfold.operators.trigger`) the pane's
 events are counted per (app_id, event_type) and added to all-time totals that
 are never reset; an app quiet in the latest pane keeps its total and is still
 ranked. Two rankings exist: the described one, a top three per event type
-(installs and uninstalls separately), and the coded one, a single top three in
+(installs and uninstalls separately), and the mixed one, a single top three in
 which installs and uninstalls compete (an app may then appear twice). Ties go
 to the smaller app id (then event type), by code point, null first. Rankings
 are computed from pane counts by :mod:`tallyfold.operators.topk`, never from

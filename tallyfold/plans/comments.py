@@ -65,9 +65,9 @@ def approx_hardware_commenters_by_day_part(spark: SparkSession, folder: str) ->
 _PLACED = "(SELECT *, epoch_ms(time_ms) AS t FROM forum_comments WHERE time_ms IS NOT NULL)"
 _DESCRIBED_PART = ("CASE WHEN hour(t) < 4 THEN 'night' WHEN hour(t) < 12 THEN 'morning' "
                    "WHEN hour(t) < 17 THEN 'day' ELSE 'evening' END")
-_CODED_PART = ("CASE WHEN c > 240 AND c < 720 THEN 'morning' WHEN c > 720 AND c < 1020 THEN 'day' "
+_CLOCK12_PART = ("CASE WHEN c > 240 AND c < 720 THEN 'morning' WHEN c > 720 AND c < 1020 THEN 'day' "
                "ELSE 'night' END")
-_CODED_CLOCK = ("(CASE WHEN hour(t) % 12 = 0 THEN 12 ELSE hour(t) % 12 END) * 60 + minute(t)")
+_CLOCK12_TIME = ("(CASE WHEN hour(t) % 12 = 0 THEN 12 ELSE hour(t) % 12 END) * 60 + minute(t)")
 
 HARDWARE_COMMENTS_SQL = "SELECT * FROM forum_comments WHERE topic = 'Hardware'"
 
@@ -98,8 +98,8 @@ SELECT seq, comment_id, {_DESCRIBED_PART} AS day_part FROM {_PLACED} WHERE topic
 """
 
 HARDWARE_DAY_PARTS_LITERAL_SQL = f"""
-SELECT seq, comment_id, {_CODED_PART} AS day_part
-FROM (SELECT *, {_CODED_CLOCK} AS c FROM {_PLACED} WHERE topic = 'Hardware')
+SELECT seq, comment_id, {_CLOCK12_PART} AS day_part
+FROM (SELECT *, {_CLOCK12_TIME} AS c FROM {_PLACED} WHERE topic = 'Hardware')
 """
 
 HARDWARE_ACTIVITY_BY_DAY_PART_SQL = f"""

@@ -65,7 +65,7 @@ def comments_job(spark: SparkSession, input_path: str, output_path: str, literal
 
     ``input_format`` is 'parquet' (a forum_comments table) or 'csv' (headerless
     exports: comment_id, time_ms, user_name, topic, acronym, seq); ``literal``
-    selects the coded day-part bounds instead of the described ones; days and
+    selects the 12-hour-clock day-part reading instead of the described bounds; days and
     day parts are read in the time zone ``tz``.
     """
     if input_format == "csv":
@@ -113,7 +113,7 @@ def app_store_job(spark: SparkSession, input_path: str, output_path: str, litera
                   window: str = store_ops.TEN_SECONDS) -> DataFrame:
     """Leaderboard firings and rankings, error counts per window, and report lines.
 
-    ``literal`` writes the coded mixed top three under 'store_top3_by_type'
+    ``literal`` writes the mixed top three under 'store_top3_by_type'
     instead of the described per-type one.
     """
     events = spark.read.schema(tables.TABLE_SCHEMAS["store_events"]).parquet(input_path)

@@ -52,10 +52,10 @@ FIXTURE = [
 def test_day_part_bounds(spark):
     df = _comments(spark, FIXTURE)
     described = dict(spark_rows(ops.hardware_day_parts(df).select("comment_id", "day_part")))
-    coded = dict(spark_rows(ops.hardware_day_parts(df, literal=True).select("comment_id", "day_part")))
+    clock12 = dict(spark_rows(ops.hardware_day_parts(df, literal=True).select("comment_id", "day_part")))
     assert [described[str(i)] for i in range(1, 11)] == [
         "night", "night", "morning", "morning", "day", "day", "day", "day", "evening", "evening"]
-    assert [coded[str(i)] for i in range(1, 11)] == [
+    assert [clock12[str(i)] for i in range(1, 11)] == [
         "night", "day", "night", "morning", "night", "day", "night", "morning", "morning", "morning"]
     assert "11" not in described and "12" not in described
 
