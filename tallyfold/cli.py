@@ -7,7 +7,7 @@
     python -m tallyfold.cli reports USAGE_INPUT EVENTS_INPUT OUTPUT
     python -m tallyfold.cli comments-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli usage-stream SOURCE SINK CHECKPOINT [--live]
-    python -m tallyfold.cli app-store-stream SOURCE SINK CHECKPOINT [--live]
+    python -m tallyfold.cli app-store-stream SOURCE SINK CHECKPOINT [--live] [--print]
 
 Batch jobs print one line per output with the number of rows written. Stream
 jobs drain the files available and stop, or with ``--live`` keep running.
@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
             ("reports", ["usage_input", "events_input", "output"], []),
             ("comments-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
             ("usage-stream", ["source", "sink", "checkpoint"], ["--live"]),
-            ("app-store-stream", ["source", "sink", "checkpoint"], ["--live"])):
+            ("app-store-stream", ["source", "sink", "checkpoint"], ["--live", "--print"])):
         cmd = sub.add_parser(name)
         for arg in args:
             cmd.add_argument(arg)
@@ -62,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         runner = {"comments-stream": comments.comments_stream_job, "usage-stream": usage.usage_stream_job,
                   "app-store-stream": store.app_store_stream_job}[args.command]
         extra = {"literal": args.literal} if args.command == "comments-stream" else {}
+        if args.command == "app-store-stream":
+            extra = {"print_reports": args.print}
         result = runner(spark, args.source, args.sink, args.checkpoint, available_now=not args.live, **extra)
         if args.live:
             spark.streams.awaitAnyTermination()

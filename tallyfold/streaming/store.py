@@ -170,6 +170,14 @@ def start_routes(events: DataFrame, root: str, checkpoint: str, available_now: b
     return start(events.writeStream.foreachBatch(route), checkpoint, available_now)
 
 
+def start_console_error_lines(events: DataFrame, checkpoint: str, available_now: bool = True):
+    """Print each changed ten-second error count as its report line to the console."""
+    counts = ops.errors_per_window(events.withWatermark("arrival_ts", WATERMARK_DELAY))
+    lines = ops.store_error_report_lines(counts).select("line")
+    writer = lines.writeStream.outputMode("update").format("console").option("truncate", "false")
+    return start(writer, checkpoint, available_now)
+
+
 def read_routes(spark: SparkSession, root: str) -> DataFrame:
     root = root.rstrip("/")
     event_schema = ROUTES_SCHEMA.split(", ", 1)[1]
@@ -193,12 +201,14 @@ def read_error_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def app_store_stream_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                         max_files: int | None = None, available_now: bool = True,
+                         print_reports: bool = False) -> DataFrame:
     """Run the app-store stream over ``source`` (Parquet files of store_events rows).
 
     Outputs under ``sink``: leaderboards/ (every firing's top three per type and
     the current leaderboard per store), errors_10s (keyed table) and routes/
-    (errors and main events). Returns (output, row_count) after draining.
+    (errors and main events). With ``print_reports`` the error report lines are
+    also printed to the console. Returns (output, row_count) after draining.
     """
     events = read_stream(spark, source, "store_events", max_files)
     sink, checkpoint = sink.rstrip("/"), checkpoint.rstrip("/")
@@ -207,6 +217,8 @@ def app_store_stream_job(spark: SparkSession, source: str, sink: str, checkpoint
         start_error_counts(events, f"{sink}/errors_10s", f"{checkpoint}/errors_10s", available_now),
         start_routes(events, f"{sink}/routes", f"{checkpoint}/routes", available_now),
     ]
+    if print_reports:
+        queries.append(start_console_error_lines(events, f"{checkpoint}/console", available_now))
     if not available_now:
         return None
     finish(queries)
