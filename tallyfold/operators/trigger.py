@@ -50,8 +50,10 @@ from .store import INSTALL, UNINSTALL, is_type, main_events
 
 INSTALL_THRESHOLD = 100
 UNINSTALL_THRESHOLD = 50
-# Rows per chunk when the chunk span is sized from the data.
+# Rows per chunk when the chunk span is sized from the data: enough chunks to
+# keep every core busy (about four per core), each between these bounds.
 DEFAULT_CHUNK_ROWS = 1 << 21
+MIN_CHUNK_ROWS = 1 << 18
 
 OTHER_KIND, INSTALL_KIND, UNINSTALL_KIND = 0, 1, 2
 _NEVER = np.iinfo(np.int64).max
@@ -157,13 +159,18 @@ def _kind_column():
 def trigger_runs(events: DataFrame, chunk_span: int | None = None) -> DataFrame:
     """Main events collapsed into weighted runs (one per log position) and cut into chunks.
 
-    Without ``chunk_span`` the seq span of a chunk is sized to hold about
-    :data:`DEFAULT_CHUNK_ROWS` rows of the whole log. The result is
+    Without ``chunk_span`` the seq span of a chunk is sized from the log: about
+    four chunks per core of the cluster, each holding between
+    :data:`MIN_CHUNK_ROWS` and :data:`DEFAULT_CHUNK_ROWS` rows. The result is
     hash-partitioned by (store, chunk) and materialized once, since both the
     summary and the walk group by exactly those keys.
     """
     if chunk_span is None:
-        chunk_span = span_for_rows(events.select("seq"), "seq", DEFAULT_CHUNK_ROWS)
+        positions = events.select("seq")
+        rows = positions.count()
+        per_core = rows // (4 * max(1, events.sparkSession.sparkContext.defaultParallelism))
+        target = min(DEFAULT_CHUNK_ROWS, max(MIN_CHUNK_ROWS, per_core))
+        chunk_span = span_for_rows(positions, "seq", target)
     runs = (main_events(events)
             .groupBy("store", "seq", "app_id", "event_type")
             .agg(F.count(F.lit(1)).alias("copies"))
