@@ -31,14 +31,21 @@ DEFAULT_BLOCK_SPAN = None
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def span_for_rows(df: DataFrame, order: str, target_rows: int = DEFAULT_BLOCK_ROWS) -> int:
+def order_stats(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
+    """(min, max, row count) of an ordering column, in one pass over that column."""
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    return lo, hi, n
+
+
+def span_for_rows(df: DataFrame, order: str, target_rows: int = DEFAULT_BLOCK_ROWS,
+                  stats: tuple[int | None, int | None, int] | None = None) -> int:
     """A span of ``order`` values holding about ``target_rows`` rows on average.
 
     Positions such as seq may be sparse or dense; sizing blocks by rows keeps
     both the per-block work and the number of blocks bounded. Reads only the
-    ordering column (Parquet statistics answer most of it).
+    ordering column, unless its ``stats`` are given.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    lo, hi, n = stats or order_stats(df, order)
     if not n:
         return 1
     return max(1, int((hi - lo + 1) * target_rows // n))
