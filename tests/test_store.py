@@ -140,12 +140,30 @@ def test_routes_keep_every_row(spark, sf001):
 
 
 def test_approx_top_apps_bounds(spark, sf001):
-    approx = spark_rows(plans.approx_store_top_apps(spark, sf001))
-    exact = spark_rows(plans.store_alltime_top3_by_type(spark, sf001))
-    assert len(approx) > 0
-    top1 = {(r[0], r[1]): (r[3], r[4]) for r in exact if r[2] == 1}
-    for (store, etype), (app, n) in top1.items():
-        assert (store, etype, app, n) in approx
+    import duckdb
+    got = {}
+    for r in plans.approx_store_top_apps(spark, sf001).collect():
+        got.setdefault((r.store, r.event_type), {})[r.app_id] = r.n_est
+    counts = duckdb.sql(f"""
+        SELECT store, event_type, app_id, count(*) AS n
+        FROM read_parquet('{sf001}/store_events.parquet')
+        WHERE event_type IN ('install', 'uninstall') GROUP BY ALL""").fetchall()
+    exact = {}
+    for store_name, etype, app, n in counts:
+        exact.setdefault((store_name, etype), {})[app] = n
+    assert got.keys() == exact.keys()
+    for group, apps in exact.items():
+        total = sum(apps.values())
+        c10 = sorted(apps.values(), reverse=True)[min(9, len(apps) - 1)]
+        reported = got[group]
+        assert len(reported) <= 10
+        for app, n_est in reported.items():
+            assert apps[app] <= n_est <= apps[app] + 0.001 * total
+        for app, c in apps.items():
+            if c > c10 + 0.002 * total:
+                assert app in reported
+            if c < c10 - 0.002 * total:
+                assert app not in reported
 
 
 def brute_top3(panes, by_type):
