@@ -57,3 +57,20 @@ def test_plans_stay_in_the_jvm(spark, sf0001, query):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+PARTITION_SENSITIVE = [comments.acronym_running_counts, usage.usage_late_rows, store.store_trigger_firings,
+                       store.store_top3_mixed, store.store_pending_pane]
+
+
+@pytest.mark.parametrize("query", PARTITION_SENSITIVE, ids=[q.__name__ for q in PARTITION_SENSITIVE])
+def test_results_do_not_depend_on_partitioning(spark, odd, query):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(spark_rows(query(spark, odd)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] and results[0]
