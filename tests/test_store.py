@@ -198,3 +198,27 @@ def test_top3_matches_brute_force(spark, seed):
             canon_rows(brute_top3(panes, True))
         assert spark_rows(boards.store_top3_mixed(scan, block_firings=block_firings)) == \
             canon_rows(brute_top3(panes, False))
+
+
+def test_mixed_top3_when_other_types_crowd_a_pane(spark):
+    # Made-up log: leader L gains one install in a pane where three 'update' items overtake it.
+    rows, seq = [], 0
+
+    def add(app, etype, times):
+        nonlocal seq
+        for _ in range(times):
+            seq += 1
+            rows.append((seq, "S", app, etype))
+
+    add("L", "install", 5)
+    add("x", "install", 1)          # 6th install fires (threshold 6)
+    for app in ("u1", "u2", "u3", "u4"):
+        add(app, "update", 10 if app != "u4" else 2)
+    add("L", "install", 1)
+    add("y", "install", 5)          # fires again
+    add("z", "install", 6)          # fires again, nothing else changes
+    _, panes = brute_force(rows, 6, 50)
+    scan = trigger_scan(_events(spark, rows), 6, 50, chunk_span=7)
+    for block_firings in (1, 2, 1024):
+        assert spark_rows(boards.store_top3_mixed(scan, block_firings=block_firings)) == \
+            canon_rows(brute_top3(panes, False))
