@@ -90,3 +90,13 @@ def test_usage_job_reads_csv_exports(spark, scratch):
     assert got == {"app_hourly_sessions": 2, "app_usage_totals": 2, "usage_duration_band": 1, "usage_rejects": 1}
     rejects = spark.read.parquet(os.path.join(scratch, "out", "usage_rejects")).first()
     assert rejects.seq == 4 and rejects.reason == "bad_date"
+
+
+def test_comment_csv_reads_empty_text_as_empty(spark, scratch):
+    # Made-up export line with empty user, topic and acronym fields and no time.
+    from tallyfold.sources.csv_files import read_comment_csv
+    path = os.path.join(scratch, "c.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("7,,,,,3\n")
+    row = read_comment_csv(spark, path).first()
+    assert (row.comment_id, row.time_ms, row.user_name, row.topic, row.acronym, row.seq) == ("7", None, "", "", "", 3)
