@@ -9,54 +9,67 @@ from ..sources.tables import forum_comments
 
 
 def hardware_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments whose topic is exactly Hardware, all columns unchanged."""
     return ops.hardware_comments(forum_comments(spark, folder))
 
 
 def acronym_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each placed comment as (seq, comment_day, acronym, n=1)."""
     return ops.acronym_mentions(forum_comments(spark, folder))
 
 
 def acronym_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per calendar day and acronym."""
     return ops.acronym_daily_counts(forum_comments(spark, folder))
 
 
 def acronym_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per acronym and hour of day, over all days."""
     return ops.acronym_hourly_profile(forum_comments(spark, folder))
 
 
 def acronym_running_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each comment's running position within its day and acronym, by seq."""
     return ops.acronym_running_counts(forum_comments(spark, folder))
 
 
 def comment_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments without a time, with reason 'null_time'."""
     return ops.comment_rejects(forum_comments(spark, folder))
 
 
 def hardware_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each placed Hardware comment's part of the day (described bounds)."""
     return ops.hardware_day_parts(forum_comments(spark, folder))
 
 
 def hardware_day_parts_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each placed Hardware comment's part of the day (12-hour-clock reading)."""
     return ops.hardware_day_parts(forum_comments(spark, folder), literal=True)
 
 
 def hardware_activity_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Hardware comments per part of the day (described bounds)."""
     return ops.hardware_activity_by_day_part(forum_comments(spark, folder))
 
 
 def hardware_activity_by_day_part_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """Hardware comments per part of the day (12-hour-clock reading)."""
     return ops.hardware_activity_by_day_part(forum_comments(spark, folder), literal=True)
 
 
 def hardware_peak_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """The part(s) of the day with the most Hardware comments."""
     return ops.hardware_peak_day_part(forum_comments(spark, folder))
 
 
 def acronym_first_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Day and author of each acronym's first use, with its mentions."""
     return ops.acronym_first_use(forum_comments(spark, folder))
 
 
 def approx_hardware_commenters_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct Hardware authors per part of the day."""
     return ops.approx_hardware_commenters_by_day_part(forum_comments(spark, folder))
 
 

@@ -9,10 +9,12 @@ from ..sources.tables import read_table
 
 
 def scan_comments_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw comment export lines parsed into five fields, bad lines flagged."""
     return csv_lines.scan_comment_lines(read_table(spark, folder, "comment_csv_lines"))
 
 
 def scan_usage_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw usage export lines parsed into four text fields, bad lines flagged."""
     return csv_lines.scan_usage_lines(read_table(spark, folder, "usage_csv_lines"))
 
 

@@ -11,54 +11,67 @@ from ..sources.tables import store_events
 
 
 def events_without_page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Store events except exact page views."""
     return ops.events_without_page_views(store_events(spark, folder))
 
 
 def store_event_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-page-view events with their route, 'errors' or 'main'."""
     return ops.store_event_routes(store_events(spark, folder))
 
 
 def store_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per store, UTC day and event type."""
     return ops.store_daily_event_counts(store_events(spark, folder))
 
 
 def store_event_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Log positions stored more than once, with their copies."""
     return ops.store_event_repeats(store_events(spark, folder))
 
 
 def store_errors_10s(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per store per ten seconds of arrival time."""
     return ops.errors_per_window(store_events(spark, folder), "arrival_ts")
 
 
 def store_errors_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per store per ten seconds of event time."""
     return ops.errors_per_window(store_events(spark, folder), "event_time")
 
 
 def store_error_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """'<store> <errors>' for each ten-second error count."""
     return ops.store_error_report_lines(ops.errors_per_window(store_events(spark, folder), "arrival_ts"))
 
 
 def store_alltime_top3_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's top three installed and uninstalled apps over the whole log."""
     return ops.store_alltime_top3_by_type(store_events(spark, folder))
 
 
 def approx_store_top_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's ten most installed and uninstalled apps with counts."""
     return ops.approx_store_top_apps(store_events(spark, folder))
 
 
 def store_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per log position with the event-shape check's reason."""
     return ops.store_events_ingest(store_events(spark, folder))
 
 
 def store_hourly_event_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and event-time hour, counts per event type."""
     return ops.store_hourly_event_mix(store_events(spark, folder))
 
 
 def store_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and arrival day, events arriving late or ahead."""
     return ops.store_arrival_lag(store_events(spark, folder))
 
 
 def store_app_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Installs, uninstalls and running installed base per store, app and day."""
     return ops.store_app_churn(store_events(spark, folder))
 
 
@@ -67,30 +80,37 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_trigger_firings(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard refreshes: the 100th install or 50th uninstall since the last one."""
     return boards.store_trigger_firings(_scan(spark, folder))
 
 
 def store_pane_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per app and type within each refresh's pane."""
     return boards.store_pane_counts(_scan(spark, folder))
 
 
 def store_pending_pane(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, the main events after its last refresh."""
     return boards.store_pending_pane(_scan(spark, folder))
 
 
 def store_cumulative_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every app and type's all-time count at each refresh."""
     return boards.store_cumulative_counts(_scan(spark, folder))
 
 
 def store_top3_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three installed and uninstalled apps at each refresh."""
     return boards.store_top3_by_type(_scan(spark, folder))
 
 
 def store_top3_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three (app, type) counts at each refresh, types competing."""
     return boards.store_top3_mixed(_scan(spark, folder))
 
 
 def store_top3_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Printed leaderboard text of each refresh."""
     return boards.store_top3_report_lines(boards.store_top3_mixed(_scan(spark, folder)))
 
 

@@ -13,50 +13,62 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_without_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage rows whose app name does not contain Screen."""
     return ops.usage_without_screen(app_usage_log(spark, folder))
 
 
 def usage_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed sessions: seq, app_name, ts, seconds."""
     return ops.usage_normalized(app_usage_log(spark, folder))
 
 
 def usage_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Unparseable usage rows with their raw text and reason."""
     return ops.usage_rejects(app_usage_log(spark, folder))
 
 
 def usage_duration_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text of sessions lasting 30 to 60 minutes, bounds included."""
     return ops.usage_duration_band(app_usage_log(spark, folder))
 
 
 def app_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total seconds, sessions and first start per app."""
     return ops.app_usage_totals(_clean(spark, folder))
 
 
 def app_usage_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running seconds per app, by seq."""
     return ops.app_usage_running_totals(_clean(spark, folder))
 
 
 def app_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per app per UTC clock hour."""
     return ops.app_hourly_sessions(_clean(spark, folder))
 
 
 def app_hourly_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """'<app>: <sessions>' for each hourly count."""
     return ops.app_hourly_report_lines(ops.app_hourly_sessions(_clean(spark, folder)))
 
 
 def app_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and seconds per app per UTC day."""
     return ops.app_daily_usage(_clean(spark, folder))
 
 
 def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 session seconds per app."""
     return ops.approx_usage_duration_quantiles(_clean(spark, folder))
 
 
 def app_usage_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and seconds per app per part of the day."""
     return ops.app_usage_by_day_part(_clean(spark, folder))
 
 
 def usage_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose hour had closed under a one-second watermark when they arrived."""
     return ops.usage_late_rows(_clean(spark, folder))
 
 
