@@ -179,17 +179,21 @@ def ingest_store_events(spark: SparkSession, input_path: str, output_path: str)
 
 
 def comments_job_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the comments job over a folder's forum_comments; rows written per output."""
     return comments_job(spark, tables.table_path(folder, "forum_comments"), scratch_folder(spark, "comments-job"))
 
 
 def usage_job_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the usage job over a folder's app_usage_log; rows written per output."""
     return usage_job(spark, tables.table_path(folder, "app_usage_log"), scratch_folder(spark, "usage-job"))
 
 
 def app_store_job_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the app-store job over a folder's store_events; rows written per output."""
     return app_store_job(spark, tables.table_path(folder, "store_events"), scratch_folder(spark, "app-store-job"))
 
 
 def report_sink_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all report lines of a folder's tables as text and read them back as (kind, line)."""
     return write_report_lines(spark, tables.table_path(folder, "app_usage_log"),
                               tables.table_path(folder, "store_events"), scratch_folder(spark, "reports"))
