@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import packing, token_ids
+from tallyfold.llm import class_ngrams, packing, token_ids
 from tallyfold.session import scratch_folder
 
 
@@ -25,6 +25,15 @@ def fold(folds: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a class bigram model that learns from nine tenths of them."""
+    docs = table(spark, folder, "documents")
+    model = class_ngrams.fit(docs.where(fold(10) != 0))
+    return class_ngrams.score(docs, model).select(
+        "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to files and read them back: place, number and checksum of each document's ids."""
     path = scratch_folder(spark, "token-files")
