@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import class_ngrams, packing, token_ids
+from tallyfold.llm import class_ngrams, language, packing, token_ids, toxicity
 from tallyfold.session import scratch_folder
 
 
@@ -47,3 +47,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     packed = packing.pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents, learned from three quarters of them."""
+    docs = table(spark, folder, "documents")
+    model = language.fit(docs.where(fold(4) != 2))
+    return language.identify(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score",
+                                                 "phrase_bytes")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from three quarters of the labels."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(fold(4) != 2))
+    return toxicity.score(docs, model).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
