@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import class_ngrams, language, packing, token_ids, toxicity
+from tallyfold.llm import class_ngrams, language, near_duplicates, packing, token_ids, toxicity
 from tallyfold.session import scratch_folder
 
 
@@ -64,3 +64,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles have a Jaccard similarity of at least 0.85."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=3, threshold=(85, 100))
