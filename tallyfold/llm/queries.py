@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import class_ngrams, language, near_duplicates, packing, token_ids, toxicity
+from tallyfold.llm import (class_ngrams, contamination, language, near_duplicates, packing, site_quality, token_ids,
+                           toxicity, vector_search)
 from tallyfold.session import scratch_folder
 
 
@@ -69,3 +70,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles have a Jaccard similarity of at least 0.85."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=3, threshold=(85, 100))
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact and edited copies of benchmark items in all documents."""
+    return contamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents from their text, their source and its pages in their language."""
+    docs = table(spark, folder, "documents").selectExpr("doc_id", "text", "source site", "lang section")
+    scored = site_quality.score_quality(docs, table(spark, folder, "labels").where(fold(4) != 2))
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"),
+                         "evidence", "site_score", "section_score")

@@ -38,7 +38,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = _buffers(batch.column(text))[1][1:]
+        ends = text_bytes(batch.column(text))[1][1:]
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
@@ -47,7 +47,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
             start = stop
 
 
-def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and each text's bounds in them; a null text is empty."""
     column = column.fill_null("") if column.null_count else column
     column = column.cast(pa.large_string()).cast(pa.large_binary())
@@ -70,7 +70,7 @@ def _encode(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]
 
 def split_words(column: pa.Array) -> WordBlock:
     """ASCII-lower-cased words between white space (space and \\x09 to \\x0D) of each text."""
-    data, bounds = _buffers(column)
+    data, bounds = text_bytes(column)
     data = LOWER_ASCII[data]
     inside = ~IS_SPACE[data]
     first = inside.copy()
@@ -90,7 +90,7 @@ def split_before_spaces(column: pa.Array) -> WordBlock:
     Only characters surely visible open a cut: ASCII from ``!`` to ``~``, and two-byte
     characters from U+00C0. Byte-pair tokenizers never merge across such a place.
     """
-    data, bounds = _buffers(column)
+    data, bounds = text_bytes(column)
     visible = (data > 32) & (data < 127)
     if len(data) > 1:
         visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
