@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import (class_ngrams, contamination, language, near_duplicates, packing, site_quality, token_ids,
-                           toxicity, vector_search)
+from tallyfold.llm import (class_ngrams, contamination, language, licenses, near_duplicates, packing, site_quality,
+                           token_ids, toxicity, vector_search)
 from tallyfold.session import scratch_folder
 
 
@@ -89,3 +89,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = site_quality.score_quality(docs, table(spark, folder, "labels").where(fold(4) != 2))
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"),
                          "evidence", "site_score", "section_score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents: labels, and the places of the counted phrases."""
+    def labels(*columns: str) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in columns]))), ",")
+
+    return licenses.scan(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"),
+        F.coalesce(F.array_max("notices.sure"), F.when(F.size("phrases") > 0, 0.5), F.lit(0.0)).alias("score"))
