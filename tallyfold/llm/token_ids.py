@@ -20,8 +20,9 @@ data        the ranks' low bytes, little-endian
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,20 @@ FILE_SCHEMA = ("part int, first long, tokens long, doc_ids array<long>, counts a
 LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], 1).astype(np.uint8)
 BYTE = np.arange(4, dtype=np.uint8)
 
+#: Byte-level tokenizers name bytes by characters: printable Latin-1 by itself, the rest from U+0100 in order.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: Lower-case Latin letters, maybe after a space: always a single word to a byte-level tokenizer.
+ONE_WORD = re.compile(" ?[a-zà-öø-ÿ]+")
+#: Other pieces that are tokenized at a time, since the tokenizer's results take much memory.
+AT_ONCE = 20_000
+
 
 class TextEncoder:
-    """Encodes text columns with a tokenizer file, ending each document with ``end_id``.
+    """Encodes text columns with a byte-level BPE tokenizer file, ending each document with ``end_id``.
+
+    Single words go straight to the tokenizer's model, which gives the same ids in a
+    fraction of the time; all other pieces take the tokenizer's whole path.
 
     ``ignores_case_and_space`` is for tokenizers that lower-case texts and drop white
     space: words are then encoded without either, so fewer of them are distinct.
@@ -58,13 +70,22 @@ class TextEncoder:
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts, and each text's bounds in them."""
         block = self.split(column)
-        coded = self.tokenizer.encode_batch_fast(block.words.cast(pa.string()).to_pylist(),
-                                                 add_special_tokens=False)
-        found = [x.ids for x in coded]
+        pieces = block.words.cast(pa.string()).to_pylist()
+        found: list = [None] * len(pieces)
+        tokenize, other = self.tokenizer.model.tokenize, []
+        for at, piece in enumerate(pieces):
+            if ONE_WORD.fullmatch(piece):
+                found[at] = array("I", [x.id for x in tokenize(piece.encode().decode("latin-1").translate(BYTE_NAMES))])
+            else:
+                other.append(at)
+        for start in range(0, len(other), AT_ONCE):
+            part = other[start:start + AT_ONCE]
+            for at, x in zip(part, self.tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False), strict=True):
+                found[at] = array("I", x.ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        ids = ids[ranges((np.cumsum(sizes) - sizes)[block.codes], sizes[block.codes])]
         lengths = sizes[block.codes]
-        ids = ids[ranges((np.cumsum(sizes) - sizes)[block.codes], lengths)]
         bounds = np.append(0, np.cumsum(lengths))[block.bounds]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
