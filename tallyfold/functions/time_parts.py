@@ -16,9 +16,23 @@ MS_PER_MINUTE = 60_000
 US_PER_DAY = 86_400_000_000
 
 
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+"""Days from 1970-01-01 to 0001-01-01 and to 9999-12-31."""
+
+
+def _date(units: Column, per_day: int) -> Column:
+    """Date of a count of units since 1970-01-01, in whole numbers; null outside years 1 to 9999."""
+    inside = units.between(FIRST_DAY * per_day, (LAST_DAY + 1) * per_day - 1)
+    day = F.call_function("div", units - F.pmod(units, F.lit(per_day)), F.lit(per_day))
+    return F.when(inside, F.date_from_unix_date(day.cast("int")))
+
+
 def utc_day_of_millis(ms: Column) -> Column:
-    """Calendar date (UTC) of epoch milliseconds; 0 is 1970-01-01, negatives go back."""
-    return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int"))
+    """Calendar date (UTC) of epoch milliseconds; 0 is 1970-01-01, negatives go back.
+
+    Times outside years 1 to 9999 have no date.
+    """
+    return _date(ms, MS_PER_DAY)
 
 
 def utc_hour_of_millis(ms: Column) -> Column:
@@ -33,8 +47,7 @@ def utc_minute_of_day_of_millis(ms: Column) -> Column:
 
 def utc_day_of_timestamp(ts: Column) -> Column:
     """Calendar date (UTC) of a timestamp."""
-    us = F.unix_micros(ts)
-    return F.date_from_unix_date(F.floor(us / US_PER_DAY).cast("int"))
+    return _date(F.unix_micros(ts), US_PER_DAY)
 
 
 def local_millis(ms: Column, tz: str = "UTC") -> Column:

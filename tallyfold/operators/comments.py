@@ -121,11 +121,12 @@ def approx_hardware_commenters_by_day_part(comments: DataFrame, literal: bool =
 def acronym_first_use(comments: DataFrame) -> DataFrame:
     """Per acronym (exact text): when and by whom it was first used, and its mentions.
 
-    The first use is the placed comment with the smallest time (then seq);
-    ``min_by`` keeps a mergeable partial per acronym, so a popular acronym is
+    The first use is the placed comment with the smallest time (then seq). Time 0
+    stands for a lost time, so such comments count as mentions but are never a
+    first use. ``min_by`` keeps a mergeable partial per acronym, so a popular acronym is
     combined map-side rather than gathered in one place.
     """
-    first = F.struct("time_ms", "seq")
+    first = F.when(F.col("time_ms") != 0, F.struct("time_ms", "seq"))
     return (placed_comments(comments).groupBy("acronym")
             .agg(F.min_by("time_ms", first).alias("first_time_ms"),
                  F.min_by("user_name", first).alias("first_user"),

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_PIECE_ROWS = 1 << 20
@@ -104,23 +103,16 @@ def expand_positions(df: DataFrame, first: str, count: str, out: str,
                      piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """Replace each row by ``count`` rows numbered ``first``, ``first`` + 1, ...
 
-    Rows with a small count are expanded where they are. A row whose count
-    exceeds ``piece_rows`` is first cut into pieces of that size, the pieces are
-    spread over the cluster, and each piece is expanded by its own task, so a
-    huge group of copies is never written out by one task. The input is
-    materialized once, since both paths read it.
+    Rows are first cut into pieces of at most ``piece_rows`` positions, the pieces
+    are spread over the cluster, and each is expanded by its own task, so a huge
+    group of copies is never written out by one task.
     """
-    df = cut_lineage(df)
-    small = (df.filter(F.col(count) <= piece_rows)
-             .withColumn("__pos", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1))))
-    pieces = (df.filter(F.col(count) > piece_rows)
-              .withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                          F.floor((F.col(count) - 1) / piece_rows))))
-              .repartition("__piece", first)
-              .withColumn("__lo", F.col(first) + F.col("__piece") * piece_rows)
-              .withColumn("__hi", F.least(F.col("__lo") + piece_rows, F.col(first) + F.col(count)) - 1)
-              .withColumn("__pos", F.explode(F.sequence(F.col("__lo"), F.col("__hi"))))
-              .drop("__piece", "__lo", "__hi"))
-    return (small.unionByName(pieces)
+    last_piece = F.floor((F.col(count) - 1) / piece_rows)
+    low = F.col(first) + F.col("__piece") * piece_rows
+    high = F.least(low + piece_rows, F.col(first) + F.col(count)) - 1
+    return (df.withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last_piece)))
+            .repartition("__piece", first)
+            .withColumn("__pos", F.explode(F.sequence(low, high)))
+            .drop("__piece")
             .drop(first, count)
             .withColumnRenamed("__pos", out))

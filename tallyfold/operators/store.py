@@ -157,14 +157,28 @@ def store_arrival_lag(events: DataFrame, minute_s: int = 60, hour_s: int = 3600)
                  F.count(F.when(lag_us < 0, 1)).alias("ahead_of_arrival")))
 
 
+def events_once(events: DataFrame) -> DataFrame:
+    """Each event once: its delivery with the smallest seq, and how often it was delivered.
+
+    Deliveries are one event if they agree in all that the producer sends; a log
+    position stored twice is one delivery. Arrival times never fall as seq grows, so
+    the smallest of each belong together and both steps are combined map-side.
+    """
+    sent = ["id", "store", "app_id", "event_type", "event_time"]
+    return (events.groupBy(*sent, "seq").agg(F.min("arrival_ts").alias("arrival_ts"))
+            .groupBy(*sent).agg(F.min("seq").alias("seq"), F.min("arrival_ts").alias("arrival_ts"),
+                                F.count(F.lit(1)).alias("deliveries"))
+            .select("seq", *sent, "arrival_ts", "deliveries"))
+
+
 def store_app_churn(events: DataFrame) -> DataFrame:
     """Per store, app and UTC day of event time: installs, uninstalls, their difference,
     and the running installed base (the difference summed over all days so far).
 
-    Days are aggregated first, so the running sum orders one row per app and
+    Events stored or sent again count once. Days are aggregated first, so the running sum orders one row per app and
     day, by blocks of days (a hot app never sorts its history in one task).
     """
-    daily = (main_events(events).filter(F.col("event_type").isin(INSTALL, UNINSTALL))
+    daily = (events_once(main_events(events).filter(F.col("event_type").isin(INSTALL, UNINSTALL)))
              .groupBy("store", "app_id", utc_day_of_timestamp(F.col("event_time")).alias("event_day"))
              .agg(F.count(F.when(is_type(INSTALL), 1)).alias("installs"),
                   F.count(F.when(is_type(UNINSTALL), 1)).alias("uninstalls"))

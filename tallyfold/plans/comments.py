@@ -129,7 +129,7 @@ SELECT day_part, n FROM c WHERE n = (SELECT max(n) FROM c)
 """
 
 ACRONYM_FIRST_USE_SQL = f"""
-SELECT acronym, CAST(epoch_ms(arg_min(time_ms, (time_ms, seq))) AS DATE) AS first_day,
-       arg_min(user_name, (time_ms, seq)) AS first_user, count(*) AS mentions
+SELECT acronym, CAST(epoch_ms(min(time_ms) FILTER (WHERE time_ms <> 0)) AS DATE) AS first_day,
+       first(user_name ORDER BY time_ms, seq) FILTER (WHERE time_ms <> 0) AS first_user, count(*) AS mentions
 FROM {_PLACED} GROUP BY acronym
 """

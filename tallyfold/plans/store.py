@@ -70,6 +70,11 @@ def store_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return ops.store_arrival_lag(store_events(spark, folder))
 
 
+def store_events_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store event once, whether it was stored or sent again, with its number of deliveries."""
+    return ops.events_once(store_events(spark, folder))
+
+
 def store_app_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Installs, uninstalls and running installed base per store, app and day."""
     return ops.store_app_churn(store_events(spark, folder))
@@ -277,5 +282,12 @@ FROM (SELECT store, app_id, CAST(timezone('UTC', event_time) AS DATE) AS event_d
              count(*) FILTER (WHERE event_type = 'install') AS installs,
              count(*) FILTER (WHERE event_type = 'uninstall') AS uninstalls,
              count(*) FILTER (WHERE event_type = 'install') - count(*) FILTER (WHERE event_type = 'uninstall') AS net
-      FROM store_events WHERE event_type IN ('install', 'uninstall') GROUP BY ALL)
+      FROM (SELECT DISTINCT id, store, app_id, event_type, event_time FROM store_events)
+      WHERE event_type IN ('install', 'uninstall') GROUP BY ALL)
+"""
+
+STORE_EVENTS_ONCE_SQL = """
+SELECT min(seq) AS seq, id, store, app_id, event_type, event_time, arg_min(arrival_ts, seq) AS arrival_ts,
+       count(DISTINCT seq) AS deliveries
+FROM store_events GROUP BY id, store, app_id, event_type, event_time
 """

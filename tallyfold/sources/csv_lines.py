@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field: quoted ("..." with "" escapes), unquoted (not starting with a quote), or empty.
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-_LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
+# Possessive repeats (*+) keep the matcher's stack flat however long a field or line is.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
+_LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # Applied to ',' + line: every field is preceded by its own comma, so no match is empty.
 _FIELD_PATTERN = rf",({_FIELD})"
 

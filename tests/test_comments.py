@@ -111,3 +111,15 @@ def test_time_zone_argument_shifts_calendar_parts(spark):
     local = ops.acronym_mentions(df, tz="America/New_York").first()
     assert str(utc.comment_day) == "2023-07-15" and str(local.comment_day) == "2023-07-14"
     assert ops.hardware_day_parts(df, tz="Asia/Tokyo").first().day_part == "morning"
+
+
+def test_lost_and_out_of_range_times(spark):
+    # Made-up comments: time 0 stands for a lost time, and one time is in nanoseconds.
+    rows = [(1, 0, "bot", "IMO"), (2, 1_689_379_200_000, "ann", "IMO"), (3, 1_689_379_200_000_000_000, "eve", "LOL")]
+    comments = spark.createDataFrame(
+        [(str(seq), ms, user, "Hardware", acronym, seq) for seq, ms, user, acronym in rows],
+        "comment_id string, time_ms long, user_name string, topic string, acronym string, seq long")
+    first = {r.acronym: (str(r.first_day), r.first_user, r.mentions) for r in ops.acronym_first_use(comments).collect()}
+    assert first == {"IMO": ("2023-07-15", "ann", 2), "LOL": ("None", "eve", 1)}
+    assert {(str(r.comment_day), r.acronym, r.n) for r in ops.acronym_daily_counts(comments).collect()} == {
+        ("1970-01-01", "IMO", 1), ("2023-07-15", "IMO", 1), ("None", "LOL", 1)}

@@ -49,3 +49,13 @@ def test_grammar_edges(spark):
     usage = spark_rows(csv_lines.scan_usage_lines(spark.createDataFrame(
         [("u.csv", 1, '"Maps, offline",17/05/2019,10:00:00,00:30:00')], "file_name string, line_no bigint, line string")))
     assert usage == [("u.csv", 1, "Maps, offline", "17/05/2019", "10:00:00", "00:30:00", None)]
+
+
+def test_very_long_fields_and_lines(spark):
+    # Made-up lines: a long quoted field, many doubled quotes, and many commas.
+    lines = [("a.csv", 2, '1,5,"' + "x," * 50_000 + '",Hardware,IMO'), ("a.csv", 3, '2,5,"' + '""' * 50_000 + '",Hardware,IMO'),
+             ("a.csv", 4, "," * 100_000)]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in csv_lines.scan_comment_lines(df).collect()}
+    assert got[2].user_name == "x," * 50_000 and got[3].user_name == '"' * 50_000
+    assert got[4].error == "field_count"

@@ -22,6 +22,7 @@ ORACLE_QUERIES = [
     ("store_hourly_event_mix", plans.STORE_HOURLY_EVENT_MIX_SQL),
     ("store_arrival_lag", plans.STORE_ARRIVAL_LAG_SQL),
     ("store_app_churn", plans.STORE_APP_CHURN_SQL),
+    ("store_events_once", plans.STORE_EVENTS_ONCE_SQL),
     ("store_trigger_firings", plans.STORE_TRIGGER_FIRINGS_SQL),
     ("store_pane_counts", plans.STORE_PANE_COUNTS_SQL),
     ("store_pending_pane", plans.STORE_PENDING_PANE_SQL),
@@ -222,3 +223,14 @@ def test_mixed_top3_when_other_types_crowd_a_pane(spark):
     for block_firings in (1, 2, 1024):
         assert spark_rows(boards.store_top3_mixed(scan, block_firings=block_firings)) == \
             canon_rows(brute_top3(panes, False))
+
+
+def test_repeated_events_count_once(spark):
+    # Made-up log: position 1 stored twice, its event sent again at 3; position 2 is another app's install.
+    at = dt.datetime(2023, 8, 1, 12)
+    row = lambda seq, app: (seq, "e1", "RuStore", app, "install", at, at + dt.timedelta(seconds=seq))
+    events = spark.createDataFrame([row(1, "a"), row(1, "a"), row(3, "a"), row(2, None)],
+                                   "seq long, id string, store string, app_id string, event_type string, "
+                                   "event_time timestamp, arrival_ts timestamp")
+    assert sorted((r.seq, r.app_id, r.deliveries) for r in ops.events_once(events).collect()) == [(1, "a", 2), (2, None, 1)]
+    assert {(r.app_id, r.installs, r.installed_base) for r in ops.store_app_churn(events).collect()} == {("a", 1, 1), (None, 1, 1)}
