@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyfold.llm.text_blocks import blocks
-from tallyfold.llm.token_ids import TextEncoder
+from tallyfold.llm.token_ids import text_encoder
 
 #: Windows that one differencing run fills. Runs are independent, so memory is bounded.
 RUN_WINDOWS = 64
@@ -91,7 +91,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096) -
     holds just ``end_id``; repeated rows are packed each; an empty table gives no row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id, ignores_case_and_space=True)
+        encoder = text_encoder(tokenizer, end_id, ignores_case_and_space=True)
         target = RUN_WINDOWS * (window - SPARE)
         sequence, waiting, held = TaskContext.get().partitionId() << 40, [], 0
 

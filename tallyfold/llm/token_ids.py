@@ -23,6 +23,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,8 @@ BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b
 ONE_WORD = re.compile(" ?[a-zà-öø-ÿ]+")
 #: Other pieces that are tokenized at a time, since the tokenizer's results take much memory.
 AT_ONCE = 20_000
+#: Repeated pieces whose ids a Python worker keeps for its next texts.
+KEPT = 150_000
 
 
 class TextEncoder:
@@ -65,15 +68,18 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
+        self.kept: dict[str, array] = {}
         self.split = split_words if ignores_case_and_space else split_before_spaces
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts, and each text's bounds in them."""
         block = self.split(column)
         pieces = block.words.cast(pa.string()).to_pylist()
-        found: list = [None] * len(pieces)
+        found = [self.kept.get(piece) for piece in pieces]
         tokenize, other = self.tokenizer.model.tokenize, []
-        for at, piece in enumerate(pieces):
+        new = [at for at, ids in enumerate(found) if ids is None]
+        for at in new:
+            piece = pieces[at]
             if ONE_WORD.fullmatch(piece):
                 found[at] = array("I", [x.id for x in tokenize(piece.encode().decode("latin-1").translate(BYTE_NAMES))])
             else:
@@ -82,6 +88,12 @@ class TextEncoder:
             part = other[start:start + AT_ONCE]
             for at, x in zip(part, self.tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False), strict=True):
                 found[at] = array("I", x.ids)
+        times = np.bincount(block.codes, minlength=len(pieces))
+        for at in new:
+            if len(self.kept) >= KEPT:
+                break
+            if times[at] > 1:
+                self.kept[pieces[at]] = found[at]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.frombuffer(b"".join(found), np.uint32)
         ids = ids[ranges((np.cumsum(sizes) - sizes)[block.codes], sizes[block.codes])]
@@ -90,6 +102,12 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str, end_id: int, ignores_case_and_space: bool = False) -> TextEncoder:
+    """The encoder of this Python worker, which serves all its tasks."""
+    return TextEncoder(path, end_id, ignores_case_and_space)
+
+
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
     extra = ((ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF))
@@ -114,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     repeated rows are all kept. An empty table gives an empty set of files.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = TextEncoder(tokenizer, end_id), 0
+        encoder, before = text_encoder(tokenizer, end_id), 0
         part = TaskContext.get().partitionId()
         for block in blocks(batches):
             ids, bounds = encoder(block.column("text"))
