@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import report_text
+from ..session import cut_lineage
 from .scans import DEFAULT_BLOCK_SPAN, DEFAULT_PIECE_ROWS, expand_positions, running_agg
-from .store import INSTALL, UNINSTALL
+from .store import INSTALL, UNINSTALL, error_events
 from .topk import DEFAULT_BLOCK_FIRINGS, firing_top_k
 from .trigger import FIRING, PANE
 
@@ -104,3 +105,44 @@ def store_top3_report_lines(mixed: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(items)).alias("items"))
             .select("store", "fire_no",
                     report_text.leaderboard_line(F.col("store"), F.col("items.text")).alias("line")))
+
+
+def store_top3_changes(scan: DataFrame, k: int = 3) -> DataFrame:
+    """Apps that entered, left or moved in a store's top ``k`` of a type, compared with the firing before.
+
+    Each ranked app is a new place at its own firing and an old place at the next
+    one, so both sides meet in one grouping, without joining firings to each other.
+    """
+    nowhere = F.lit(None).cast("int")
+    sides = F.inline(F.array(
+        F.struct(F.col("fire_no").alias("fire_no"), nowhere.alias("old_place"), F.col("place").alias("new_place")),
+        F.struct((F.col("fire_no") + 1).alias("fire_no"), F.col("place").alias("old_place"), nowhere.alias("new_place"))))
+    placed = (store_top3_by_type(scan, k).select("store", "event_type", "app_id", sides)
+              .join(_fires(scan), "store").filter(F.col("fire_no") <= F.col("store_fires")))
+    return (placed.groupBy("store", "fire_no", "event_type", "app_id")
+            .agg(F.max("old_place").alias("old_place"), F.max("new_place").alias("new_place"))
+            .filter(~F.col("old_place").eqNullSafe(F.col("new_place"))))
+
+
+def store_leader_errors(events: DataFrame, scan: DataFrame, k: int = 3,
+                        block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Errors of each store's ``k`` most installed apps from one firing to the next.
+
+    An error belongs to the latest firing before it, which a running maximum over
+    the store's log finds by blocks. ``store_errors`` counts the errors of all apps.
+    """
+    firings = store_trigger_firings(scan).select("store", "seq", F.col("fire_no").alias("fired"))
+    errors = error_events(events).select("store", "seq", "app_id", F.lit(True).alias("is_error"))
+    merged = errors.unionByName(firings, allowMissingColumns=True)
+    placed = (running_agg(merged, ["store"], "seq", "fired", "fire_no", how="max", block_span=block_span)
+              .filter(F.col("is_error") & F.col("fire_no").isNotNull()))
+    counted = cut_lineage(placed.groupBy("store", "fire_no", "app_id").agg(F.count(F.lit(1)).alias("errors")))
+    totals = counted.groupBy("store", "fire_no").agg(F.sum("errors").alias("store_errors"))
+    own = counted.select(F.col("store").alias("__store"), F.col("fire_no").alias("__fire_no"),
+                         F.col("app_id").alias("__app_id"), "errors")
+    leaders = store_top3_by_type(scan, k).filter(F.col("event_type") == INSTALL)
+    same = ((F.col("store") == F.col("__store")) & (F.col("fire_no") == F.col("__fire_no"))
+            & F.col("app_id").eqNullSafe(F.col("__app_id")))
+    return (leaders.join(own, same, "left").join(totals, ["store", "fire_no"], "left")
+            .select("store", "fire_no", "place", "app_id", F.coalesce("errors", F.lit(0)).alias("errors"),
+                    F.coalesce("store_errors", F.lit(0)).alias("store_errors")))

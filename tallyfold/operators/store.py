@@ -186,3 +186,36 @@ def store_app_churn(events: DataFrame) -> DataFrame:
              .withColumn("__day", F.unix_date("event_day").cast("bigint")))
     return (running_agg(daily, ["store", "app_id"], "__day", "net", "installed_base", block_span=366)
             .select("store", "app_id", "event_day", "installs", "uninstalls", "net", "installed_base"))
+
+
+def store_install_funnel(events: DataFrame) -> DataFrame:
+    """Per store and app: devices that viewed the page, then installed the app, then removed it.
+
+    ``events`` has device_id, store, app_id, event_type and event_time; rows without a
+    device are left out. A device installed if its last install isn't before its first
+    view, and uninstalled if any install lies between its first view and its last
+    uninstall. So only three times per device are kept, combined map-side, and no
+    device's history is sorted.
+    """
+    device = ["store", "app_id", "device_id"]
+
+    def time_of(event_type: str) -> Column:
+        return F.when(is_type(event_type), F.col("event_time"))
+
+    known = events.filter(F.col("device_id").isNotNull())
+    viewers = (known.filter(F.col("event_type").isin(PAGE_VIEW, INSTALL, UNINSTALL)).groupBy(*device)
+               .agg(F.min(time_of(PAGE_VIEW)).alias("viewed_at"), F.max(time_of(INSTALL)).alias("installed_at"),
+                    F.max(time_of(UNINSTALL)).alias("removed_at"))
+               .filter(F.col("viewed_at").isNotNull()))
+    spans = (viewers.filter(F.col("removed_at") >= F.col("viewed_at"))
+             .select(*[F.col(c).alias(f"__{c}") for c in device], "viewed_at", "removed_at"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in device]
+    removed = (known.filter(is_type(INSTALL)).select(*device, "event_time")
+               .join(spans, [*same, F.col("event_time").between(F.col("viewed_at"), F.col("removed_at"))])
+               .select(*device).distinct())
+    installed = F.coalesce(F.col("installed_at") >= F.col("viewed_at"), F.lit(False)).cast("int")
+    steps = (viewers.select("store", "app_id", F.lit(1).alias("viewed"), installed.alias("installed"),
+                            F.lit(0).alias("uninstalled"))
+             .unionByName(removed.select("store", "app_id", F.lit(0).alias("viewed"), F.lit(0).alias("installed"),
+                                         F.lit(1).alias("uninstalled"))))
+    return steps.groupBy("store", "app_id").agg(*[F.sum(c).alias(c) for c in ("viewed", "installed", "uninstalled")])

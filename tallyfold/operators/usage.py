@@ -10,7 +10,7 @@ the job. Arrival order is ascending ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import report_text
@@ -19,11 +19,17 @@ from ..functions.time_parts import utc_day_of_timestamp
 from ..functions.usage_text import (BAD_DATE, BAD_DURATION, BAD_TIME, calendar_date, dashed_date_text,
                                     duration_parts, duration_seconds_of_parts, iso_date_text, session_start,
                                     start_micros_of_day)
+from ..session import cut_lineage
 from .scans import DEFAULT_BLOCK_SPAN, running_agg
 
 SYSTEM_MARKER = "Screen"
 WATERMARK_DELAY_SECONDS = 1
 HOUR = "1 hour"
+HOUR_US, DAY_US = 3_600_000_000, 86_400_000_000
+#: Start of the year 10000, the first instant that dates don't reach.
+END_OF_DATES_US = 253_402_300_800_000_000
+#: Seconds in over 12,000 years: a longer session ends after the last date as well.
+LONGEST_SECONDS = 400_000_000_000
 
 
 def usage_without_screen(log: DataFrame, marker: str = SYSTEM_MARKER) -> DataFrame:
@@ -182,3 +188,57 @@ def app_usage_by_day_part(clean: DataFrame) -> DataFrame:
     hour = (F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000)) / 3_600_000_000).cast("int")
     return (clean.groupBy("app_name", day_part_of_hour(hour).alias("day_part"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("seconds").alias("total_seconds")))
+
+
+def _start_us() -> Column:
+    return F.unix_micros("ts").alias("start_us")
+
+
+def _end_us() -> Column:
+    """End of a session; one of negative length ends where it starts."""
+    return F.unix_micros("ts") + F.greatest(F.least("seconds", F.lit(LONGEST_SECONDS)), F.lit(0)) * 1_000_000
+
+
+def app_session_gaps(clean: DataFrame) -> DataFrame:
+    """Per export file and app: idle seconds from the latest end so far to the next session.
+
+    Repeated sessions count once, and overlapping ones leave no idle time. Ends are
+    carried over from day to day and ranks from hour to hour of idle time, so no task
+    orders all sessions of a hot app. Percentiles are exact.
+    """
+    keys = ["source_file", "app_name"]
+    sessions = cut_lineage(clean.select(*keys, _start_us(), "seconds", _end_us().alias("end_us")).distinct())
+    later = (running_agg(sessions, keys, "start_us", "end_us", "free_us", how="max", inclusive=False, block_span=DAY_US)
+             .filter(F.col("free_us").isNotNull()))
+    idle = cut_lineage(later.groupBy(*keys, F.greatest(F.col("start_us") - F.col("free_us"), F.lit(0)).alias("idle_us"))
+                       .agg(F.count(F.lit(1)).alias("n")))
+    totals = idle.groupBy(*keys).agg(F.sum("n").alias("gaps"), F.sum(F.col("idle_us") * F.col("n")).alias("total_us"))
+
+    def percentile(q: int) -> Column:
+        return (F.min(F.when(F.col("upto") * 100 >= F.col("gaps") * q, F.col("idle_us"))) / 1_000_000).alias(f"p{q}")
+
+    return (running_agg(idle, keys, "idle_us", "n", "upto", block_span=HOUR_US).join(totals, keys)
+            .groupBy(*keys, "gaps", (F.col("total_us") / F.col("gaps") / 1_000_000).alias("mean_idle"))
+            .agg(percentile(50), percentile(90), percentile(99), (F.max("idle_us") / 1_000_000).alias("max_idle")))
+
+
+def phone_daily_screen_time(clean: DataFrame) -> DataFrame:
+    """Per export file (one phone) and UTC day: seconds covered by at least one session.
+
+    A session adds only the time after the latest end of those before it, so the added
+    spans never overlap and simply sum up. They are split at midnight.
+    """
+    ends = F.least(_end_us(), F.lit(END_OF_DATES_US))
+    sessions = cut_lineage(clean.filter(F.col("seconds") > 0).groupBy("source_file", _start_us())
+                           .agg(F.max(ends).alias("end_us")))
+    begin, end, day_start = F.col("begin_us"), F.col("end_us"), F.col("day") * DAY_US
+
+    def day_number(us: Column) -> Column:
+        return ((us - F.pmod(us, F.lit(DAY_US))) / DAY_US).cast("bigint")
+
+    added = (running_agg(sessions, ["source_file"], "start_us", "end_us", "covered_us", how="max", inclusive=False,
+                         block_span=DAY_US)
+             .select("source_file", F.greatest("start_us", "covered_us").alias("begin_us"), "end_us").filter(begin < end))
+    return (added.withColumn("day", F.explode(F.sequence(day_number(begin), day_number(end - 1))))
+            .groupBy("source_file", F.date_from_unix_date(F.col("day").cast("int")).alias("usage_day"))
+            .agg((F.sum(F.least(end, day_start + DAY_US) - F.greatest(begin, day_start)) / 1_000_000).alias("screen_seconds")))

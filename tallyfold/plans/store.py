@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import leaderboard as boards
 from ..operators import store as ops
 from ..operators.trigger import trigger_scan
-from ..sources.tables import store_events
+from ..sources.tables import store_device_events, store_events
 
 
 def events_without_page_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +119,21 @@ def store_top3_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return boards.store_top3_report_lines(boards.store_top3_mixed(_scan(spark, folder)))
 
 
+def store_top3_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apps that entered, left or moved in a top three at each refresh."""
+    return boards.store_top3_changes(_scan(spark, folder))
+
+
+def store_leader_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each store's three most installed apps while they led."""
+    return boards.store_leader_errors(store_events(spark, folder), _scan(spark, folder))
+
+
+def store_install_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that viewed, then installed, then removed each app of a store."""
+    return ops.store_install_funnel(store_device_events(spark, folder))
+
+
 # DuckDB SQL stating the same results over a view named store_events.
 
 _ROUTED = """
@@ -291,3 +306,41 @@ SELECT min(seq) AS seq, id, store, app_id, event_type, event_time, arg_min(arriv
        count(DISTINCT seq) AS deliveries
 FROM store_events GROUP BY id, store, app_id, event_type, event_time
 """
+
+STORE_TOP3_CHANGES_SQL = f"""
+WITH t AS ({STORE_TOP3_BY_TYPE_SQL}), last AS (SELECT store, max(fire_no) AS last_no FROM t GROUP BY store)
+SELECT coalesce(n.store, o.store) AS store, coalesce(n.fire_no, o.fire_no + 1) AS fire_no,
+       coalesce(n.event_type, o.event_type) AS event_type, coalesce(n.app_id, o.app_id) AS app_id,
+       o.place AS old_place, n.place AS new_place
+FROM t n FULL JOIN t o ON n.store = o.store AND n.fire_no = o.fire_no + 1 AND n.event_type = o.event_type
+                          AND n.app_id IS NOT DISTINCT FROM o.app_id
+JOIN last ON last.store = coalesce(n.store, o.store) AND coalesce(n.fire_no, o.fire_no + 1) <= last_no
+WHERE n.place IS DISTINCT FROM o.place
+"""
+
+STORE_LEADER_ERRORS_SQL = f"""
+WITH l AS (SELECT * FROM ({STORE_TOP3_BY_TYPE_SQL}) WHERE event_type = 'install'),
+fir AS (SELECT store, fire_no, seq, lead(seq) OVER (PARTITION BY store ORDER BY fire_no) AS next_seq FROM ({_FIRINGS_AT})),
+e AS (SELECT store, seq, app_id FROM store_events WHERE event_type = 'error')
+SELECT l.store, l.fire_no, l.place, l.app_id,
+       count(e.seq) FILTER (WHERE e.app_id IS NOT DISTINCT FROM l.app_id) AS errors, count(e.seq) AS store_errors
+FROM l JOIN fir ON l.store = fir.store AND l.fire_no = fir.fire_no
+LEFT JOIN e ON e.store = l.store AND e.seq > fir.seq AND (fir.next_seq IS NULL OR e.seq < fir.next_seq)
+GROUP BY ALL
+"""
+
+STORE_INSTALL_FUNNEL_SQL = """
+WITH v AS (SELECT device_id, store, app_id, min(event_time) AS at FROM store_device_events
+           WHERE event_type = 'page_view' AND device_id IS NOT NULL GROUP BY ALL),
+i AS (SELECT v.device_id, v.store, v.app_id, min(d.event_time) AS at FROM v JOIN store_device_events d
+      ON d.device_id = v.device_id AND d.store = v.store AND d.app_id IS NOT DISTINCT FROM v.app_id
+         AND d.event_type = 'install' AND d.event_time >= v.at GROUP BY ALL),
+u AS (SELECT DISTINCT i.device_id, i.store, i.app_id FROM i JOIN store_device_events d
+      ON d.device_id = i.device_id AND d.store = i.store AND d.app_id IS NOT DISTINCT FROM i.app_id
+         AND d.event_type = 'uninstall' AND d.event_time >= i.at),
+s AS (SELECT store, app_id, 1 AS viewed, 0 AS installed, 0 AS uninstalled FROM v
+      UNION ALL SELECT store, app_id, 0, 1, 0 FROM i UNION ALL SELECT store, app_id, 0, 0, 1 FROM u)
+SELECT store, app_id, CAST(sum(viewed) AS BIGINT) AS viewed, CAST(sum(installed) AS BIGINT) AS installed,
+       CAST(sum(uninstalled) AS BIGINT) AS uninstalled
+FROM s GROUP BY ALL
+"""

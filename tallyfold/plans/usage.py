@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import usage as ops
+from ..session import cut_lineage
 from ..sources.tables import app_usage_log
 
 
@@ -39,7 +40,7 @@ def app_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_usage_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running seconds per app, by seq."""
-    return ops.app_usage_running_totals(_clean(spark, folder))
+    return ops.app_usage_running_totals(cut_lineage(_clean(spark, folder).select("seq", "app_name", "seconds")))
 
 
 def app_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,17 @@ def app_usage_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions whose hour had closed under a one-second watermark when they arrived."""
-    return ops.usage_late_rows(_clean(spark, folder))
+    return ops.usage_late_rows(cut_lineage(_clean(spark, folder).select("seq", "app_name", "ts")))
+
+
+def app_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of idle time between sessions, per export file and app."""
+    return ops.app_session_gaps(_clean(spark, folder))
+
+
+def phone_daily_screen_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen time per phone and UTC day, with overlapping sessions counted once."""
+    return ops.phone_daily_screen_time(_clean(spark, folder))
 
 
 # DuckDB SQL stating the same results over a view named app_usage_log.
@@ -169,3 +180,36 @@ SELECT app_name,
        count(*) AS sessions, CAST(sum(seconds) AS BIGINT) AS total_seconds
 FROM {_CLEAN} GROUP BY ALL
 """
+
+APP_SESSION_GAPS_SQL = f"""
+WITH s AS (SELECT DISTINCT source_file, app_name, epoch_us(ts) AS b, seconds FROM {_CLEAN}),
+e AS (SELECT *, max(b + greatest(seconds, 0)::HUGEINT * 1000000) OVER (
+        PARTITION BY source_file, app_name ORDER BY b, seconds ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS free
+      FROM s),
+g AS (SELECT source_file, app_name, greatest(b - free, 0) AS idle FROM e WHERE free IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source_file, app_name ORDER BY idle) AS place,
+             count(*) OVER (PARTITION BY source_file, app_name) AS gaps FROM g)
+SELECT source_file, app_name, gaps, CAST(sum(idle) AS DOUBLE) / gaps / 1000000 AS mean_idle,
+       CAST(min(idle) FILTER (WHERE place * 100 >= gaps * 50) AS DOUBLE) / 1000000 AS p50,
+       CAST(min(idle) FILTER (WHERE place * 100 >= gaps * 90) AS DOUBLE) / 1000000 AS p90,
+       CAST(min(idle) FILTER (WHERE place * 100 >= gaps * 99) AS DOUBLE) / 1000000 AS p99,
+       CAST(max(idle) AS DOUBLE) / 1000000 AS max_idle
+FROM r GROUP BY source_file, app_name, gaps
+"""
+
+# Every start and end of a session cuts the phone's time into slices; a slice counts if any session covers it.
+PHONE_DAILY_SCREEN_TIME_SQL = f"""
+WITH s AS (SELECT DISTINCT source_file, epoch_us(ts) AS b,
+             CAST(least(epoch_us(ts) + seconds::HUGEINT * 1000000, 253402300800000000) AS BIGINT) AS e
+           FROM {_CLEAN} WHERE seconds > 0),
+d AS (SELECT source_file, b, e, unnest(generate_series((b - (b % 86400000000 + 86400000000) % 86400000000) // 86400000000,
+                                                       (e - 1) // 86400000000)) AS day FROM s),
+part AS (SELECT source_file, day, greatest(b, day * 86400000000) AS b, least(e, (day + 1) * 86400000000) AS e FROM d),
+step AS (SELECT source_file, day, edge, sum(change) AS change FROM (
+           SELECT source_file, day, b AS edge, 1 AS change FROM part UNION ALL SELECT source_file, day, e, -1 FROM part)
+         GROUP BY ALL),
+slice AS (SELECT source_file, day, sum(change) OVER w AS open, lead(edge) OVER w - edge AS us FROM step
+          WINDOW w AS (PARTITION BY source_file, day ORDER BY edge))
+SELECT source_file, DATE '1970-01-01' + CAST(day AS INTEGER) AS usage_day, CAST(sum(us) AS DOUBLE) / 1000000 AS screen_seconds
+FROM slice WHERE open > 0 GROUP BY ALL
+"""

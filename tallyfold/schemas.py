@@ -21,3 +21,5 @@ USAGE_CSV = "app_name string, usage_date string, start_time string, duration str
 # Store names and event types of the described event shape.
 STORES = ("GooglePlay", "AppleAppStore", "HuaweiAppStore", "RuStore")
 EVENT_TYPES = ("page_view", "install", "uninstall", "error")
+STORE_DEVICE_EVENTS = ("seq bigint, device_id string, store string, app_id string, event_type string, "
+                       "event_time timestamp")

@@ -13,6 +13,7 @@ from .. import schemas
 
 TABLE_SCHEMAS = {
     "store_events": schemas.STORE_EVENTS,
+    "store_device_events": schemas.STORE_DEVICE_EVENTS,
     "app_usage_log": schemas.APP_USAGE_LOG,
     "forum_comments": schemas.FORUM_COMMENTS,
     "comment_csv_lines": schemas.CSV_LINES,
@@ -33,6 +34,10 @@ def store_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "store_events")
 
 
+def store_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "store_device_events")
+
+
 def app_usage_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "app_usage_log")
 

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("store_events", "app_usage_log", "forum_comments", "comment_csv_lines", "usage_csv_lines")
+TABLES = ("store_events", "app_usage_log", "forum_comments", "comment_csv_lines", "usage_csv_lines",
+          "store_device_events")
 
 
 def _canon(value):

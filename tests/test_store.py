@@ -30,6 +30,9 @@ ORACLE_QUERIES = [
     ("store_top3_by_type", plans.STORE_TOP3_BY_TYPE_SQL),
     ("store_top3_mixed", plans.STORE_TOP3_MIXED_SQL),
     ("store_top3_report_lines", plans.STORE_TOP3_REPORT_LINES_SQL),
+    ("store_top3_changes", plans.STORE_TOP3_CHANGES_SQL),
+    ("store_leader_errors", plans.STORE_LEADER_ERRORS_SQL),
+    ("store_install_funnel", plans.STORE_INSTALL_FUNNEL_SQL),
 ]
 
 
@@ -234,3 +237,26 @@ def test_repeated_events_count_once(spark):
                                    "event_time timestamp, arrival_ts timestamp")
     assert sorted((r.seq, r.app_id, r.deliveries) for r in ops.events_once(events).collect()) == [(1, "a", 2), (2, None, 1)]
     assert {(r.app_id, r.installs, r.installed_base) for r in ops.store_app_churn(events).collect()} == {("a", 1, 1), (None, 1, 1)}
+
+
+def test_changes_and_leader_errors_by_hand(spark):
+    # Made-up log: firings at 5 and 8 (3 installs or 2 uninstalls), errors before, between and after them.
+    events = _events(spark, TRIGGER_FIXTURE + [
+        (0, "S", "A", "error"), (12, "S", "A", "error"), (12, "S", "A", "error"), (13, "S", None, "error")])
+    scan = trigger_scan(events, 3, 2)
+    assert spark_rows(boards.store_top3_changes(scan)) == canon_rows([
+        ("S", 1, "install", "A", None, 1), ("S", 1, "install", "B", None, 2), ("S", 1, "uninstall", "B", None, 1),
+        ("S", 2, "install", "C", None, 3), ("S", 2, "uninstall", "C", None, 2)])
+    assert spark_rows(boards.store_leader_errors(events, scan, block_span=3)) == canon_rows([
+        ("S", 1, 1, "A", 0, 0), ("S", 1, 2, "B", 0, 0),
+        ("S", 2, 1, "A", 2, 3), ("S", 2, 2, "B", 0, 3), ("S", 2, 3, "C", 0, 3)])
+
+
+def test_funnel_steps_must_follow_each_other(spark):
+    # Made-up devices: d1 goes all the way, d2 removed before it installed, d3 installed before it looked.
+    rows = [("d1", "page_view", 1), ("d1", "install", 1), ("d1", "uninstall", 4), ("d1", "uninstall", 4),
+            ("d2", "page_view", 1), ("d2", "uninstall", 2), ("d2", "install", 3),
+            ("d3", "install", 1), ("d3", "page_view", 2), ("d3", "uninstall", 3), (None, "page_view", 1)]
+    events = spark.createDataFrame([(d, "S", None, t, T0 + dt.timedelta(seconds=s)) for d, t, s in rows],
+                                   "device_id string, store string, app_id string, event_type string, event_time timestamp")
+    assert spark_rows(ops.store_install_funnel(events)) == [("S", None, 3, 2, 1)]

@@ -18,6 +18,8 @@ ORACLE_QUERIES = [
     ("app_daily_usage", plans.APP_DAILY_USAGE_SQL),
     ("usage_late_rows", plans.USAGE_LATE_ROWS_SQL),
     ("app_usage_by_day_part", plans.APP_USAGE_BY_DAY_PART_SQL),
+    ("app_session_gaps", plans.APP_SESSION_GAPS_SQL),
+    ("phone_daily_screen_time", plans.PHONE_DAILY_SCREEN_TIME_SQL),
 ]
 
 
@@ -116,3 +118,16 @@ def test_fail_mode_raises_on_bad_rows_only(spark):
     bad = _log(spark, FIXTURE + [("Mail", "31/02/2019", "10:00:00", "00:01:00")])
     with pytest.raises(Exception, match="unparseable usage row"):
         ops.usage_normalized(bad, on_error="fail").collect()
+
+
+def test_gaps_and_screen_time_by_hand(spark):
+    # Made-up sessions: the second lies within the first, the fourth repeats the third and passes midnight.
+    log = _log(spark, [("Mail", "2019-05-17", "10:00:00", "01:00:00"), ("Mail", "2019-05-17", "10:10:00", "00:10:00"),
+                       ("Mail", "2019-05-17", "23:59:00", "00:03:00"), ("Mail", "2019-05-17", "23:59:00", "00:03:00"),
+                       ("Maps", "2019-05-17", "10:30:00", "01:00:00"), ("Maps", "2019-05-17", "12:00:00", "00:-1:00")])
+    clean = ops.clean_usage(ops.parse_usage(log))
+    wait = 12 * 3600 + 59 * 60
+    assert spark_rows(ops.app_session_gaps(clean)) == canon_rows([
+        ("f.csv", "Mail", 2, wait / 2, 0, wait, wait, wait), ("f.csv", "Maps", 1, 1800, 1800, 1800, 1800, 1800)])
+    assert spark_rows(ops.phone_daily_screen_time(clean)) == canon_rows([
+        ("f.csv", "2019-05-17", 5460), ("f.csv", "2019-05-18", 120)])
