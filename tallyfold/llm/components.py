@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.session import cut_lineage
@@ -31,16 +31,19 @@ def connect(links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest chain, and rounds only hold as
     many rows as there are links. Null ends are left out.
     """
+    def pairs(*ends: tuple[str, str]) -> Column:
+        return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends]))
+
     def hook(links: DataFrame, larger: bool) -> DataFrame:
-        both = links if not larger else links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(pairs(("a", "b"), ("b", "a"))) if larger else links
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         found = both.join(least, "a")
         if larger:
             return found.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        rest = found.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        return rest.union(found.select("a", F.col("least").alias("b"))).distinct()
+        return found.select(pairs(("b", "least"), ("a", "least"))).where("a <> b").distinct()
 
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Each round reads the links several times, so they are computed and written first.
+    links = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         links = cut_lineage(hook(hook(links, True), False))
