@@ -197,3 +197,12 @@ def report_sink_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write all report lines of a folder's tables as text and read them back as (kind, line)."""
     return write_report_lines(spark, tables.table_path(folder, "app_usage_log"),
                               tables.table_path(folder, "store_events"), scratch_folder(spark, "reports"))
+
+
+def store_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a folder's store events as an events table by day and a quarantine; both read back, with the reason."""
+    out = scratch_folder(spark, "ingest")
+    ingest_store_events(spark, tables.table_path(folder, "store_events"), out)
+    events = spark.read.schema(tables.TABLE_SCHEMAS["store_events"]).parquet(f"{out}/events")
+    return (events.select(*store_ops.EVENT_COLUMNS, F.lit(None).cast("string").alias("reason"))
+            .unionByName(spark.read.parquet(f"{out}/quarantine")))

@@ -1,6 +1,6 @@
 import os
 
-from frames import canon_rows, spark_rows
+from frames import assert_matches_sql, canon_rows, spark_rows
 from tallyfold.plans import comments, jobs, store, usage
 
 
@@ -100,3 +100,7 @@ def test_comment_csv_reads_empty_text_as_empty(spark, scratch):
         fh.write("7,,,,,3\n")
     row = read_comment_csv(spark, path).first()
     assert (row.comment_id, row.time_ms, row.user_name, row.topic, row.acronym, row.seq) == ("7", None, "", "", "", 3)
+
+
+def test_ingest_tables_hold_every_event(spark, odd):
+    assert_matches_sql(jobs.store_events_ingest(spark, odd), odd, store.STORE_EVENTS_INGEST_SQL)
