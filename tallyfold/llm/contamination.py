@@ -1,10 +1,9 @@
-"""Benchmark items in training documents, found by rare n-grams and local alignment.
+"""Benchmark items in training documents, found by shared n-grams and local alignment.
 
-N-grams of an item that occur in a document seed an alignment of the item with the
-words around them (Smith-Waterman), so copies with changed, missing or added words
-are found too. N-grams much more frequent in the documents than the item's rarest
-one are set phrases and seed nothing; copies of the whole item raise all its n-grams
-alike, so they never hide it.
+Every n-gram of an item that occurs in a document seeds an alignment of the item with
+the words around it (Smith-Waterman), so copies with changed, missing or added words
+are found too, however often they or their phrases occur. Places that hold too few of
+an item's words to reach the wanted similarity in any order are not aligned.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ from tallyfold.llm.text_blocks import WordBlock, blocks, ranges, split_words
 
 #: Items looked for in one scan of the documents. More items take more scans, so what tasks hold is bounded.
 SCAN_ITEMS = 20_000
-#: Times the count of an item's rarest n-gram from which an n-gram counts as a set phrase.
-SET_PHRASE = 100
+#: Pairs of a shared n-gram and an item that are held at once, unless one document has more.
+HELD_SEEDS = 1 << 20
 #: Words by which a copy may be shifted against the item.
 SHIFT = 12
 MATCH, CHANGE, GAP = 2, -1, -1
@@ -82,29 +81,10 @@ def _scan(docs: DataFrame, rows: pa.Table, seed_words: int, similarity: float) -
     context = docs.sparkSession.sparkContext
     texts = split_words(rows.column("text").combine_chunks())
     codes, places = grams(texts, seed_words)
-    known = context.broadcast(np.unique(codes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, total = known.value, np.zeros(len(known.value), np.int64)
-        for block in blocks(batches):
-            here, _ = grams(split_words(block.column("text")), seed_words)
-            at = _lookup(seeds, here)
-            total += np.bincount(at[at >= 0], minlength=len(seeds))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["seed", "n"])
-
-    # One row per n-gram of this scan's items at most.
-    seen = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    times = np.zeros(len(known.value), np.int64)
-    times[seen.column("seed").to_numpy()] = seen.column("n").to_numpy()
-    times = times[np.searchsorted(known.value, codes)]
     item = np.searchsorted(texts.bounds, places, side="right") - 1
-    least = np.full(len(rows), np.iinfo(np.int64).max)
-    np.minimum.at(least, item, np.maximum(times, 1))
-    rare = (times > 0) & (times <= SET_PHRASE * least[item])
-    order = np.argsort(codes[rare], kind="stable")
+    order = np.argsort(codes, kind="stable")
     shared = context.broadcast({
-        "seeds": codes[rare][order], "item": item[rare][order], "offset": (places - texts.bounds[item])[rare][order],
+        "seeds": codes[order], "item": item[order], "offset": (places - texts.bounds[item])[order],
         "words": texts.words, "codes": texts.codes, "bounds": texts.bounds, "ids": rows.column("item_id").to_numpy()})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,34 +96,53 @@ def _scan(docs: DataFrame, rows: pa.Table, seed_words: int, similarity: float) -
             hits = np.flatnonzero(high > low)
             if not len(hits):
                 continue
-            seed = ranges(low[hits], (high - low)[hits])
-            at = np.repeat(at[hits], (high - low)[hits])
-            doc = np.searchsorted(found.bounds, at, side="right") - 1
-            begin = at - s["offset"][seed]
-            # Seeds of one copy lie near one diagonal; the first of them stands for it.
-            near = np.stack([doc, s["item"][seed], begin], 1)
-            near = np.unique(near, axis=0)
-            apart = np.append(True, (np.diff(near[:, :2], axis=0) != 0).any(1) | (np.diff(near[:, 2]) > SHIFT))
-            doc, of, begin = near[apart].T
+            low, number, at = low[hits], (high - low)[hits], at[hits]
             code = np.asarray(pa.compute.index_in(found.words, value_set=s["words"]).fill_null(-2)).astype(np.int32)
-            scores = np.zeros(len(doc))
-            sizes = np.diff(s["bounds"])[of]
-            for size in np.unique(sizes):  # items of one length are aligned together
-                for part in np.array_split(np.flatnonzero(sizes == size), -(-np.count_nonzero(sizes == size) * int(size) // 200_000)):
-                    wanted = s["codes"][s["bounds"][of[part], None] + np.arange(size)]
-                    place = begin[part, None] + np.arange(-SHIFT, size + 2 * SHIFT)
-                    inside = (place >= found.bounds[doc[part], None]) & (place < found.bounds[doc[part] + 1, None])
-                    window = np.where(inside, code[found.codes[np.clip(place, 0, len(found.codes) - 1)]], -2)
-                    scores[part] = align(wanted, window) / (MATCH * size)
-            good = scores >= similarity
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").take(pa.array(doc[good])), pa.array(s["ids"][of[good]]), pa.array(scores[good]),
-                 pa.array(np.maximum(begin - found.bounds[doc], 0)[good])], ["doc_id", "item_id", "similarity", "first_word"])
+            of_hit = np.searchsorted(found.bounds, at, side="right") - 1
+            # Whole documents go together, as their places must be told apart.
+            opens = np.flatnonzero(np.append(True, np.diff(of_hit) != 0))
+            part = np.add.reduceat(number, opens).cumsum() // HELD_SEEDS
+            cuts = opens[np.flatnonzero(np.append(True, np.diff(part) != 0))]
+            for start, stop in zip(cuts, np.append(cuts[1:], len(hits)), strict=True):
+                some = slice(start, stop)
+                seed = ranges(low[some], number[some])
+                begin = np.repeat(at[some], number[some]) - s["offset"][seed]
+                doc, of, begin, scores = _places(
+                    s, found, code, np.repeat(of_hit[some], number[some]), s["item"][seed], begin, similarity)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("doc_id").take(pa.array(doc)), pa.array(s["ids"][of]), pa.array(scores),
+                     pa.array(np.maximum(begin - found.bounds[doc], 0))], ["doc_id", "item_id", "similarity", "first_word"])
 
     return docs.mapInArrow(search, "doc_id long, item_id long, similarity double, first_word long")
 
 
-def _lookup(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted value among ascending distinct values, or -1."""
-    at = np.minimum(np.searchsorted(values, wanted), max(len(values) - 1, 0))
-    return np.where(values[at] == wanted, at, -1) if len(values) else np.full(len(wanted), -1)
+def _places(items: dict, found: WordBlock, code: np.ndarray, doc: np.ndarray, of: np.ndarray, begin: np.ndarray,
+            similarity: float) -> tuple[np.ndarray, ...]:
+    """Document, item, first word and similarity of the copies that seeds lead to.
+
+    Seeds of one copy lie near one diagonal. A run of near diagonals is one place; it is
+    aligned in windows that together cover all its diagonals, and the best one counts.
+    """
+    near = np.unique(np.stack([doc, of, begin], 1), axis=0)
+    apart = np.append(True, (np.diff(near[:, :2], axis=0) != 0).any(1) | (np.diff(near[:, 2]) > SHIFT))
+    run = np.cumsum(apart) - 1
+    step = (near[:, 2] - near[apart, 2][run]) // (SHIFT + 1)
+    first = apart | np.append(True, np.diff(step) != 0)
+    (doc, of, begin), run = near[first].T, run[first]
+    scores = np.zeros(len(doc))
+    sizes = np.diff(items["bounds"])[of]
+    for size in np.unique(sizes):  # items of one length are aligned together
+        same = np.flatnonzero(sizes == size)
+        for part in np.array_split(same, -(-len(same) * int(size) // 200_000)):
+            wanted = items["codes"][items["bounds"][of[part], None] + np.arange(size)]
+            place = begin[part, None] + np.arange(-SHIFT, size + 2 * SHIFT)
+            inside = (place >= found.bounds[doc[part], None]) & (place < found.bounds[doc[part] + 1, None])
+            window = np.where(inside, code[found.codes[np.clip(place, 0, len(found.codes) - 1)]], -2)
+            # No alignment matches more words than the window holds.
+            held = sum((window == word[:, None]).any(1).astype(np.int64) for word in wanted.T)
+            able = held / size >= similarity
+            scores[part[able]] = align(wanted[able], window[able]) / (MATCH * size)
+    best = np.lexsort((begin, -scores, run))
+    best = best[np.append(True, np.diff(run[best]) != 0)]
+    best = best[scores[best] >= similarity]
+    return doc[best], of[best], begin[best], scores[best]

@@ -176,6 +176,22 @@ def test_benchmark_copies_survive_edits(spark, texts):
     assert {(r.doc_id, r.item_id) for r in rows} == {(30, 0), (31, 1)}
 
 
+@pytest.mark.parametrize("verbatim", [0, 1])
+def test_benchmark_copies_are_found_however_many_there_are(spark, verbatim):
+    item = [f"word{i}" for i in range(30)]
+    edited = " ".join([*item[:14], "changed", *item[15:]])
+    docs = table(spark, [f"before {edited} after"] * 150 + [" ".join(item)] * verbatim + [" ".join(item[:6])] * 300)
+    rows = contamination.find_items(docs, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(150 + verbatim))
+
+
+def test_benchmark_copy_after_many_repeats_of_its_phrase(spark):
+    item = [f"word{i}" for i in range(30)]
+    docs = table(spark, [" ".join([*item[:6] * 20, *item])])
+    rows = contamination.find_items(docs, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert [r.similarity for r in rows] == [1]
+
+
 def test_vector_search_is_exact_when_all_cells_are_visited(spark):
     points = np.random.default_rng(1).normal(size=(300, 6)).round(1)
     points[50:90] = points[7]
