@@ -1,11 +1,12 @@
 """Class-based bigram language model (Brown et al.) over a document table.
 
 Words fall into classes, and a text's probability is the product of each word's
-class given the previous word's class, and of the word given its class. All
-words get a class by exchange clustering: the most frequent words each move on
-their own, the others together with the words that end alike, so the table of
-neighbour counts that the clustering needs has a fixed size while its counts,
-like the word counts, cover every training text.
+class given the previous word's class, and of the word given its class. Exchange
+clustering finds the classes: the most frequent words each move on their own, the
+others at first together with the words that end alike, so the table of neighbour
+counts that this needs has a fixed size. Then every other word goes to the class that
+its own neighbours make most likely. Only words never seen in training keep the class
+of their ending.
 
 Probabilities sum to one: absolute discounting gives part of each class to its
 unseen words, and part of each transition row to the classes' overall shares.
@@ -103,7 +104,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
 
 @dataclass
 class ClassModel:
-    """Fitted model. ``counts`` holds every training word's count; the rest has a fixed size."""
+    """Fitted model. ``counts`` holds every training word's count and class; the rest has a fixed size."""
 
     counts: DataFrame
     tokens: int
@@ -111,21 +112,18 @@ class ClassModel:
     texts: int
     held: pa.Array
     held_counts: np.ndarray
+    held_class: np.ndarray
     unit_class: np.ndarray
     transitions: np.ndarray
     class_tokens: np.ndarray
     class_types: np.ndarray
     discount: float
 
-    def units(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _units(words, self.held)
 
-
-def _units(words: pa.Array, held: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit of each word, and its place among the held words or -1."""
-    place = pc.index_in(words, value_set=held).fill_null(-1).to_numpy().astype(np.int64)
-    own = (place >= 0) & (place < OWN_UNITS - 1)
-    return np.where(own, place + 1, endings(words)), place
+def _units(words: pa.Array, alone: pa.Array) -> np.ndarray:
+    """Unit of each word; ``alone`` lists the words that are units of their own."""
+    place = pc.index_in(words, value_set=alone).fill_null(-1).to_numpy().astype(np.int64)
+    return np.where(place >= 0, place + 1, endings(words))
 
 
 def _sequence(codes: np.ndarray, bounds: np.ndarray, values: np.ndarray, end: int) -> np.ndarray:
@@ -133,67 +131,155 @@ def _sequence(codes: np.ndarray, bounds: np.ndarray, values: np.ndarray, end: in
     return np.insert(values[codes] if len(codes) else np.zeros(0, values.dtype), bounds[1:], end)
 
 
+def _smooth(table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each class after each class, from their counts."""
+    overall = (table.sum(0) + 1) / (table.sum() + CLASSES)
+    left = table.sum(1, keepdims=True)
+    cut = np.minimum(table, 0.5)
+    return np.log10(np.where(left > 0, (table - cut + cut.sum(1, keepdims=True) * overall) / np.maximum(left, 1), overall))
+
+
+def _pair_counts(found: DataFrame, size: int) -> np.ndarray:
+    """Square table of summed counts from rows of (pair, n)."""
+    pairs = np.zeros(size * size, np.int64)
+    rows = found.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # size squared rows at most
+    pairs[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
+    return pairs.reshape(size, size)
+
+
+def _assign(texts: DataFrame, alone: pa.Array, unit_class: np.ndarray, table: np.ndarray) -> DataFrame:
+    """Count and class (word, n, kind) of every word of ``texts``.
+
+    Words of ``alone`` keep their class. Each other word gets the class that makes its
+    neighbours' classes and the word itself most likely.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((alone, unit_class))
+    sides = 2 * CLASSES
+    steps = _smooth(table)
+    # Gain of each class (columns) from one neighbour: the classes before, then those after.
+    gains = np.concatenate([steps, steps.T - np.log10(np.maximum(table.sum(0), 1))])
+    gains[:, 0] = -np.inf
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alone, unit_class = shared.value
+        for block in blocks(batches):
+            found = split_words(block.column("text"))
+            if not len(found.codes):
+                continue
+            kind = _sequence(found.codes, found.bounds, unit_class[_units(found.words, alone)], 0)
+            word = _sequence(found.codes, found.bounds, np.arange(len(found.words)), -1)
+            at = np.flatnonzero(word >= 0)
+            before, after = np.append(0, kind[:-1])[at], kind[at + 1]
+            keys, n = np.unique(np.append(word[at] * sides + before, word[at] * sides + CLASSES + after), return_counts=True)
+            bounds = np.searchsorted(keys, np.arange(len(found.words) + 1) * sides)
+            yield pa.RecordBatch.from_arrays(
+                [found.words.cast(pa.string()), pa.ListArray.from_arrays(bounds.astype(np.int32), n * sides + keys % sides)],
+                ["word", "near"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alone, unit_class = shared.value
+
+        def chosen(words: pa.Array, near: np.ndarray) -> pa.RecordBatch:
+            place = pc.index_in(words.cast(pa.binary()), value_set=alone).fill_null(-1).to_numpy().astype(np.int64)
+            best = 1 + (near @ gains[:, 1:]).argmax(1)
+            return pa.RecordBatch.from_arrays(
+                [words, pa.array(near[:, CLASSES:].sum(1).astype(np.int64)),
+                 pa.array(np.where(place >= 0, unit_class[place + 1], best).astype(np.int32))], ["word", "n", "kind"])
+
+        last, held = None, None  # a word's rows may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            coded, near = batch.column("word").dictionary_encode(), batch.column("near")
+            n, side = np.divmod(near.flatten().to_numpy(), sides)
+            code = np.repeat(coded.indices.to_numpy().astype(np.int64), np.diff(near.offsets.to_numpy()))
+            words = coded.dictionary
+            sums = np.bincount(code * sides + side, n, len(words) * sides).reshape(-1, sides)
+            if last is not None and words[0] == last[0]:
+                sums[0] += held[0]
+            elif last is not None:
+                yield chosen(last, held)
+            if len(words) > 1:
+                yield chosen(words[:-1], sums[:-1])
+            last, held = words[-1:], sums[-1:]
+        if last is not None:
+            yield chosen(last, held)
+
+    return (texts.mapInArrow(neighbours, "word string, near array<long>").repartition("word").sortWithinPartitions("word")
+            .mapInArrow(choose, "word string, n long, kind int"))
+
+
 def fit(docs: DataFrame) -> ClassModel:
     """Learn from all of ``docs`` (text). Null texts are empty; an empty table gives a uniform model."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = split_words(block.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [found.words.cast(pa.string()), pa.array(endings(found.words).astype(np.int32)),
-                 pa.array(np.bincount(found.codes, minlength=len(found.words)))], ["word", "ending", "n"])
+                [found.words.cast(pa.string()), pa.array(np.bincount(found.codes, minlength=len(found.words)))], ["word", "n"])
+
+    def frequent(counts: DataFrame, limit: int) -> pa.Table:
+        return counts.where(F.octet_length("word") <= HELD_BYTES).orderBy(F.desc("n"), "word").limit(limit).toArrow()
 
     texts = docs.select("text")
-    counts = cut_lineage(texts.mapInArrow(count, "word string, ending int, n long")
-                         .groupBy("word", "ending").agg(F.sum("n").alias("n")))
-    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1)),
-                       F.count(F.when(F.col("n") == 2, 1))).first()
     count_texts = texts.count()
-    types = np.zeros(UNITS, np.int64)
-    for row in counts.groupBy("ending").count().collect():  # one row per ending unit at most
-        types[row[0]] = row[1]
-    top = (counts.where(F.octet_length("word") <= HELD_BYTES)
-           .orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n").toArrow())
-    held = top.column("word").cast(pa.binary()).combine_chunks()
-    held_counts = top.column("n").to_numpy()
-    alone = held[:OWN_UNITS - 1]
-    types[0] = 1
-    types[1:len(alone) + 1] = 1
-    types -= np.bincount(endings(alone), minlength=UNITS)
+    words = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    alone = frequent(words, OWN_UNITS - 1).column("word").cast(pa.binary()).combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(alone)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(UNITS * UNITS, np.int64)
         for block in blocks(batches):
             found = split_words(block.column("text"))
-            unit = _sequence(found.codes, found.bounds, _units(found.words, shared.value)[0], 0)
+            unit = _sequence(found.codes, found.bounds, _units(found.words, shared.value), 0)
             seen += np.bincount(np.append(0, unit[:-1]) * UNITS + unit, minlength=len(seen))
         pairs = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], ["pair", "n"])
 
-    pairs = np.zeros(UNITS * UNITS, np.int64)
-    found = (texts.mapInArrow(neighbours, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())  # UNITS squared rows at most
-    pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    pairs = pairs.reshape(UNITS, UNITS)
+    pairs = _pair_counts(texts.mapInArrow(neighbours, "pair long, n long"), UNITS)
     unit_class = exchange(pairs)
     member = np.eye(CLASSES)[unit_class]
-    table = member.T @ pairs @ member
-    overall = (table.sum(0) + 1) / (table.sum() + CLASSES)
-    left = table.sum(1, keepdims=True)
-    cut = np.minimum(table, 0.5)
-    transitions = np.where(left > 0, (table - cut + cut.sum(1, keepdims=True) * overall) / np.maximum(left, 1), overall)
-    once, twice = sizes[2], sizes[3]
-    return ClassModel(counts, sizes[0] + count_texts, sizes[1] + (count_texts > 0), count_texts, held, held_counts,
-                      unit_class, np.log10(transitions), np.bincount(unit_class, pairs.sum(0), CLASSES),
-                      np.bincount(unit_class, types, CLASSES), once / (once + 2 * twice) if once and twice else 0.5)
+    counts = cut_lineage(_assign(texts, alone, unit_class, member.T @ pairs @ member))
+    top = frequent(counts, HELD_WORDS)
+    sizes = np.zeros((CLASSES, 4), np.int64)
+    for kind, *row in counts.groupBy("kind").agg(  # one row per class at most
+            F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).collect():
+        sizes[kind] = row
+    sizes[0, :2] = count_texts, count_texts > 0
+    tokens, types, once, twice = sizes.sum(0).tolist()
+    model = ClassModel(counts, tokens, types, count_texts, top.column("word").cast(pa.binary()).combine_chunks(),
+                       top.column("n").to_numpy(), top.column("kind").to_numpy(), unit_class, np.zeros((CLASSES, CLASSES)),
+                       sizes[:, 0], sizes[:, 1], once / (once + 2 * twice) if once and twice else 0.5)
 
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                before, kind, _ = _steps(batch)
+                seen += np.bincount(before * CLASSES + kind, minlength=len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["pair", "n"])
 
-def score(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Log10 probability of each text of ``docs`` (doc_id, text), which ends with a text-end token.
+    classed = _classed(texts.selectExpr("cast(null as long) doc_id", "text"), model).select("classes", "rest")
+    model.transitions = _smooth(_pair_counts(classed.mapInArrow(follow, "pair long, n long"), CLASSES))
+    return model
 
-    Returns one row per row of ``docs``: doc_id, n_tokens, n_known (tokens seen in
-    training), base_score (unigrams with 0.1 added to each count, for comparison) and
-    score. A null text is empty and has just the end token.
+
+def _steps(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class before each token, its own class, and where each text begins, from rows of (classes, rest)."""
+    column, rest = batch.column("classes").cast(pa.large_binary()), batch.column("rest")
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    kind = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]].astype(np.int64)
+    starts = bounds[:-1] - bounds[0]
+    at, found = np.divmod(rest.flatten().to_numpy(), CLASSES)
+    kind[np.repeat(starts, np.diff(rest.offsets.to_numpy())) + at] = found
+    return np.append(0, kind[:-1]), kind, starts
+
+
+def _classed(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Classes of all tokens of each text of ``docs`` (doc_id, text), with its counts and the tokens' probabilities.
+
+    ``classes`` has a byte per token, the text end included. Words that tasks don't hold
+    are looked up by a join; ``rest`` has their places and classes, as place * CLASSES + class.
     """
     context = docs.sparkSession.sparkContext
     counts, shared = model.counts, context.broadcast({k: v for k, v in vars(model).items() if k != "counts"})
@@ -203,55 +289,75 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         m = ClassModel(None, **shared.value)
         row = TaskContext.get().partitionId() << 40
         base = np.log10((m.held_counts + 0.1) / floor)
+        fitted = np.log10(np.maximum(m.held_counts - m.discount, 1e-9) / np.maximum(m.class_tokens[m.held_class], 1))
         end_base = np.log10((m.texts + 0.1) / floor)
         for block in blocks(batches):
-            found = split_words(block.column("text"))
-            unit, place = m.units(found.words)
-            kind, n = m.unit_class[unit], len(block)
+            found, n = split_words(block.column("text")), len(block)
+            place = pc.index_in(found.words, value_set=m.held).fill_null(-1).to_numpy().astype(np.int64)
             here = place >= 0
-            word = np.zeros((len(unit), 3))
-            if len(m.held):
-                word[here] = np.stack([base[place], np.log10(np.maximum(m.held_counts[place] - m.discount, 1e-9)
-                                                             / np.maximum(m.class_tokens[kind], 1)),
-                                       np.ones(len(place))], 1)[here]
-            sums = np.zeros((n, 3))
+            kind = m.unit_class[endings(found.words)]
+            kind[here] = m.held_class[place[here]]
+            word = np.zeros((len(kind), 3))
+            word[here] = np.stack([base[place[here]], fitted[place[here]], np.ones(np.count_nonzero(here))], 1)
             of = np.repeat(np.arange(n), np.diff(found.bounds))
-            for column in range(3):
-                sums[:, column] = np.bincount(of, word[found.codes, column], n)
-            classes = _sequence(found.codes, found.bounds, kind, 0)
-            ends = found.bounds[1:] + np.arange(n)
-            steps = m.transitions[np.append(0, classes[:-1]), classes]
-            sums[:, 1] += np.add.reduceat(steps, np.append(0, ends[:-1] + 1))
-            sums[:, 0] += end_base
-            # Words that the task doesn't hold: one row per text and word.
-            rare = ~here[found.codes]
-            pairs, times = np.unique(of[rare] * len(unit) + found.codes[rare], return_counts=True)
-            texts, rest = np.divmod(pairs, max(len(unit), 1))
+            sums = np.stack([np.bincount(of, x[found.codes], n) for x in word.T], 1)
+            classes = _sequence(found.codes, found.bounds, kind.astype(np.uint8), 0)
+            ends = found.bounds + np.arange(n + 1)
+            # Words that the task doesn't hold: one row per token.
+            rare = np.flatnonzero(~here[found.codes])
+            code, none = found.codes[rare], np.zeros(len(rare))
             keys = pa.array([f" {row + x}" for x in range(n)], pa.string())  # no word holds a space
+            sequences = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(classes)])
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([block.column("doc_id"), pa.nulls(len(pairs), pa.int64())]),
-                pa.array(np.append(np.arange(n), texts) + row),
-                pa.concat_arrays([keys, found.words.take(pa.array(rest)).cast(pa.string())]),
-                pa.array(np.append(np.full(n, -1), kind[rest]).astype(np.int32)),
-                pa.array(np.append(np.diff(found.bounds) + 1, times)),
-                pa.array(np.append(sums[:, 2].astype(np.int64) + (m.texts > 0), np.zeros(len(pairs), np.int64))),
-                pa.array(np.append(sums[:, 0], np.zeros(len(pairs)))),
-                pa.array(np.append(sums[:, 1], np.zeros(len(pairs))))],
-                ["doc_id", "row", "word", "kind", "n", "known", "base", "fitted"])
+                pa.concat_arrays([block.column("doc_id"), pa.nulls(len(rare), pa.int64())]),
+                pa.array(np.append(np.arange(n), of[rare]) + row),
+                pa.concat_arrays([keys, found.words.take(pa.array(code)).cast(pa.string())]),
+                pa.concat_arrays([sequences, pa.nulls(len(rare), pa.binary())]),
+                pa.array(np.append(np.full(n, -1), rare - found.bounds[of[rare]])),
+                pa.array(np.append(np.full(n, -1), kind[code]).astype(np.int32)),
+                pa.array(np.append(np.diff(ends), none.astype(np.int64))),
+                pa.array(np.append(sums[:, 2].astype(np.int64) + (m.texts > 0), none.astype(np.int64))),
+                pa.array(np.append(sums[:, 0] + end_base, none)),
+                pa.array(np.append(sums[:, 1], none))],
+                ["doc_id", "row", "word", "classes", "at", "ending", "n", "known", "base", "fitted"])
             row += n
 
     parts = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, "doc_id long, row long, word string, kind int, n long, known long, base double, fitted double")
-    tokens = F.array(*[F.lit(float(x)) for x in model.class_tokens])[F.col("kind")]
-    types = F.array(*[F.lit(float(x)) for x in model.class_types])[F.col("kind")]
-    seen, whole = F.coalesce("seen", F.lit(0)), F.col("kind") < 0
+        run, "doc_id long, row long, word string, classes binary, at long, ending int, n long, known long, base double, fitted double")
+    kind = F.coalesce("kind", "ending")
+    tokens = F.array(*[F.lit(float(x)) for x in model.class_tokens])[kind]
+    types = F.array(*[F.lit(float(x)) for x in model.class_types])[kind]
+    seen, whole = F.coalesce("seen", F.lit(0)), F.col("at") < 0
     emitted = (F.when(F.col("seen").isNotNull(), F.log10((seen - model.discount) / tokens))
                .when(tokens > 0, F.log10(types * model.discount / tokens)).otherwise(0.0))
-    return (parts.join(counts.select("word", F.col("n").alias("seen")), "word", "left")
+    return (parts.join(counts.select("word", "kind", F.col("n").alias("seen")), "word", "left")
             .groupBy("row").agg(
                 F.max("doc_id").alias("doc_id"),
-                F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
-                F.sum(F.when(whole, F.col("known")).when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-                F.sum(F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10((seen + 0.1) / floor))).alias("base_score"),
-                F.sum(F.when(whole, F.col("fitted")).otherwise(F.col("n") * emitted)).alias("score"))
-            .drop("row"))
+                F.sum("n").alias("n_tokens"),
+                F.sum(F.when(whole, F.col("known")).otherwise(F.col("seen").isNotNull().cast("long"))).alias("n_known"),
+                F.sum(F.when(whole, F.col("base")).otherwise(F.log10((seen + 0.1) / floor))).alias("base_score"),
+                F.sum(F.when(whole, F.col("fitted")).otherwise(emitted)).alias("fitted"),
+                F.max("classes").alias("classes"),
+                F.collect_list(F.when(~whole, F.col("at") * CLASSES + kind)).alias("rest")))
+
+
+def score(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Log10 probability of each text of ``docs`` (doc_id, text), which ends with a text-end token.
+
+    Returns one row per row of ``docs``: doc_id, n_tokens, n_known (tokens seen in
+    training), base_score (unigrams with 0.1 added to each count, for comparison) and
+    score. A null text is empty and has just the end token.
+    """
+    transitions = model.transitions
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                before, kind, starts = _steps(batch)
+                steps = np.add.reduceat(transitions[before, kind], starts)
+                kept = [batch.column(x) for x in ("doc_id", "n_tokens", "n_known", "base_score")]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(batch.column("fitted").to_numpy() + steps)],
+                                                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return _classed(docs, model).drop("row").mapInArrow(
+        run, "doc_id long, n_tokens long, n_known long, base_score double, score double")

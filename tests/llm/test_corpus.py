@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyfold.llm import (class_ngrams, components, contamination, language, licenses, near_duplicates, packing,
@@ -108,6 +109,29 @@ def test_class_model_learns_which_words_go_together(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * 60 * 100
 
 
+@pytest.mark.parametrize("held", [class_ngrams.HELD_WORDS, 600])
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch, held):
+    monkeypatch.setattr(class_ngrams, "HELD_WORDS", held)
+    rng = random.Random(6)
+    # Two kinds of words that take turns; their last three letters say nothing about the kind.
+    kinds = [[f"{kind}{i}end" for i in range(1000)] for kind in "ab"]
+    pick = lambda kind: kinds[kind][min(int(rng.paretovariate(0.4)) - 1, 10**6) % 1000]
+    model = class_ngrams.fit(table(spark, [" ".join(pick(i % 2) for i in range(100)) for _ in range(400)]))
+    rare = Counter()
+    for r in model.counts.orderBy(F.desc("n"), "word").collect()[class_ngrams.OWN_UNITS:]:
+        rare[r.kind, r.word[0]] += r.n
+    assert sum(max(rare[kind, "a"], rare[kind, "b"]) for kind in range(class_ngrams.CLASSES)) > 0.95 * rare.total()
+
+
+def test_class_model_scores_do_not_depend_on_held_words(docs, monkeypatch):
+    scores = []
+    for held in (class_ngrams.HELD_WORDS, 20):
+        monkeypatch.setattr(class_ngrams, "HELD_WORDS", held)
+        found = class_ngrams.score(docs, class_ngrams.fit(docs.where("doc_id % 4 <> 0"))).collect()
+        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(3)
     texts = invented(25, 5)
