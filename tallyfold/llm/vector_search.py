@@ -104,11 +104,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, visite
         sizes.reshape(-1)[row[0]] = row[1]
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = max(visited * total, neighbours + 1)  # the query's own vector may be among them
         for batch in batches:
             if batch.num_rows:
                 q = matrix(batch.column("q"))
                 near = zip(squared(q[:, :half], one), squared(q[:, half:], two), strict=True)
-                chosen = [np.packbits(visit(a, b, sizes, visited * total)).tobytes() for a, b in near]
+                chosen = [np.packbits(visit(a, b, sizes, wanted)).tobytes() for a, b in near]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.binary())], ["query_id", "q", "cells"])
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -234,6 +234,14 @@ def test_vector_search_is_exact_when_all_cells_are_visited(spark):
         assert [near[i + 1] for i in range(10)] == [(int(i), float(far[i])) for i in best]
 
 
+@pytest.mark.parametrize("size", [3, 12])
+def test_vector_search_in_small_tables_finds_all_neighbours(spark, size):
+    points = np.random.default_rng(2).normal(size=(size, 6))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = Counter(r.query_id for r in vector_search.nearest(vectors, vectors).collect())
+    assert found == {i: min(10, size - 1) for i in range(size)}
+
+
 def test_quality_shrinks_small_sites(spark):
     texts = invented(200, 8)[len(ODD):]
     texts = [t if i % 3 else "$ | # 1 | " * 20 for i, t in enumerate(texts)]
