@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm import (class_ngrams, contamination, language, licenses, near_duplicates, packing, site_quality,
-                           token_ids, toxicity, vector_search)
+                           token_alignment, token_ids, toxicity, vector_search)
 from tallyfold.session import scratch_folder
 
 
@@ -101,3 +101,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
         labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"),
         F.coalesce(F.array_max("notices.sure"), F.when(F.size("phrases") > 0, 0.5), F.lit(0.0)).alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and a sentence-piece tokenizer correspond in all documents."""
+    return token_alignment.align(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                 tokenizer_file("piece_bpe_32k.model"))
