@@ -14,6 +14,8 @@ document holds is one row per block.
 from __future__ import annotations
 
 import hashlib
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,9 +31,13 @@ from tallyfold.llm.text_blocks import blocks, ranges
 from tallyfold.llm.token_ids import BYTE_NAMES, text_encoder
 from tallyfold.session import scratch_folder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Steps of each piece of a merge.
 PIECE_STEPS = 256
+#: A sentence-piece model starts a piece here if no piece has a space after another character.
+BEFORE_WORDS = re.compile("(?<=[^ ]) ")
+#: Words whose ids a Python worker keeps for its next texts.
+KEPT = 150_000
 #: Linked id pairs that are expanded at a time.
 AT_ONCE = 1 << 21
 
@@ -46,6 +52,32 @@ ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int
                      ("groups_sha256", pa.string())])
 
 
+class PieceEncoder:
+    """Ids of a sentence-piece model. Each word is encoded once, unless the model's pieces reach over spaces."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.pieces = list(map(self.model.id_to_piece, range(self.model.get_piece_size())))
+        self.by_word = not any(re.search("[^\u2581]\u2581", piece) for piece in self.pieces)
+        # After a space that ends a text comes no word, only the space's own piece.
+        self.kept = {"": array("i", [self.model.piece_to_id("\u2581")])}
+
+    def token_bytes(self) -> list[bytes]:
+        return [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("\u2581", " ").encode()
+                for i, piece in enumerate(self.pieces)]
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; none of them is empty."""
+        texts = [BEFORE_WORDS.split(text) if self.by_word else [text] for text in texts]
+        new = list({word for words in texts for word in words if word not in self.kept})
+        found = dict(zip(new, (array("i", ids) for ids in self.model.encode(new)), strict=True))
+        if self.by_word and len(self.kept) + len(found) <= KEPT:
+            self.kept |= found
+        return [np.frombuffer(b"".join([self.kept.get(x) or found[x] for x in words]), np.int32) for words in texts]
+
+
 class TokenizerPair(NamedTuple):
     """Two tokenizers: the bytes of each one's ids, and all ids in decimal with the sign that follows them.
 
@@ -53,7 +85,7 @@ class TokenizerPair(NamedTuple):
     """
 
     path_a: str
-    model_b: object
+    encode_b: PieceEncoder
     bytes_a: pa.Array
     bytes_b: pa.Array
     listed: pa.Array
@@ -62,19 +94,16 @@ class TokenizerPair(NamedTuple):
 @lru_cache(maxsize=1)
 def tokenizer_pair(path_a: str, path_b: str) -> TokenizerPair:
     """A byte-level tokenizer file and a sentence-piece model, kept by this Python worker for all its tasks."""
-    from sentencepiece import SentencePieceProcessor
-
     byte_of = {chr(BYTE_NAMES.get(byte, byte)): byte for byte in range(256)}
     ids = text_encoder(path_a, 0).tokenizer.get_vocab()
     bytes_a = [b""] * (max(ids.values()) + 1)
     for token, i in ids.items():
         bytes_a[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    model = SentencePieceProcessor(model_file=path_b)
-    bytes_b = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("\u2581", " ").encode()
-               for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
+    encode_b = PieceEncoder(path_b)
+    bytes_b = encode_b.token_bytes()
     listed = [f"{i}{sign}".encode() for found, signs in ((bytes_a, (",", "|")), (bytes_b, (",", ";", "")))
               for sign in signs for i in range(len(found))]
-    return TokenizerPair(path_a, model, *(pa.array(x, pa.binary()) for x in (bytes_a, bytes_b, listed)))
+    return TokenizerPair(path_a, encode_b, *(pa.array(x, pa.binary()) for x in (bytes_a, bytes_b, listed)))
 
 
 def joined(strings: pa.Array, codes: np.ndarray) -> memoryview:
@@ -103,7 +132,7 @@ def merge_groups(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -> tupl
     # Side by side, each piece now walks its own steps from its place on the path.
     i, j = low, diagonal - low
     a, b = np.append(a, np.iinfo(np.int64).max), np.append(b, np.iinfo(np.int64).max)
-    in_a, in_b, closes = (np.empty((steps, len(diagonal)), kind) for kind in (np.int64, np.int64, bool))
+    in_a, in_b, closes = (np.empty((steps, len(diagonal)), kind) for kind in (np.int32, np.int32, bool))
     for step in range(steps):
         i, j = np.minimum(i, len(a) - 1), np.minimum(j, len(b) - 1)
         in_a[step], in_b[step] = i, j
@@ -153,10 +182,9 @@ def align_block(block: pa.RecordBatch, tokenizers: TokenizerPair) -> dict:
     empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     ids, bounds = text_encoder(tokenizers.path_a, 0)(pc.binary_join_element_wise(space, texts, empty))
     kept, all_a, all_b = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for n, text in enumerate(texts.to_pylist()):
-        if not text:
-            continue
-        own_a, own_b = ids[bounds[n]:bounds[n + 1] - 1].astype(np.int64), np.array(tokenizers.model_b.encode(text), np.int64)
+    filled = [(n, text) for n, text in enumerate(texts.to_pylist()) if text]
+    for (n, text), own_b in zip(filled, tokenizers.encode_b([text for _, text in filled]), strict=True):
+        own_a = ids[bounds[n]:bounds[n + 1] - 1]
         if joined(tokenizers.bytes_a, own_a) == joined(tokenizers.bytes_b, own_b) == b" " + text.encode():
             kept.append(n)
             all_a.append(own_a)
