@@ -7,6 +7,8 @@
     python -m tallyfold.cli reports USAGE_INPUT EVENTS_INPUT OUTPUT
     python -m tallyfold.cli comments-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli usage-stream SOURCE SINK CHECKPOINT [--live]
+    python -m tallyfold.cli comments-csv-stream SOURCE SINK CHECKPOINT [--live] [--literal]
+    python -m tallyfold.cli usage-csv-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli app-store-stream SOURCE SINK CHECKPOINT [--live] [--print]
 
 Batch jobs print one line per output with the number of rows written. Stream
@@ -19,7 +21,7 @@ import argparse
 
 from .plans import jobs
 from .session import build_session
-from .streaming import comments, store, usage
+from .streaming import comments, exports, store, usage
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
             ("reports", ["usage_input", "events_input", "output"], []),
             ("comments-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
             ("usage-stream", ["source", "sink", "checkpoint"], ["--live"]),
+            ("comments-csv-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
+            ("usage-csv-stream", ["source", "sink", "checkpoint"], ["--live"]),
             ("app-store-stream", ["source", "sink", "checkpoint"], ["--live", "--print"])):
         cmd = sub.add_parser(name)
         for arg in args:
@@ -60,8 +64,9 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.write_report_lines(spark, args.usage_input, args.events_input, args.output)
     else:
         runner = {"comments-stream": comments.comments_stream_job, "usage-stream": usage.usage_stream_job,
+                  "comments-csv-stream": exports.comment_exports_job, "usage-csv-stream": exports.usage_exports_job,
                   "app-store-stream": store.app_store_stream_job}[args.command]
-        extra = {"literal": args.literal} if args.command == "comments-stream" else {}
+        extra = {"literal": args.literal} if hasattr(args, "literal") else {}
         if args.command == "app-store-stream":
             extra = {"print_reports": args.print}
         result = runner(spark, args.source, args.sink, args.checkpoint, available_now=not args.live, **extra)

@@ -12,7 +12,7 @@ billions of lines runs inside whole-stage code generation with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One field: quoted ("..." with "" escapes), unquoted (not starting with a quote), or empty.
@@ -45,20 +45,35 @@ def split_fields(line: Column) -> Column:
     return F.when(line.rlike(_LINE_PATTERN), unquoted)
 
 
-def scan_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Lines of CSV files as they arrive under ``path`` (a folder or pattern), a large file in parts.
+
+    Returns file_name (the file's path), line_no (null: lines of a split file can't be
+    numbered), line and ``raw``, the line as it stands. The reader itself removes a
+    byte-order mark at the start of a file.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+                                    F.col("value").alias("line"), F.col("value").alias("raw"))
+
+
+def scan_lines(lines: DataFrame, columns: list[str], *carried: str) -> DataFrame:
     """Split each non-empty line into ``columns``; wrong shapes get error 'field_count'.
 
-    Input columns: file_name, line_no, line. Output: file_name, line_no, the
-    named text columns (null on a bad line) and error (null when good).
+    Input columns: file_name, line_no, line. Output: file_name, line_no, columns
+    ``carried`` over as they are, the named text columns (null on a bad line) and
+    error (null when good).
     """
     cleaned = lines.select(
-        "file_name", "line_no",
+        "file_name", "line_no", *carried,
         clean_line(F.col("line"), F.col("line_no")).alias("line"),
     ).filter(F.col("line") != "")
-    fields = cleaned.select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
+    fields = cleaned.select("file_name", "line_no", *carried, split_fields(F.col("line")).alias("fields"))
     good = F.col("fields").isNotNull() & (F.size("fields") == len(columns))
     return fields.select(
-        "file_name", "line_no",
+        "file_name", "line_no", *carried,
         *[F.when(good, F.col("fields")[i]).alias(name) for i, name in enumerate(columns)],
         F.when(~good, F.lit(FIELD_COUNT_ERROR)).alias("error"),
     )
@@ -69,12 +84,12 @@ def parse_epoch_millis(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
-def scan_comment_lines(lines: DataFrame) -> DataFrame:
+def scan_comment_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Comment exports: comment_id, time_ms, user_name, topic, acronym (+ error)."""
-    scanned = scan_lines(lines, ["comment_id", "time", "user_name", "topic", "acronym"])
+    scanned = scan_lines(lines, ["comment_id", "time", "user_name", "topic", "acronym"], *carried)
     time_ms = parse_epoch_millis(F.col("time"))
     return scanned.select(
-        "file_name", "line_no", "comment_id",
+        "file_name", "line_no", *carried, "comment_id",
         time_ms.alias("time_ms"),
         "user_name", "topic", "acronym",
         F.when(F.col("error").isNotNull(), F.col("error"))
@@ -82,6 +97,6 @@ def scan_comment_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_usage_lines(lines: DataFrame) -> DataFrame:
+def scan_usage_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Usage exports: app_name, usage_date, start_time, duration as text (+ error)."""
-    return scan_lines(lines, ["app_name", "usage_date", "start_time", "duration"])
+    return scan_lines(lines, ["app_name", "usage_date", "start_time", "duration"], *carried)

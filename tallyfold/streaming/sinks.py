@@ -64,12 +64,17 @@ def _resolve(rows: DataFrame, match: list[str]) -> DataFrame:
         .drop("__newest", BATCH_COLUMN)
 
 
-def _table_as_of(spark: SparkSession, root: str, match: list[str], upto: int | None) -> DataFrame | None:
+def _rows_as_of(spark: SparkSession, root: str, upto: int | None) -> DataFrame | None:
+    """Rows of the newest snapshot and of later micro-batches, none of them after ``upto``.
+
+    A micro-batch that is replayed while it compacts the table starts from the snapshot
+    before its own.
+    """
     root = root.rstrip("/")
     snapshots = _versions(spark, f"{root}/{SNAPSHOT}")
     base, base_upto = None, -1
     if snapshots is not None:
-        eligible = snapshots if upto is None else snapshots.filter(F.col(UPTO) <= upto)
+        eligible = snapshots if upto is None else snapshots.filter(F.col(UPTO) < upto)
         newest = eligible.agg(F.max(UPTO)).first()[0]
         if newest is not None:
             base_upto = newest
@@ -83,7 +88,12 @@ def _table_as_of(spark: SparkSession, root: str, match: list[str], upto: int | N
     if not parts:
         return None
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return _resolve(rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")), match)
+    return rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
+
+
+def _table_as_of(spark: SparkSession, root: str, match: list[str], upto: int | None) -> DataFrame | None:
+    rows = _rows_as_of(spark, root, upto)
+    return None if rows is None else _resolve(rows, match)
 
 
 def read_keyed_table(spark: SparkSession, root: str, schema: str, match: list[str]) -> DataFrame:
@@ -112,3 +122,26 @@ def upsert_keyed(changed: DataFrame, root: str, keys: list[str], batch_id: int,
     if batch_id % compact_every == compact_every - 1:
         table = _table_as_of(spark, root, match, batch_id)
         table.write.mode("overwrite").parquet(f"{root}/{SNAPSHOT}/{UPTO}={batch_id:012d}")
+
+
+# Tables of sums have the same layout, but their rows of one key are added up instead
+# of replaced. Sums don't depend on the order in which micro-batches bring them.
+
+def _sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    amounts = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in amounts])
+
+
+def add_sums(sums: DataFrame, root: str, keys: list[str], batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Add micro-batch ``batch_id``'s sums per key to a table; a replay adds nothing twice."""
+    root = root.rstrip("/")
+    sums.write.mode("overwrite").parquet(batch_path(f"{root}/{CHANGES}", batch_id))
+    if batch_id % compact_every == compact_every - 1:
+        _sums(_rows_as_of(sums.sparkSession, root, batch_id), keys).write.mode("overwrite").parquet(
+            f"{root}/{SNAPSHOT}/{UPTO}={batch_id:012d}")
+
+
+def read_sums(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current sums per key of a table written by :func:`add_sums`."""
+    rows = _rows_as_of(spark, root, None)
+    return spark.createDataFrame([], schema) if rows is None else _sums(rows, keys)
