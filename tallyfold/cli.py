@@ -5,6 +5,7 @@
     python -m tallyfold.cli app-store-job INPUT OUTPUT [--literal]
     python -m tallyfold.cli ingest INPUT OUTPUT
     python -m tallyfold.cli reports USAGE_INPUT EVENTS_INPUT OUTPUT
+    python -m tallyfold.cli daily-reports FOLDER OUTPUT [--first DAY] [--last DAY]
     python -m tallyfold.cli comments-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli usage-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli comments-csv-stream SOURCE SINK CHECKPOINT [--live] [--literal]
@@ -18,8 +19,9 @@ jobs drain the files available and stop, or with ``--live`` keep running.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
-from .plans import jobs
+from .plans import daily_reports, jobs
 from .session import build_session
 from .streaming import comments, exports, store, usage
 
@@ -33,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
             ("app-store-job", ["input", "output"], ["--literal"]),
             ("ingest", ["input", "output"], []),
             ("reports", ["usage_input", "events_input", "output"], []),
+            ("daily-reports", ["input", "output"], []),
             ("comments-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
             ("usage-stream", ["source", "sink", "checkpoint"], ["--live"]),
             ("comments-csv-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
@@ -43,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument(arg)
         for flag in flags:
             cmd.add_argument(flag, action="store_true")
+        if name == "daily-reports":
+            for end in ("--first", "--last"):
+                cmd.add_argument(end, type=dt.date.fromisoformat, help="day as YYYY-MM-DD, included")
         if name == "comments-job":
             cmd.add_argument("--tz", default="UTC", help="time zone of calendar days and day parts")
     return parser
@@ -60,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.app_store_job(spark, args.input, args.output, args.literal)
     elif args.command == "ingest":
         result = jobs.ingest_store_events(spark, args.input, args.output)
+    elif args.command == "daily-reports":
+        result = daily_reports.backfill(spark, args.input, args.output, args.first, args.last)
     elif args.command == "reports":
         result = jobs.write_report_lines(spark, args.usage_input, args.events_input, args.output)
     else:

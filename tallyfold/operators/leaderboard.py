@@ -83,17 +83,40 @@ def _fires(scan: DataFrame) -> DataFrame:
             .groupBy("store").agg(F.max("store_fires").alias("store_fires")))
 
 
-def store_top3_by_type(scan: DataFrame, k: int = 3, block_firings: int = DEFAULT_BLOCK_FIRINGS) -> DataFrame:
-    """Per firing, the top ``k`` installed and top ``k`` uninstalled apps of all time."""
-    panes = store_pane_counts(scan).filter(F.col("event_type").isin(INSTALL, UNINSTALL))
-    ranked = firing_top_k(panes, _fires(scan), ["store", "event_type"], ["app_id"], k, block_firings)
+def _ranked(scan: DataFrame, panes: DataFrame, earlier: DataFrame | None, group: list[str], item: list[str],
+            k: int, block_firings: int) -> DataFrame:
+    """Top ``k`` at each firing of a scan. ``earlier`` has the counts of all events before it, if it continues a log.
+
+    Counts only grow, so those before the scan act like one more pane, closed by the
+    firing before the scan's first one. Firings are shifted by one, as that may be number 0.
+    """
+    fires = _fires(scan)
+    if earlier is None:
+        return firing_top_k(panes, fires, group, item, k, block_firings)
+    first = scan.filter(F.col("record") == FIRING).groupBy("store").agg(F.min("fire_no").alias("first"))
+    seed = earlier.join(first, "store").select(*PAIR, F.col("first").alias("fire_no"), "n")
+    seeded = panes.select(*PAIR, (F.col("fire_no") + 1).alias("fire_no"), "n").unionByName(seed)
+    ranked = firing_top_k(seeded, fires.withColumn("store_fires", F.col("store_fires") + 1), group, item, k, block_firings)
+    return (ranked.withColumn("fire_no", F.col("fire_no") - 1).join(first, "store")
+            .filter(F.col("fire_no") >= F.col("first")).drop("first"))
+
+
+def store_top3_by_type(scan: DataFrame, k: int = 3, block_firings: int = DEFAULT_BLOCK_FIRINGS,
+                       earlier: DataFrame | None = None) -> DataFrame:
+    """Per firing, the top ``k`` installed and top ``k`` uninstalled apps of all time.
+
+    ``earlier`` (store, app_id, event_type, n) counts the events before a scan that continues a log.
+    """
+    ranked_types = F.col("event_type").isin(INSTALL, UNINSTALL)
+    ranked = _ranked(scan, store_pane_counts(scan).filter(ranked_types), None if earlier is None else earlier.filter(ranked_types),
+                     ["store", "event_type"], ["app_id"], k, block_firings)
     return ranked.select("store", "fire_no", "event_type", "place", "app_id", "n")
 
 
-def store_top3_mixed(scan: DataFrame, k: int = 3, block_firings: int = DEFAULT_BLOCK_FIRINGS) -> DataFrame:
-    """Per firing, the ``k`` largest all-time counts over all (app_id, event_type) pairs."""
-    ranked = firing_top_k(store_pane_counts(scan), _fires(scan), ["store"], ["app_id", "event_type"],
-                          k, block_firings)
+def store_top3_mixed(scan: DataFrame, k: int = 3, block_firings: int = DEFAULT_BLOCK_FIRINGS,
+                     earlier: DataFrame | None = None) -> DataFrame:
+    """Per firing, the ``k`` largest all-time counts over all (app_id, event_type) pairs; ``earlier`` as above."""
+    ranked = _ranked(scan, store_pane_counts(scan), earlier, ["store"], ["app_id", "event_type"], k, block_firings)
     return ranked.select("store", "fire_no", "place", "app_id", "event_type", "n")
 
 

@@ -30,24 +30,29 @@ DEFAULT_BLOCK_SPAN = None
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def order_stats(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
-    """(min, max, row count) of an ordering column, in one pass over that column."""
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    return lo, hi, n
+#: Share of the rows between two of the quantiles that describe an ordering column.
+QUANTILE_STEP = 0.02
+
+
+def order_stats(df: DataFrame, order: str) -> tuple[list[int], int]:
+    """Approximate quantiles of an ordering column, :data:`QUANTILE_STEP` apart, and the row count, in one pass."""
+    steps = [i * QUANTILE_STEP for i in range(round(1 / QUANTILE_STEP) + 1)]
+    quantiles, n = df.agg(F.percentile_approx(order, [min(s, 1.0) for s in steps], 1000), F.count(F.lit(1))).first()
+    return quantiles or [], n
 
 
 def span_for_rows(df: DataFrame, order: str, target_rows: int = DEFAULT_BLOCK_ROWS,
-                  stats: tuple[int | None, int | None, int] | None = None) -> int:
-    """A span of ``order`` values holding about ``target_rows`` rows on average.
+                  stats: tuple[list[int], int] | None = None) -> int:
+    """A span of ``order`` values that holds about ``target_rows`` rows where they lie closest.
 
-    Positions such as seq may be sparse or dense; sizing blocks by rows keeps
-    both the per-block work and the number of blocks bounded. Reads only the
-    ordering column, unless its ``stats`` are given.
+    Positions such as seq may be dense here and sparse there, and a few may lie far
+    off. Sizing blocks by the densest stretch between two quantiles bounds the rows of
+    every block; a far-off row just gets a block of its own. Reads only the ordering
+    column, unless its ``stats`` are given.
     """
-    lo, hi, n = stats or order_stats(df, order)
-    if not n:
-        return 1
-    return max(1, int((hi - lo + 1) * target_rows // n))
+    quantiles, n = stats or order_stats(df, order)
+    widths = [b - a for a, b in zip(quantiles, quantiles[1:]) if b > a]
+    return max(1, int(min(widths) * target_rows / (n * QUANTILE_STEP))) if widths else 1
 
 
 def running_agg(df: DataFrame, keys: list[str], order: str, value: str | Column, out: str,

@@ -41,7 +41,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -73,6 +73,9 @@ SCAN_SCHEMA = (
     "app_id string, event_type string, n bigint, store_fires bigint"
 )
 FIRING, PANE = "firing", "pane"
+# Where a store's log stands between two parts of it: installs, uninstalls and rows
+# since the last firing, and firings so far.
+COUNTER_COLUMNS = ["open_installs", "open_uninstalls", "open_rows", "fires"]
 
 
 class _Chunk:
@@ -167,7 +170,7 @@ def trigger_runs(events: DataFrame, chunk_span: int | None = None) -> DataFrame:
     """
     if chunk_span is None:
         stats = order_stats(events, "seq")
-        per_core = stats[2] // (4 * max(1, events.sparkSession.sparkContext.defaultParallelism))
+        per_core = stats[1] // (4 * max(1, events.sparkSession.sparkContext.defaultParallelism))
         target = min(DEFAULT_CHUNK_ROWS, max(MIN_CHUNK_ROWS, per_core))
         chunk_span = span_for_rows(events, "seq", target, stats)
     runs = (main_events(events)
@@ -222,7 +225,8 @@ def _fold(ti: int, tu: int):
                 if r.store != store:
                     if pending_rows:
                         out.extend(row + [state[3]] for row in pending_rows)
-                    store, pending_rows, state = r.store, [], [0, 0, 0, 0]
+                    store, pending_rows = r.store, []
+                    state = [int(getattr(r, c)) for c in COUNTER_COLUMNS]
                 i, u, p, fires = state
                 pending_rows.append([r.store, int(r.chunk), i, u, p, fires])
                 ki, ku = ti - i, tu - u
@@ -311,13 +315,16 @@ def _walk(ti: int, tu: int):
 
 def trigger_scan(events: DataFrame, install_threshold: int = INSTALL_THRESHOLD,
                  uninstall_threshold: int = UNINSTALL_THRESHOLD,
-                 chunk_span: int | None = None) -> DataFrame:
+                 chunk_span: int | None = None, counters: DataFrame | None = None) -> DataFrame:
     """Firings and per-pane counts of every store, as records of :data:`SCAN_SCHEMA`.
 
     ``record`` is 'firing' (store, fire_no, seq, reason, pane_rows) or 'pane'
     (store, fire_no = pane number, app_id, event_type, n: a partial count of one
     chunk); ``store_fires`` is the store's number of firings, so pane numbers
     above it mark rows that no firing has reported yet.
+
+    ``events`` may be the next part of a longer log: ``counters`` then has store and
+    :data:`COUNTER_COLUMNS` as :func:`counters_after` gave them for the part before.
     """
     ti, tu = install_threshold, uninstall_threshold
     runs = trigger_runs(events, chunk_span)
@@ -325,8 +332,31 @@ def trigger_scan(events: DataFrame, install_threshold: int = INSTALL_THRESHOLD,
                "entry_installs", "entry_uninstalls", "entry_pending", "fire_base", "store_fires"]
     summaries = (runs.select("store", "chunk", "seq", "kind", "copies")
                  .groupBy("store", "chunk").applyInPandas(_summarize(ti, tu), SUMMARY_SCHEMA))
+    if counters is None:
+        summaries = summaries.withColumns({c: F.lit(0) for c in COUNTER_COLUMNS})
+    else:
+        summaries = summaries.join(counters, "store", "left").fillna(0, COUNTER_COLUMNS)
     entries = (summaries.repartition("store").sortWithinPartitions("store", "chunk")
                .mapInPandas(_fold(ti, tu), ENTRY_SCHEMA))
     prepared = runs.join(entries, ["store", "chunk"]).select(*columns)
     walked = prepared.groupBy("store", "chunk").applyInPandas(_walk(ti, tu), SCAN_SCHEMA)
     return cut_lineage(walked)
+
+
+def counters_after(scan: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Where each store's log stands after a scanned part, given where it stood ``before``."""
+    pending = F.col("fire_no") > F.col("store_fires")
+
+    def rows_of(condition):
+        return F.sum(F.when(pending & condition, F.col("n")).otherwise(0)).cast("bigint")
+
+    part = (scan.filter(F.col("record") == PANE).groupBy("store")
+            .agg(rows_of(F.col("event_type").eqNullSafe(INSTALL)).alias("open_installs"),
+                 rows_of(F.col("event_type").eqNullSafe(UNINSTALL)).alias("open_uninstalls"),
+                 rows_of(F.lit(True)).alias("open_rows"), F.max("store_fires").alias("fires")))
+    if before is None:
+        return part
+    # A store's counts add up until it fires; stores without new events stay as they were.
+    newest = F.max("fires").over(Window.partitionBy("store"))
+    return (part.unionByName(before).withColumn("newest", newest).filter(F.col("fires") == F.col("newest"))
+            .groupBy("store").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS[:3]], F.max("fires").alias("fires")))

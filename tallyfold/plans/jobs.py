@@ -9,6 +9,7 @@ into a fresh output folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ from ..session import cut_lineage, scratch_folder
 from ..sources import csv_files, tables
 
 
+#: Tasks that write a day of a table partitioned by day.
+FILES_PER_DAY = 16
+
+
 def _write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -31,18 +36,15 @@ def _write_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-# Report lines are UTF-8 text separated by the ASCII record separator, because a
-# printed leaderboard line itself holds a newline.
-RECORD_SEPARATOR = "\x1e"
-
-
-def _write_text(df: DataFrame, column: str, path: str) -> None:
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path, lineSep=RECORD_SEPARATOR)
+def _write_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write report lines as UTF-8 text, each followed by a newline; return them as rows.
 
-
-def read_report_text(spark: SparkSession, path: str) -> DataFrame:
-    """Report lines written by the jobs, one row per line (column ``value``)."""
-    return spark.read.text(path, lineSep=RECORD_SEPARATOR)
+    A printed leaderboard holds a newline itself, so it takes several lines of text and
+    can't be told from the text alone. The rows are computed once, for both uses.
+    """
+    lines = cut_lineage(lines.select("line"))
+    lines.write.mode("overwrite").text(path)
+    return lines
 
 
 def written_counts_frames(outputs: dict[str, DataFrame]) -> DataFrame:
@@ -52,11 +54,9 @@ def written_counts_frames(outputs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def written_counts(spark: SparkSession, outputs: dict[str, tuple[str, str]]) -> DataFrame:
-    """(output, row_count) per output, counted by reading back what was written."""
-    return written_counts_frames({
-        name: spark.read.parquet(path) if fmt == "parquet" else read_report_text(spark, path)
-        for name, (path, fmt) in outputs.items()})
+def written_counts(spark: SparkSession, out: str, names: Iterable[str]) -> DataFrame:
+    """(output, row_count) of Parquet outputs under ``out``, counted by reading back what was written."""
+    return written_counts_frames({name: spark.read.parquet(f"{out}/{name}") for name in names})
 
 
 def comments_job(spark: SparkSession, input_path: str, output_path: str, literal: bool = False,
@@ -80,7 +80,7 @@ def comments_job(spark: SparkSession, input_path: str, output_path: str, literal
     }
     for name, df in outputs.items():
         _write_table(df, f"{out}/{name}")
-    return written_counts(spark, {name: (f"{out}/{name}", "parquet") for name in outputs})
+    return written_counts(spark, out, outputs)
 
 
 def usage_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
@@ -105,7 +105,7 @@ def usage_job(spark: SparkSession, input_path: str, output_path: str, input_form
     }
     for name, df in outputs.items():
         _write_table(df, f"{out}/{name}")
-    return written_counts(spark, {name: (f"{out}/{name}", "parquet") for name in outputs})
+    return written_counts(spark, out, outputs)
 
 
 def app_store_job(spark: SparkSession, input_path: str, output_path: str, literal: bool = False,
@@ -129,15 +129,10 @@ def app_store_job(spark: SparkSession, input_path: str, output_path: str, litera
     }
     for name, df in tables_out.items():
         _write_table(df, f"{out}/{name}")
-    _write_text(boards.store_top3_report_lines(mixed), "line", f"{out}/store_top3_report_lines")
-    _write_text(store_ops.store_error_report_lines(errors), "line", f"{out}/store_error_report_lines")
-    written = {name: (f"{out}/{name}", "parquet") for name in tables_out}
-    written["store_top3_report_lines"] = (f"{out}/store_top3_report_lines", "text")
-    written["store_error_report_lines"] = (f"{out}/store_error_report_lines", "text")
-    return written_counts(spark, written)
-
-
-REPORT_KINDS = ("app_hourly", "store_errors", "store_top3")
+    lines = {"store_top3_report_lines": boards.store_top3_report_lines(mixed),
+             "store_error_report_lines": store_ops.store_error_report_lines(errors)}
+    return written_counts(spark, out, tables_out).unionByName(
+        written_counts_frames({name: _write_lines(df, f"{out}/{name}") for name, df in lines.items()}))
 
 
 def write_report_lines(spark: SparkSession, usage_path: str, events_path: str, output_path: str) -> DataFrame:
@@ -154,11 +149,8 @@ def write_report_lines(spark: SparkSession, usage_path: str, events_path: str, o
         "store_top3": boards.store_top3_report_lines(boards.store_top3_mixed(trigger_scan(events))),
     }
     out = output_path.rstrip("/")
-    for kind, df in lines.items():
-        _write_text(df, "line", f"{out}/{kind}")
-    return reduce(DataFrame.unionByName, [
-        read_report_text(spark, f"{out}/{kind}").select(F.lit(kind).alias("kind"), F.col("value").alias("line"))
-        for kind in REPORT_KINDS])
+    return reduce(DataFrame.unionByName, [_write_lines(df, f"{out}/{kind}").select(F.lit(kind).alias("kind"), "line")
+                                          for kind, df in lines.items()])
 
 
 def ingest_store_events(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -172,10 +164,11 @@ def ingest_store_events(spark: SparkSession, input_path: str, output_path: str)
     out = output_path.rstrip("/")
     good = (checked.filter(F.col("reason").isNull()).drop("reason")
             .withColumn("event_day", utc_day_of_timestamp(F.col("event_time"))))
+    # A day goes to a few tasks, so that it doesn't get one small file from every task.
+    good = good.repartition("event_day", F.pmod(F.hash("seq"), F.lit(FILES_PER_DAY)))
     _write_table(good, f"{out}/events", partition_by=["event_day"])
     _write_table(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
-    return written_counts(spark, {"events": (f"{out}/events", "parquet"),
-                                  "quarantine": (f"{out}/quarantine", "parquet")})
+    return written_counts(spark, out, ["events", "quarantine"])
 
 
 def comments_job_report(spark: SparkSession, folder: str) -> DataFrame:

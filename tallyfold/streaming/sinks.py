@@ -141,7 +141,7 @@ def add_sums(sums: DataFrame, root: str, keys: list[str], batch_id: int, compact
             f"{root}/{SNAPSHOT}/{UPTO}={batch_id:012d}")
 
 
-def read_sums(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """Current sums per key of a table written by :func:`add_sums`."""
-    rows = _rows_as_of(spark, root, None)
+def read_sums(spark: SparkSession, root: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Sums per key of a table written by :func:`add_sums`: current ones, or those ``before`` a micro-batch."""
+    rows = _rows_as_of(spark, root, None if before is None else before - 1)
     return spark.createDataFrame([], schema) if rows is None else _sums(rows, keys)

@@ -1,115 +1,64 @@
 """App-store streams: routing, ten-second error counts, live leaderboards.
 
-The leaderboard is a stateful operator per store (``applyInPandasWithState``):
-its state holds the install and uninstall counters since the last firing, the
-number of firings, the all-time install and uninstall counts per app, and the
-current top apps of each type. Each micro-batch sorts a store's new rows by seq,
-finds the firings with the same vectorized walk as the batch trigger, and at
-each firing ranks only the previous leaders plus the apps counted in the pane:
-counts never fall, so no other app can enter the top.
+A leaderboard stream keeps no group of rows per store. Each micro-batch runs the same
+chunked trigger scan as a whole log does, so a busy store spreads over many tasks. What
+the next micro-batch needs lies in tables, one version per micro-batch: where each
+store's counters stand, and the all-time count of each app and event type. A replayed
+micro-batch starts from the versions before it and writes the same rows again.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..operators import leaderboard as boards
 from ..operators import store as ops
-from ..operators.store import INSTALL, UNINSTALL
-from ..operators.trigger import (INSTALL_KIND, INSTALL_THRESHOLD, UNINSTALL_KIND, UNINSTALL_THRESHOLD, _Chunk)
+from ..operators.leaderboard import PAIR
+from ..operators.trigger import INSTALL_THRESHOLD, PANE, UNINSTALL_THRESHOLD, counters_after, trigger_scan
 from ..plans.jobs import written_counts_frames
 from ..sources.tables import read_stream
 from .runner import finish, start
-from .sinks import read_batches, read_keyed_table, upsert_keyed, write_batch
+from .sinks import (add_sums, batch_path, latest_version, read_batches, read_keyed_table, read_sums, upsert_keyed,
+                    write_batch)
 
 TOP3_SCHEMA = "store string, fire_no bigint, event_type string, place int, app_id string, n bigint"
 LEADERBOARD_SCHEMA = "store string, event_type string, place int, fire_no bigint, app_id string, n bigint"
 ERRORS_SCHEMA = "store string, window_start timestamp, window_end timestamp, errors bigint"
 ROUTES_SCHEMA = ("route string, seq bigint, id string, store string, app_id string, event_type string, "
                  "event_time timestamp, arrival_ts timestamp")
-STATE_SCHEMA = ("installs bigint, uninstalls bigint, fires bigint, apps array<string>, types array<string>, "
-                "counts array<bigint>, install_leaders array<string>, uninstall_leaders array<string>, "
-                "install_changed array<string>, uninstall_changed array<string>")
+COUNTS_SCHEMA = "store string, app_id string, event_type string, n bigint"
+MIXED_SCHEMA = "store string, fire_no bigint, place int, app_id string, event_type string, n bigint"
+ERROR_KEYS = ["store", "window_start", "window_end"]
 WATERMARK_DELAY = "10 seconds"
 LEADERBOARD_SCHEMA_COLUMNS = ["store", "event_type", "place", "fire_no", "app_id", "n"]
 
 
-def _rank_key(app, n):
-    return (-n, app is not None, app or "")
-
-
-def _leaderboard_update(ti: int, tu: int, k: int):
-    types = {INSTALL_KIND: INSTALL, UNINSTALL_KIND: UNINSTALL}
-
-    def update(key, batches, state):
-        store = key[0]
-        if state.exists:
-            i, u, fires, apps, kinds, counts, lead_i, lead_u, changed_i, changed_u = state.get
-        else:
-            i, u, fires, apps, kinds, counts, lead_i, lead_u, changed_i, changed_u = (0, 0, 0) + ([],) * 7
-        totals = {(a, t): int(n) for a, t, n in zip(apps, kinds, counts)}
-        leaders = {INSTALL: list(lead_i), UNINSTALL: list(lead_u)}
-        # Apps whose counts changed since the last firing, also in earlier micro-batches.
-        changed = {INSTALL: set(changed_i), UNINSTALL: set(changed_u)}
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        event_type = pdf["event_type"].to_numpy(object)
-        kind = np.where(event_type == INSTALL, INSTALL_KIND,
-                        np.where(event_type == UNINSTALL, UNINSTALL_KIND, 0))
-        chunk = _Chunk(kind, np.ones(len(pdf), np.int64))
-        ci, cu = np.array([-int(i)], np.int64), np.array([-int(u)], np.int64)
-        positions = []
-        while True:
-            ended, next_ci, next_cu, _, _, _, run, _, _, _ = chunk.step(ci, cu, ti, tu)
-            if ended[0]:
-                break
-            ci, cu = next_ci, next_cu
-            positions.append(int(run[0]) + 1)
-        app_ids = pdf["app_id"].to_numpy(object)
-        ranked_rows = np.flatnonzero(kind != 0)
-
-        def add(lo: int, hi: int) -> None:
-            for r in ranked_rows[np.searchsorted(ranked_rows, lo):np.searchsorted(ranked_rows, hi)]:
-                t = types[int(kind[r])]
-                totals[(app_ids[r], t)] = totals.get((app_ids[r], t), 0) + 1
-                changed[t].add(app_ids[r])
-
-        out = []
-        start_row = 0
-        for pos in positions:
-            add(start_row, pos)
-            fires += 1
-            for t in (INSTALL, UNINSTALL):
-                candidates = set(leaders[t]) | changed[t]
-                ranked = sorted(candidates, key=lambda a: _rank_key(a, totals.get((a, t), 0)))
-                leaders[t] = [a for a in ranked if totals.get((a, t), 0) > 0][:k]
-                out.extend((store, fires, t, place + 1, a, totals[(a, t)])
-                           for place, a in enumerate(leaders[t]))
-                changed[t] = set()
-            start_row = pos
-        add(start_row, len(pdf))
-        pairs = list(totals.items())
-        state.update((int(chunk.total_installs - ci[0]), int(chunk.total_uninstalls - cu[0]), fires,
-                      [p[0][0] for p in pairs], [p[0][1] for p in pairs], [p[1] for p in pairs],
-                      leaders[INSTALL], leaders[UNINSTALL],
-                      list(changed[INSTALL]), list(changed[UNINSTALL])))
-        yield pd.DataFrame(out, columns=["store", "fire_no", "event_type", "place", "app_id", "n"])
-    return update
-
-
-def leaderboard_stream(events: DataFrame, install_threshold: int = INSTALL_THRESHOLD,
-                       uninstall_threshold: int = UNINSTALL_THRESHOLD, k: int = 3) -> DataFrame:
-    """Streaming rows of each store's top ``k`` per type at every firing (append)."""
-    main = ops.main_events(events).select("store", "seq", "app_id", "event_type")
-    return main.groupBy("store").applyInPandasWithState(
-        _leaderboard_update(install_threshold, uninstall_threshold, k), TOP3_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+class NewFirings(NamedTuple):
+    """A micro-batch's trigger scan, and the counts of all events before it."""
+
+    scan: DataFrame
+    earlier: DataFrame
+
+
+def scan_next(events: DataFrame, batch_id: int, root: str, install_threshold: int = INSTALL_THRESHOLD,
+              uninstall_threshold: int = UNINSTALL_THRESHOLD) -> NewFirings:
+    """Scan the next events of a log for firings, and write under ``root`` where the log then stands."""
+    spark = events.sparkSession
+    before = latest_version(spark, f"{root}/counters", before=batch_id)
+    scan = trigger_scan(events, install_threshold, uninstall_threshold, counters=before)
+    counters_after(scan, before).write.mode("overwrite").parquet(f"{root}/counters/version={batch_id:012d}")
+    counts = scan.filter(F.col("record") == PANE).groupBy(*PAIR).agg(F.sum("n").alias("n"))
+    earlier = read_sums(spark, f"{root}/counts", COUNTS_SCHEMA, PAIR, before=batch_id)
+    add_sums(counts, f"{root}/counts", PAIR, batch_id)
+    return NewFirings(scan, earlier)
 
 
 def start_leaderboards(events: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                       install_threshold: int = INSTALL_THRESHOLD, uninstall_threshold: int = UNINSTALL_THRESHOLD):
+                       install_threshold: int = INSTALL_THRESHOLD, uninstall_threshold: int = UNINSTALL_THRESHOLD,
+                       k: int = 3):
     """Append every firing's rows under ``root``/top3 and keep ``root``/leaderboard current.
 
     The leaderboard table holds, per store, the rows of its latest firing; a
@@ -117,18 +66,68 @@ def start_leaderboards(events: DataFrame, root: str, checkpoint: str, available_
     """
     root = root.rstrip("/")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, f"{root}/top3", batch_id)
-        latest = batch.groupBy("store").agg(F.max("fire_no").alias("fire_no"))
-        current = batch.join(latest, ["store", "fire_no"]).select(*LEADERBOARD_SCHEMA_COLUMNS)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        scan, earlier = scan_next(batch, batch_id, root, install_threshold, uninstall_threshold)
+        top = boards.store_top3_by_type(scan, k, earlier=earlier).persist()
+        write_batch(top, f"{root}/top3", batch_id)
+        latest = top.groupBy("store").agg(F.max("fire_no").alias("fire_no"))
+        current = top.join(latest, ["store", "fire_no"]).select(*LEADERBOARD_SCHEMA_COLUMNS)
         upsert_keyed(current, f"{root}/leaderboard", ["store", "event_type", "place"], batch_id,
                      replace_by=["store"])
+        top.unpersist()
+
+    return start(events.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def start_live_report(events: DataFrame, root: str, checkpoint: str, available_now: bool = True, print_lines: bool = False,
+                      install_threshold: int = INSTALL_THRESHOLD, uninstall_threshold: int = UNINSTALL_THRESHOLD, k: int = 3):
+    """Report each store's mixed top ``k`` at every firing, and its errors per ten seconds of arrival.
+
+    Rows of the top ``k`` are appended under ``root``/mixed; ``root``/errors holds sums
+    per store and window, which later events of a window raise. With ``print_lines``
+    each micro-batch prints its new leaderboards and the changed error counts.
+    """
+    root = root.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        scan, earlier = scan_next(batch, batch_id, root, install_threshold, uninstall_threshold)
+        write_batch(boards.store_top3_mixed(scan, k, earlier=earlier), f"{root}/mixed", batch_id)
+        errors = ops.errors_per_window(batch, "arrival_ts").persist()
+        add_sums(errors, f"{root}/errors", ERROR_KEYS, batch_id)
+        if print_lines:
+            mixed = batch.sparkSession.read.schema(MIXED_SCHEMA).parquet(batch_path(f"{root}/mixed", batch_id))
+            counted = read_sums(batch.sparkSession, f"{root}/errors", ERRORS_SCHEMA, ERROR_KEYS).join(errors.select(*ERROR_KEYS), ERROR_KEYS, "left_semi")
+            lines = _report_lines(mixed, counted).orderBy("store", "fire_no", "window_start")
+            for line in lines.select("line").toLocalIterator():
+                print(line.line, flush=True)
+        errors.unpersist()
         batch.unpersist()
 
-    stream = leaderboard_stream(events, install_threshold, uninstall_threshold)
-    return start(stream.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
+    return start(events.writeStream.foreachBatch(process), checkpoint, available_now)
+
 
+def _report_lines(mixed: DataFrame, errors: DataFrame) -> DataFrame:
+    no_fire, no_window = F.lit(None).cast("bigint").alias("fire_no"), F.lit(None).cast("timestamp").alias("window_start")
+    tops = boards.store_top3_report_lines(mixed).select(F.lit("top3").alias("kind"), "store", "fire_no", no_window, "line")
+    return tops.unionByName(ops.store_error_report_lines(errors).select(F.lit("errors").alias("kind"), "store", no_fire, "window_start", "line"))
+
+
+def read_live_report(spark: SparkSession, root: str) -> DataFrame:
+    """All lines reported so far: kind ('top3' or 'errors'), store, fire_no or window_start, and line."""
+    root = root.rstrip("/")
+    return _report_lines(read_batches(spark, f"{root}/mixed", MIXED_SCHEMA), read_sums(spark, f"{root}/errors", ERRORS_SCHEMA, ERROR_KEYS))
+
+
+def live_report_job(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None,
+                    available_now: bool = True, print_lines: bool = True) -> DataFrame | None:
+    """Run the live report over ``source`` (Parquet files of store_events rows); return its lines after draining."""
+    events = read_stream(spark, source, "store_events", max_files)
+    query = start_live_report(events, sink, checkpoint, available_now, print_lines)
+    if not available_now:
+        return None
+    finish([query])
+    return read_live_report(spark, sink)
 
 
 def start_error_counts(events: DataFrame, table: str, checkpoint: str, available_now: bool = True,

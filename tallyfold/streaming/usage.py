@@ -6,10 +6,10 @@ watermark is the largest earlier ts minus one second, and a row whose hour has
 closed is late and not counted. Spark's own watermark advances only between
 micro-batches, which would make the result depend on where batches are cut, so
 this stream keeps the watermark itself: each micro-batch computes it row by row
-from the carried maximum and the batch's own rows (by seq blocks, in parallel),
-writes its late rows and its partial hourly counts to per-batch folders, and
-records the new maximum as a versioned one-row table. A window's count is the
-sum of its partial counts.
+from the carried maximum and the batch's own rows (by seq blocks, in parallel) and
+writes its late rows to a per-batch folder. Hours that the watermark has passed are
+written once, with their final counts; the maximum and the counts of hours still open
+are carried over in a versioned table.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from .runner import finish, start
 from .sinks import latest_version, read_batches, read_keyed_table, upsert_keyed, write_batch
 
 TOTALS_SCHEMA = "app_name string, total_seconds bigint, sessions bigint, first_ts timestamp"
-PARTIAL_SCHEMA = "app_name string, window_start timestamp, window_end timestamp, sessions bigint"
+HOURLY_SCHEMA = "app_name string, window_start timestamp, window_end timestamp, sessions bigint"
+HOURLY_COLUMNS = ["app_name", "window_start", "window_end", "sessions"]
 LATE_SCHEMA = "seq bigint, app_name string, ts timestamp, window_start timestamp"
 
 
@@ -54,26 +55,36 @@ def start_rejects(log: DataFrame, path: str, checkpoint: str, available_now: boo
 
 def start_hourly(log: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                  delay_seconds: int = ops.WATERMARK_DELAY_SECONDS):
-    """Hourly sessions with a per-row watermark; late rows go to their own output."""
+    """Hourly sessions with a per-row watermark; late rows go to their own output.
+
+    ``root``/hours gets each app's count of an hour once, when the watermark has passed
+    the hour: every later row of it is late, so the count is final. ``root``/open has,
+    per micro-batch, the counts of hours not yet passed, and one row with the largest ts.
+    """
     root = root.rstrip("/")
-    partials_root, late_root, max_root = f"{root}/partials", f"{root}/late_rows", f"{root}/max_ts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_version(spark, max_root, before=batch_id)
-        carried = previous.first()[0] if previous is not None else None
+        before = latest_version(spark, f"{root}/open", before=batch_id)
+        carried = None if before is None else before.agg(F.max("max_ts_us")).first()[0]
         clean = ops.clean_usage(ops.parse_usage(batch)).persist()
         flagged = ops.with_watermark_flags(clean, delay_seconds, carried_max_us=carried).persist()
         write_batch(flagged.filter(F.col("late")).select("seq", "app_name", "ts", "window_start"),
-                    late_root, batch_id)
-        write_batch(flagged.filter(~F.col("late"))
-                    .groupBy("app_name", "window_start", "window_end")
-                    .agg(F.count(F.lit(1)).alias("sessions")), partials_root, batch_id)
-        newest = clean.agg(F.max(F.unix_micros("ts")).alias("m")).select(
-            F.greatest(F.col("m"), F.lit(carried).cast("bigint")).alias("max_ts_us"))
-        newest.write.mode("overwrite").parquet(f"{max_root}/version={batch_id:012d}")
-        flagged.unpersist()
-        clean.unpersist()
+                    f"{root}/late_rows", batch_id)
+        found = clean.agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = max((us for us in (carried, found) if us is not None), default=None)
+
+        hours = flagged.filter(~F.col("late")).withColumn("sessions", F.lit(1).cast("bigint")).select(HOURLY_COLUMNS)
+        if before is not None:
+            hours = hours.unionByName(before.filter(F.col("window_start").isNotNull()).select(HOURLY_COLUMNS))
+        hours = hours.groupBy(*HOURLY_COLUMNS[:3]).agg(F.sum("sessions").cast("bigint").alias("sessions")).persist()
+        passed = F.coalesce(F.unix_micros("window_end") <= F.lit(newest).cast("bigint") - delay_seconds * 1_000_000, F.lit(False))
+        write_batch(hours.filter(passed), f"{root}/hours", batch_id)
+        mark = spark.createDataFrame([(newest,)], "max_ts_us bigint")
+        (mark.unionByName(hours.filter(~passed), allowMissingColumns=True)
+         .write.mode("overwrite").parquet(f"{root}/open/version={batch_id:012d}"))
+        for df in (hours, flagged, clean):
+            df.unpersist()
 
     return start(log.writeStream.foreachBatch(process), checkpoint, available_now)
 
@@ -100,10 +111,17 @@ def rows_dropped_by_watermark(query) -> int:
                for progress in query.recentProgress for op in progress.get("stateOperators", []))
 
 
+def read_final_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per app and hour that the watermark has passed; these rows never change."""
+    return read_batches(spark, f"{root.rstrip('/')}/hours", HOURLY_SCHEMA)
+
+
 def read_hourly_sessions(spark: SparkSession, root: str) -> DataFrame:
-    partials = read_batches(spark, f"{root.rstrip('/')}/partials", PARTIAL_SCHEMA)
-    return (partials.groupBy("app_name", "window_start", "window_end")
-            .agg(F.sum("sessions").cast("bigint").alias("sessions")))
+    """Final hours and, as at the end of the input, those still open."""
+    final, still_open = read_final_hours(spark, root), latest_version(spark, f"{root.rstrip('/')}/open")
+    if still_open is None:
+        return final
+    return final.unionByName(still_open.filter(F.col("window_start").isNotNull()).select(HOURLY_COLUMNS))
 
 
 def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +137,7 @@ def usage_stream_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     """Run the usage stream over ``source`` (Parquet files of app_usage_log rows).
 
     Outputs under ``sink``: app_usage_totals (keyed table), duration_band and
-    usage_rejects (appended), hourly/ (partial counts, late rows, watermark).
+    usage_rejects (appended), hourly/ (final hours, open hours, late rows).
     Returns (output, row_count) after draining the available input; the number
     of rows dropped as late is the row count of 'stream_late_rows'.
     """

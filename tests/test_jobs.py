@@ -47,8 +47,13 @@ def test_app_store_job_counts_equal_queries(spark, sf001, scratch):
         "store_top3_report_lines": store.store_top3_report_lines(spark, sf001).count(),
         "store_error_report_lines": store.store_error_report_lines(spark, sf001).count(),
     }
-    lines = jobs.read_report_text(spark, os.path.join(scratch, "store_top3_report_lines"))
-    assert spark_rows(lines) == canon_rows((r.line,) for r in store.store_top3_report_lines(spark, sf001).collect())
+    text = spark.read.text(os.path.join(scratch, "store_top3_report_lines"), lineSep="\n")
+    assert spark_rows(text) == text_lines(store.store_top3_report_lines(spark, sf001).collect())
+
+
+def text_lines(lines):
+    """The lines of text that report lines take, as some hold newlines themselves."""
+    return canon_rows((piece,) for r in lines for piece in r.line.split("\n"))
 
 
 def test_report_sink_round_trip_and_rerun(spark, sf0001, scratch):
@@ -62,6 +67,9 @@ def test_report_sink_round_trip_and_rerun(spark, sf0001, scratch):
         + [("store_errors", r.line) for r in store.store_error_report_lines(spark, sf0001).collect()]
         + [("store_top3", r.line) for r in store.store_top3_report_lines(spark, sf0001).collect()])
     assert first == canon_rows(expected)
+    for kind in ("app_hourly", "store_errors", "store_top3"):
+        text = spark.read.text(os.path.join(scratch, kind), lineSep="\n")
+        assert spark_rows(text) == canon_rows((piece,) for found, line in expected if found == kind for piece in line.split("\n"))
 
 
 def test_ingest_writes_each_seq_once(spark, odd, scratch):

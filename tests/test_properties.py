@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import canon_rows, spark_rows
 from tallyfold.operators import leaderboard as boards
+from tallyfold.operators import scans
 from tallyfold.operators import usage as usage_ops
 from tallyfold.operators.trigger import trigger_scan
 from tallyfold.plans import comments, csv, store, usage
@@ -40,6 +41,15 @@ def test_last_running_total_equals_total(spark, sf001):
     assert spark_rows(last) == spark_rows(totals)
 
 
+def test_far_off_positions_do_not_join_the_others_in_one_block(spark):
+    near = spark.range(40_000).selectExpr("id seq", "1 n", "cast(id % 3 as string) k")
+    log = near.union(spark.createDataFrame([(10**15, 1, "0")], "seq bigint, n int, k string"))
+    span = scans.span_for_rows(log, "seq", 5_000)
+    assert 6 <= near.selectExpr(f"seq div {span}").distinct().count() <= 12
+    total = scans.running_agg(log, ["k"], "seq", "n", "total", block_span=span)
+    assert total.filter("total <> if(seq < 1000000, seq div 3 + 1, 13335)").count() == 0
+
+
 PLAIN_QUERIES = [
     comments.acronym_daily_counts, comments.acronym_running_counts, comments.hardware_peak_day_part,
     usage.usage_normalized, usage.app_usage_running_totals, usage.usage_late_rows,

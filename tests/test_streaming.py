@@ -8,7 +8,7 @@ from tallyfold.operators import leaderboard as boards
 from tallyfold.operators import store as store_ops
 from tallyfold.operators import usage as usage_ops
 from tallyfold.operators.trigger import trigger_scan
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import read_stream, read_table
 from tallyfold.streaming import comments, ingest, store, usage
 from tallyfold.streaming.sinks import read_keyed_table, upsert_keyed
 
@@ -162,3 +162,35 @@ def test_spark_watermark_hourly_sessions_follow_micro_batches(spark, scratch):
     got = spark_rows(spark.read.parquet(sink).select("window_start", "sessions"))
     assert got == [("2019-05-17 10:00:00", 3)]
     assert usage.rows_dropped_by_watermark(query) == 1
+
+
+def test_hours_are_final_once_written(spark, odd, scratch):
+    source, root = os.path.join(scratch, "src"), os.path.join(scratch, "hourly")
+    written = {}
+    for part in range(4):
+        stage(spark, odd, "app_usage_log", source, 4, [part])
+        log = read_stream(spark, source, "app_usage_log", 1)
+        usage.start_hourly(log, root, os.path.join(scratch, "ckpt")).awaitTermination()
+        hours = [tuple(r) for r in usage.read_final_hours(spark, root).collect()]
+        found = {row[:2]: row for row in hours}
+        assert len(found) == len(hours) and written.items() <= found.items()
+        written = found
+    newest = usage_ops.usage_normalized(read_table(spark, odd, "app_usage_log")).agg(F.max("ts")).first()[0]
+    still_open = {r[:2] for r in map(tuple, usage.read_hourly_sessions(spark, root).collect())} - written.keys()
+    assert written and all(end <= newest for _, _, end, _ in written.values())
+    assert still_open and all((newest - start).total_seconds() < 3601 or start > newest for _, start in still_open)
+
+
+def test_live_report_equals_batch_lines(spark, odd, scratch, capsys):
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("src", "sink", "ckpt"))
+    stage(spark, odd, "store_events", source, 5, [0, 1])
+    store.live_report_job(spark, source, sink, ckpt, max_files=1)
+    stage(spark, odd, "store_events", source, 5, [2, 3, 4])
+    lines = store.live_report_job(spark, source, sink, ckpt, max_files=2)
+    events = read_table(spark, odd, "store_events")
+    tops = boards.store_top3_report_lines(boards.store_top3_mixed(trigger_scan(events)))
+    errors = store_ops.store_error_report_lines(store_ops.errors_per_window(events))
+    assert spark_rows(lines.filter("kind = 'top3'").select(*tops.columns)) == spark_rows(tops)
+    assert spark_rows(lines.filter("kind = 'errors'").select(*errors.columns)) == spark_rows(errors)
+    printed = capsys.readouterr().out
+    assert all(printed.count(r.line + "\n") == 1 for r in tops.select("line").distinct().collect())
