@@ -1,9 +1,12 @@
-"""Benchmark items in training documents, found by shared n-grams and local alignment.
-
-Every n-gram of an item that occurs in a document seeds an alignment of the item with
-the words around it (Smith-Waterman), so copies with changed, missing or added words
-are found too, however often they or their phrases occur. Places that hold too few of
-an item's words to reach the wanted similarity in any order are not aligned.
+"""Benchmark items in training documents, found by rare shared word pairs and local alignment.
+
+A copy may have changed, missing and added words. Its similarity is the score of the
+best local alignment (Smith-Waterman) as a share of a full match. Such a copy keeps a
+least number of the item's pairs of neighbouring words, near each other on the
+alignment's diagonals, as each edit costs a point and breaks one run of words. So half of
+the pairs that must remain can be left out beforehand, the most frequent ones, and where
+the other half isn't found together there is nothing to align. No copy is lost this way,
+however often its phrases occur.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from tallyfold.llm.text_blocks import WordBlock, blocks, ranges, split_words
 SCAN_ITEMS = 20_000
 #: Pairs of a shared n-gram and an item that are held at once, unless one document has more.
 HELD_SEEDS = 1 << 20
-#: Words by which a copy may be shifted against the item.
-SHIFT = 12
+#: Items of fewer words must occur word for word: parts of them stand in any text.
+SHORT_ITEM = 6
 MATCH, CHANGE, GAP = 2, -1, -1
 
 
@@ -54,14 +57,29 @@ def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return best
 
 
-def find_items(docs: DataFrame, items: DataFrame, seed_words: int = 5, similarity: float = 0.6) -> DataFrame:
+def seeds_needed(sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For items of some sizes: word pairs that each copy keeps, how many are looked for, and the copy's widest drift.
+
+    With m equal words and e edits, a copy scores 2m - e >= 2 * similarity * size. Its at
+    most e + 1 runs keep m - e - 1 pairs, and e words can be missing or added.
+    """
+    short = sizes < SHORT_ITEM
+    kept = np.where(short, sizes - 1, np.maximum(np.ceil((2 * similarity - 1) * sizes - 1 - 1e-9), 1)).astype(np.int64)
+    drift = np.where(short, 0, np.floor((2 - 2 * similarity) * sizes + 1e-9)).astype(np.int64)
+    return kept, np.where(short, kept, -(-kept // 2)), drift
+
+
+def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.6) -> DataFrame:
     """Copies of ``items`` (item_id, text) in ``docs`` (doc_id, text).
 
     Returns one row per document, item and place: doc_id, item_id, similarity (the
     alignment's score as a share of a full match) and first_word (where the item would
-    begin in the document, counted in words from 0). Items with fewer than
-    ``seed_words`` words, null texts and empty tables give no row.
+    begin in the document, counted in words from 0). Items of less than
+    :data:`SHORT_ITEM` words are found word for word only, those of a single word not at
+    all. Null texts and empty tables give no row. ``similarity`` must be above 0.5.
     """
+    if similarity <= 0.5:
+        raise ValueError("similarity must be above 0.5")
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     items = items.where("text is not null").selectExpr("cast(item_id as long) item_id", "text")
@@ -70,19 +88,25 @@ def find_items(docs: DataFrame, items: DataFrame, seed_words: int = 5, similarit
     for scan in range(scans):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(scans)) == scan).orderBy("item_id", "text").toArrow()
         if len(rows):
-            found.append(_scan(docs, rows, seed_words, similarity))
+            found.append(_scan(docs, rows, similarity))
     whole = found[0] if len(found) == 1 else found[1]
     for more in found[2:]:
         whole = whole.union(more)
     return whole
 
 
-def _scan(docs: DataFrame, rows: pa.Table, seed_words: int, similarity: float) -> DataFrame:
+def _scan(docs: DataFrame, rows: pa.Table, similarity: float) -> DataFrame:
     context = docs.sparkSession.sparkContext
     texts = split_words(rows.column("text").combine_chunks())
-    codes, places = grams(texts, seed_words)
+    codes, places = grams(texts, 2)
     item = np.searchsorted(texts.bounds, places, side="right") - 1
-    order = np.argsort(codes, kind="stable")
+    # Leave out each item's most frequent pairs, as many as its copies can do without.
+    _, which, times = np.unique(codes, return_inverse=True, return_counts=True)
+    kept, wanted, _ = seeds_needed(np.diff(texts.bounds), similarity)
+    order = np.lexsort((places, -times[which], item))
+    rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    order = order[rank >= (kept - wanted)[item[order]]]
+    order = order[np.argsort(codes[order], kind="stable")]
     shared = context.broadcast({
         "seeds": codes[order], "item": item[order], "offset": (places - texts.bounds[item])[order],
         "words": texts.words, "codes": texts.codes, "bounds": texts.bounds, "ids": rows.column("item_id").to_numpy()})
@@ -91,7 +115,7 @@ def _scan(docs: DataFrame, rows: pa.Table, seed_words: int, similarity: float) -
         s = shared.value
         for block in blocks(batches):
             found = split_words(block.column("text"))
-            here, at = grams(found, seed_words)
+            here, at = grams(found, 2)
             low, high = (np.searchsorted(s["seeds"], here, side=side) for side in ("left", "right"))
             hits = np.flatnonzero(high > low)
             if not len(hits):
@@ -120,29 +144,47 @@ def _places(items: dict, found: WordBlock, code: np.ndarray, doc: np.ndarray, of
             similarity: float) -> tuple[np.ndarray, ...]:
     """Document, item, first word and similarity of the copies that seeds lead to.
 
-    Seeds of one copy lie near one diagonal. A run of near diagonals is one place; it is
-    aligned in windows that together cover all its diagonals, and the best one counts.
+    ``begin`` is each seed's diagonal: where the item would begin in the document. Only
+    diagonals that start a stretch with enough seeds, no wider than a copy's drift, are
+    followed. A run of near ones is one place; it is aligned in windows that together
+    cover all its diagonals, and the best one counts.
     """
-    near = np.unique(np.stack([doc, of, begin], 1), axis=0)
-    apart = np.append(True, (np.diff(near[:, :2], axis=0) != 0).any(1) | (np.diff(near[:, 2]) > SHIFT))
+    sizes = np.diff(items["bounds"])
+    _, wanted, drift = seeds_needed(sizes, similarity)
+    order = np.lexsort((begin, of, doc))
+    doc, of, begin = doc[order], of[order], begin[order]
+    last = np.arange(len(of)) + wanted[of] - 1
+    end = np.minimum(last, len(of) - 1)
+    follow = np.flatnonzero((last == end) & (doc[end] == doc) & (of[end] == of) & (begin[end] - begin <= drift[of]))
+    doc, of, begin = doc[follow], of[follow], begin[follow]
+
+    apart = np.append(True, (np.diff(doc) != 0) | (np.diff(of) != 0) | (np.diff(begin) > drift[of[1:]]))[:len(of)]
     run = np.cumsum(apart) - 1
-    step = (near[:, 2] - near[apart, 2][run]) // (SHIFT + 1)
-    first = apart | np.append(True, np.diff(step) != 0)
-    (doc, of, begin), run = near[first].T, run[first]
-    scores = np.zeros(len(doc))
-    sizes = np.diff(items["bounds"])[of]
+    step = (begin - begin[apart][run]) // (drift[of] + 1)
+    first = np.flatnonzero(apart | np.append(True, np.diff(step) != 0)[:len(of)])
+    # The diagonal with most seeds tells where a window's copy begins.
+    window = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(of))))
+    opens = np.flatnonzero(np.append(True, (np.diff(window) != 0) | (np.diff(begin) != 0))[:len(of)])
+    seeds = np.diff(np.append(opens, len(of)))
+    opens = opens[np.lexsort((-seeds, window[opens]))]
+    begins = begin[opens[np.append(True, np.diff(window[opens]) != 0)[:len(opens)]]]
+
+    doc, of, begin, run = doc[first], of[first], begin[first], run[first]
+    scores, sizes = np.zeros(len(doc)), sizes[of]
+    least = np.where(sizes < SHORT_ITEM, 1, similarity)
     for size in np.unique(sizes):  # items of one length are aligned together
         same = np.flatnonzero(sizes == size)
-        for part in np.array_split(same, -(-len(same) * int(size) // 200_000)):
+        wide = int(drift[of[same[0]]])
+        for part in np.array_split(same, -(-len(same) * int(size + 3 * wide) // 200_000)):
             wanted = items["codes"][items["bounds"][of[part], None] + np.arange(size)]
-            place = begin[part, None] + np.arange(-SHIFT, size + 2 * SHIFT)
+            place = begin[part, None] + np.arange(-wide, size + 2 * wide)
             inside = (place >= found.bounds[doc[part], None]) & (place < found.bounds[doc[part] + 1, None])
-            window = np.where(inside, code[found.codes[np.clip(place, 0, len(found.codes) - 1)]], -2)
+            words = np.where(inside, code[found.codes[np.clip(place, 0, len(found.codes) - 1)]], -2)
             # No alignment matches more words than the window holds.
-            held = sum((window == word[:, None]).any(1).astype(np.int64) for word in wanted.T)
+            held = sum((words == word[:, None]).any(1).astype(np.int64) for word in wanted.T)
             able = held / size >= similarity
-            scores[part[able]] = align(wanted[able], window[able]) / (MATCH * size)
-    best = np.lexsort((begin, -scores, run))
-    best = best[np.append(True, np.diff(run[best]) != 0)]
-    best = best[scores[best] >= similarity]
-    return doc[best], of[best], begin[best], scores[best]
+            scores[part[able]] = align(wanted[able], words[able]) / (MATCH * size)
+    best = np.lexsort((begins, -scores, run))
+    best = best[np.append(True, np.diff(run[best]) != 0)[:len(best)]]
+    best = best[scores[best] >= least[best] - 1e-9]
+    return doc[best], of[best], begins[best], scores[best]

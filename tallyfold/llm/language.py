@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +78,9 @@ def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, reference_bytes: int
     """Learn from labelled ``docs`` (doc_id, text, lang); rows without text or language are left out.
 
     Draws about ``sample_texts`` texts of each language by a hash of their id and
-    keeps their most frequent words, ties in byte order. Without labelled rows the
-    model knows no language and every text is undetermined.
+    keeps their most frequent words, ties in the order of a checksum. Longer words than
+    :data:`PART_BYTES`, as whole clauses of languages without spaces are, count in parts.
+    Without labelled rows the model knows no language and every text is undetermined.
     """
     docs = docs.where("text is not null and lang is not null")
     sizes = {row[0]: row[1] for row in docs.groupBy("lang").count().collect()}  # one row per language
@@ -93,19 +95,21 @@ def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, reference_bytes: int
             lang = np.repeat(langs.indices.to_numpy(), np.diff(found.bounds)).astype(np.int64)
             pairs, n = np.unique(lang * len(found.words) + found.codes, return_counts=True)
             of, word = np.divmod(pairs, max(len(found.words), 1))
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(of)), found.words.take(pa.array(word)),
-                                              pa.array(n)], ["lang", "word", "n"])
+            whole, starts, lengths = word_parts(words := found.words.take(pa.array(word)))
+            parts = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(np.append(starts, (starts + lengths)[-1:]).astype(np.int32)),
+                                                                     words.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(of[whole])), parts, pa.array(n[whole])],
+                                             ["lang", "word", "n"])
 
     words = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")])
-             .select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
-             .where(F.length("word") <= PART_BYTES).toArrow())  # words of the sample only
+             .select("lang", "text").mapInArrow(count, "lang string, word binary, n long").toArrow())  # words of the sample only
     counts: dict[str, Counter] = {lang: Counter() for lang in sorted(sizes)}
     for lang, word, n in zip(*(words.column(i).to_pylist() for i in range(3)), strict=True):
         counts[lang][word] += n
     references = []
     for seen in counts.values():
         text = b" "
-        for word, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0])):
+        for word, _ in sorted(seen.items(), key=lambda x: (-x[1], crc32(x[0]))):
             if len(text) + len(word) >= reference_bytes:
                 break
             text += word + b" "
@@ -117,15 +121,20 @@ def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, reference_bytes: int
     return LanguageModel(list(counts), symbols, [np.insert(t[:, used], 0, 0, axis=1) for t in tables])
 
 
-def phrases(words: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Phrases that each word, with the space before it, needs in each language."""
-    _, offsets, data = words.buffers()
-    at = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    symbols = model.symbols[np.frombuffer(data, np.uint8)] if data else np.zeros(0, np.uint8)
+def word_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of :data:`PART_BYTES` bytes at most that words are cut into: word, first byte and length of each."""
+    at = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
     parts = np.maximum(-(-np.diff(at) // PART_BYTES), 1)
     word = np.repeat(np.arange(len(words)), parts)
     starts = at[word] + PART_BYTES * ranges(np.zeros(len(words), np.int64), parts)
-    lengths = np.minimum(at[word + 1] - starts, PART_BYTES)
+    return word, starts, np.minimum(at[word + 1] - starts, PART_BYTES)
+
+
+def phrases(words: pa.Array, model: LanguageModel) -> np.ndarray:
+    """Phrases that each word, with the space before it, needs in each language."""
+    data = words.buffers()[2]
+    symbols = model.symbols[np.frombuffer(data, np.uint8)] if data else np.zeros(0, np.uint8)
+    word, starts, lengths = word_parts(words)
     order = np.argsort(-lengths, kind="stable")
     starts, lengths, word = starts[order], lengths[order], word[order]
     active = np.searchsorted(-lengths, -np.arange(1, PART_BYTES + 1), side="right")

@@ -169,6 +169,17 @@ def test_languages_by_their_letters(spark):
     assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (60, 61, 62))
 
 
+def test_languages_without_spaces(spark):
+    rng = random.Random(12)
+    # Made-up clauses of letters from two scripts, never with white space, and words with it.
+    clause = lambda first: "".join(chr(first + min(int(rng.expovariate(0.05)), 400)) for _ in range(rng.randint(40, 400)))
+    text = {"one": lambda: clause(0x4E00), "two": lambda: clause(0xAC00), "three": lambda: " ".join(rng.choice(["alpha", "beta", "gamma"]) for _ in range(60))}
+    rows = [(i, text[lang](), lang) for i in range(40) for lang in text]
+    docs = spark.createDataFrame([(n, *row[1:]) for n, row in enumerate(rows)], "doc_id long, text string, lang string")
+    found = language.identify(docs, language.fit(docs.where("doc_id < 60"))).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     table, text = language.suffix_automaton(b"abcbc"), b"abcbc"
     for word in (b"bcb", b"cbc", b"abcbc", b"cc", b"ba", b"abcc"):
@@ -190,6 +201,48 @@ def test_toxicity_reaches_unseen_misspellings(spark):
     assert held.mean() > 0.9 and scores[400] > scores[1] and len(scores) == 403
 
 
+def plain_similarity(item, words):
+    """Score of the best local alignment of two lists of words, as a share of a full match."""
+    above, best = [0] * (len(words) + 1), 0
+    for word in item:
+        now = [0]
+        for n, other in enumerate(words):
+            now.append(max(0, above[n] + (2 if word == other else -1), above[n + 1] - 1, now[n] - 1))
+        above, best = now, max(best, *now)
+    return best / (2 * len(item))
+
+
+def test_benchmark_copies_equal_plain_alignment(spark):
+    rng = random.Random(21)
+    common = ["the", "of", "and", "to", "in"]
+    word = lambda: rng.choice(common) if rng.random() < 0.4 else "w" + str(rng.randrange(400))
+    items = [[word() for _ in range(n)] for n in [6, 7, 8, 10, 12, 15, 20, 30, 30, 45, 60, 80]]
+    texts = [[word() for _ in range(rng.randint(0, 200))] for _ in range(40)]
+    for item in items:
+        for edits in (0, 0.1, 0.2, 0.25, 0.3, 0.4):
+            copy = []
+            for at, x in enumerate(item):
+                kind = rng.choice("cdi") if rng.random() < edits else "k"
+                copy += {"k": [x], "c": [word()], "d": [], "i": [x, word()]}[kind]
+            texts.append([word() for _ in range(30)] + copy + [word() for _ in range(30)])
+        texts.append([word() if at % 5 == 4 else x for at, x in enumerate(item)])
+        texts.append([*item[:len(item) // 2], *[word() for _ in range(len(item) // 3)], *item[len(item) // 2:]])
+    docs = table(spark, [" ".join(x) for x in texts])
+    rows = contamination.find_items(docs, spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(items)], "item_id long, text string"))
+    found = {}
+    for r in rows.collect():
+        found[r.doc_id, r.item_id] = max(r.similarity, found.get((r.doc_id, r.item_id), 0))
+    plain = {(d, n): plain_similarity(item, text) for d, text in enumerate(texts) for n, item in enumerate(items)}
+    assert found == pytest.approx({pair: score for pair, score in plain.items() if score >= 0.6})
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    docs = table(spark, ["so the Red fox jumps high", "the red fox hops", "red", None, "red fox"])
+    items = spark.createDataFrame([(0, "red fox jumps"), (1, "red"), (2, ""), (3, "red fox")], "item_id long, text string")
+    found = contamination.find_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(0, 0, 2), (0, 3, 2), (1, 3, 1), (4, 3, 0)]
+
+
 def test_benchmark_copies_survive_edits(spark, texts):
     items = [t for t in texts if t and len(t.split()) > 30][:3]
     edited = items[0].split()
