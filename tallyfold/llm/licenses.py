@@ -1,9 +1,10 @@
 """License notices in documents, by ordered signature rules.
 
 Texts become lower-case words, so punctuation and line breaks never hide a notice.
-Every license has hand-written name patterns; each is combined with the wordings in
-which notices use them, from the most to the least telling. A rule only runs on texts
-that hold its license's keyword. Where detections overlap, one that lies within a
+Signatures of license texts and file headers come first, so texts that don't name their
+license are known too. Then every license has name patterns; each is combined with the
+wordings in which notices use them, from the most to the least telling. Names without a
+version come last. A rule only runs on texts that hold its keyword. Where detections overlap, one that lies within a
 longer one is dropped, and of two with the same words the earlier wording's stays.
 Everything is built-in SQL expressions on single rows: no shuffle, no Python.
 """
@@ -61,6 +62,52 @@ LICENSES = (
     ("wtfpl", "wtfpl|do what the", "wtfpl|do what the [a-z]+ you want to public license"),
     ("zlib", "zlib", "zlib(?: libpng)? license"),
 )
+#: Sentences of license texts and file headers: label, keyword, pattern in words, and how sure a detection is.
+SIGNATURES = (
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of (?:this|the) software", 1.0),
+    ("bsl-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy", 1.0),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted", 1.0),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", 1.0),
+    ("json", "good not evil", "the software shall be used for good not evil", 1.0),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display", 1.0),
+    ("bsd-3-clause", "endorse or promote", "neither the names? of (?:[^ ]+ ){1,12}?n?or the names of (?:its|their|the) contributors may be used to endorse or promote", 1.0),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms(?: with or without modification)? are permitted", 0.95),
+    ("apache-2", "unless required by applicable law", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", 0.98),
+    ("apache-1.1", "apache software foundation", "this product includes software developed by the apache software foundation", 0.8),
+    ("openssl", "openssl", "this product includes software developed by the openssl project", 0.95),
+    ("gpl-2", "general public", "gnu general public license as published by the free software foundation either version 2", 1.0),
+    ("gpl-3", "general public", "gnu general public license as published by the free software foundation either version 3", 1.0),
+    ("lgpl-2", "library general", "gnu library general public license as published by the free software foundation either version 2", 1.0),
+    ("lgpl-2.1", "lesser", "gnu lesser general public license as published by the free software foundation either version 2 1", 1.0),
+    ("lgpl-3", "lesser", "gnu lesser general public license as published by the free software foundation either version 3", 1.0),
+    ("agpl-3", "affero", "gnu affero general public license as published by the free software foundation either version 3", 1.0),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1", 1.0),
+    ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0", 1.0),
+    ("zlib", "altered source", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software", 1.0),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 1.0),
+    ("cc0", "neighboring rights", "waived all copyright and related or neighboring rights", 0.98),
+    ("wtfpl", "changing it is allowed", "verbatim or modified copies of this license document and changing it is allowed as long as the name is changed", 1.0),
+    ("ofl-1.1", "font software", "font software is licensed under the sil open font license version 1 1", 1.0),
+    ("proprietary", "prohibited", "unauthorized copying of this file via any medium is strictly prohibited", 0.95),
+    ("proprietary", "proprietary", "(?:confidential and proprietary|proprietary and confidential)", 0.7),
+    ("non-commercial", "commercial", "(?:free )?for non ?commercial use only", 0.7),
+)
+#: Names without a version, and licenses that have none.
+UNVERSIONED = (
+    ("agpl", "affero|agpl", "(?:gnu )?affero general public license|agpl", 0.55),
+    ("apache", "apache", "apache(?: software)? license", 0.55),
+    ("artistic", "artistic", "artistic license", 0.5),
+    ("bsd", "bsd", "bsd(?: style)? license", 0.55),
+    ("busl", "business source", "business source license", 0.6),
+    ("cc", "commons", "creative commons license", 0.5),
+    ("commons-clause", "commons clause", "commons clause license condition", 0.6),
+    ("elastic", "elastic", "elastic license", 0.6),
+    ("epl", "eclipse", "eclipse public license", 0.55),
+    ("gpl", "gpl|general public", "(?:gnu )?general public license|gnu gpl|gpl license", 0.55),
+    ("lgpl", "lgpl|lesser", "(?:gnu )?lesser general public license|lgpl", 0.55),
+    ("mpl", "mozilla", "mozilla public license", 0.55),
+    ("sspl", "server side public", "server side public license", 0.6),
+)
 #: Wordings, from the most telling, and how sure each makes a detection.
 WORDINGS = (
     ("spdx license identifier {}", 1.0),
@@ -80,8 +127,9 @@ GENERAL = (
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 #: Any notice holds one of these; other texts are not looked at more closely.
 HINTS = ("licen", "reserved", "domain", "commons", "cc0", "gpl", "wtfpl", "spdx", "cddl", "eupl", "gfdl", "odbl", "apache",
-         "bsd", "mpl", "epl", "ofl")
-SPACED_HINTS = "cc +by|ms +pl"
+         "bsd", "mpl", "epl", "ofl", "hereby", "redistribution", "unencumbered", "advertising", "endorse", "altered", "waived", "evil",
+         "openssl", "prohibited", "proprietary", "noncommercial")
+SPACED_HINTS = "cc +by|ms +pl|non +commercial"
 
 
 def rules() -> list[tuple[str, str, str, int, float]]:
@@ -89,7 +137,7 @@ def rules() -> list[tuple[str, str, str, int, float]]:
     found = [(label, keyword, wording.replace("{}", pattern), sure)
              for wording, sure in WORDINGS for label, keyword, pattern in LICENSES]
     return [(label, keyword, f" (?:{pattern})(?= )", order, sure)
-            for order, (label, keyword, pattern, sure) in enumerate([*found, *GENERAL])]
+            for order, (label, keyword, pattern, sure) in enumerate([*SIGNATURES, *found, *GENERAL, *UNVERSIONED])]
 
 
 def _spaces(text: Column) -> Column:

@@ -315,6 +315,29 @@ def test_license_places_and_overlaps(spark):
     assert [n.label for n in rows[3].notices] == ["lgpl-3"]
 
 
+def test_license_texts_headers_and_names_without_version(spark):
+    texts = {"mit": "Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software and associated files",
+             "bsd": "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that",
+             "gpl": "see the GNU General Public License for details",
+             "gpl-3": "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the",
+             "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
+             "apache-2": "Apache License, Version 2.0", "": "Permission was granted to use the general public's library in both forms"}
+    rows = {r.doc_id: {n.label for n in r.notices} for r in licenses.scan(table(spark, list(texts.values()))).collect()}
+    assert rows == {i: {label} - {""} for i, label in enumerate(texts)}
+
+
+def test_license_phrases_equal_a_plain_scan(spark):
+    rng = random.Random(31)
+    parts = ["Under", "the", "MIT", "license", "Apache", "version", "2", "CC", "BY", "NC", "é"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "\n", "-", ", ", "."]) for _ in range(rng.randint(0, 400))) for _ in range(40)]
+    texts += ["under the MIT license " * 3, "x" * 3_000_000 + " CC-BY-NC"]
+    for r in licenses.scan(table(spark, texts)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(texts[r.doc_id]))
+        expected = {(label, at, at + len(phrase)) for label, text in licenses.PHRASES for phrase in [text.split()]
+                    for at in range(len(words)) if words[at:at + len(phrase)] == phrase}
+        assert r.n_words == len(words) and {tuple(p) for p in r.phrases} == expected
+
+
 def test_empty_tables(spark, scratch):
     docs = table(spark, []).selectExpr("doc_id", "text", "word lang", "word site", "word section")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
