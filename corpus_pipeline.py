@@ -2,7 +2,9 @@
 
 Each stage reads what the one before it kept, written as a Parquet table in the
 shared checkpoint folder, so a lost executor never sends a run back to the start.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. A filter judges each pair of
+doc_id and text by itself, also if an id is null or repeated; copies of a row share its fate.
+Null texts count as empty, and so go with the texts without letters.
 """
 
 from __future__ import annotations
@@ -15,37 +17,43 @@ from tallyfold.session import scratch_folder
 
 #: A text with fewer bytes per phrase looks like no known language.
 LEAST_PHRASE_BYTES = 1.3
-#: Texts at least this likely to be toxic go.
-TOXIC = 0.5
+#: Stands for a document's id while it is judged.
+OWN_ID = F.xxhash64("doc_id", "text")
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``verdicts``."""
-    return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _judged(docs: DataFrame) -> DataFrame:
+    return docs.select(OWN_ID.alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, verdicts: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` that ``verdicts`` on :func:`_judged` rows name, or with ``left_anti`` the others."""
+    return docs.join(verdicts.select(F.col("doc_id").alias("own_id")).distinct(), OWN_ID == F.col("own_id"), how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that labelled documents have; texts without letters go."""
-    found = language.identify(docs, language.fit(docs))
+    found = language.identify(_judged(docs), language.fit(docs))
     return _only(docs, found.where(F.col("lang_pred") != language.UNDETERMINED)
                  .where(F.col("phrase_bytes") >= LEAST_PHRASE_BYTES))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on ``labels``, takes for toxic."""
-    scored = toxicity.score(docs, toxicity.fit(docs, queries.table(spark, sf_dir, "labels")))
-    return _only(docs, scored.where(F.col("score") < TOXIC))
+    scored = toxicity.score(_judged(docs), toxicity.fit(docs, queries.table(spark, sf_dir, "labels")))
+    return _only(docs, scored.where(F.col("score") < toxicity.THRESHOLD))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near-duplicates, and one of equal rows."""
+    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .withColumn("own_id", OWN_ID).dropDuplicates(["own_id"]).drop("own_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of an item of ``benchmark``."""
-    copies = contamination.find_items(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = contamination.find_items(_judged(docs), queries.table(spark, sf_dir, "benchmark"))
+    return _only(docs, copies, "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
