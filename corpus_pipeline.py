@@ -9,7 +9,7 @@ Null texts count as empty, and so go with the texts without letters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm import contamination, language, near_duplicates, packing, queries, toxicity
@@ -17,17 +17,20 @@ from tallyfold.session import scratch_folder
 
 #: A text with fewer bytes per phrase looks like no known language.
 LEAST_PHRASE_BYTES = 1.3
-#: Stands for a document's id while it is judged.
-OWN_ID = F.xxhash64("doc_id", "text")
+
+
+def _own_id() -> Column:
+    """Stands for a document's id while it is judged."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _judged(docs: DataFrame) -> DataFrame:
-    return docs.select(OWN_ID.alias("doc_id"), "text")
+    return docs.select(_own_id().alias("doc_id"), "text")
 
 
 def _only(docs: DataFrame, verdicts: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of ``docs`` that ``verdicts`` on :func:`_judged` rows name, or with ``left_anti`` the others."""
-    return docs.join(verdicts.select(F.col("doc_id").alias("own_id")).distinct(), OWN_ID == F.col("own_id"), how)
+    return docs.join(verdicts.select(F.col("doc_id").alias("own_id")).distinct(), _own_id() == F.col("own_id"), how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one of equal rows."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .withColumn("own_id", OWN_ID).dropDuplicates(["own_id"]).drop("own_id"))
+            .withColumn("own_id", _own_id()).dropDuplicates(["own_id"]).drop("own_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
