@@ -4,12 +4,17 @@ Both halves of the vectors are quantised on their own, so few centroids make man
 cells. A query visits the pairs of centroids by their summed distance, which a heap
 gives in order, until the visited cells hold a share of all vectors. The vectors of
 those cells are ranked by their true distance.
+
+Neighbouring cells make a shard, and a cell with very many vectors is dealt over several.
+Each vector goes to one shard. A query goes to the shards with cells that it visits, and
+streams past their vectors, so a task holds one shard however many queries there are.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +23,15 @@ from pyspark.sql import functions as F
 
 #: Vectors that the centroids are fitted on, on average.
 SAMPLE = 20_000
-CENTROIDS = 24
+#: Centroids of each half. More of them find the same neighbours among fewer vectors.
+CENTROIDS = 160
 STEPS = 12
-#: Share of all vectors that a query ranks.
-VISITED = 0.6
-#: Vectors and queries that meet in one task at a time.
-SHARD, QUERY_BLOCK = 8192, 4096
+#: Share of all vectors that a query ranks, and how many it ranks at least.
+VISITED, LEAST = 0.35, 1000
+#: Vectors of a shard, on average.
+SHARD = 16_384
+#: Rows that a query block sends on at a time.
+SENT = 4096
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -50,19 +58,56 @@ def quantise(points: np.ndarray, count: int = CENTROIDS, steps: int = STEPS) ->
 def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
     """Which cells to rank: pairs by summed distance until they hold ``wanted`` vectors."""
     one, two = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    chosen = np.zeros(sizes.shape, bool)
-    heap, held = [(first[one[0]] + second[two[0]], 0, 0)], 0
-    while heap and held < wanted:
+    near, far, held = first[one].tolist(), second[two].tolist(), sizes[np.ix_(one, two)].tolist()
+    heap, taken, ranked = [(near[0] + far[0], 0, 0)], [], 0
+    while heap and ranked < wanted:
         _, i, j = heapq.heappop(heap)
-        chosen[one[i], two[j]] = True
-        held += sizes[one[i], two[j]]
-        if j + 1 < len(two):
-            heapq.heappush(heap, (first[one[i]] + second[two[j + 1]], i, j + 1))
-        if j == 0 and i + 1 < len(one):
-            heapq.heappush(heap, (first[one[i + 1]] + second[two[0]], i + 1, 0))
+        taken.append((i, j))
+        ranked += held[i][j]
+        if j + 1 < len(far):
+            heapq.heappush(heap, (near[i] + far[j + 1], i, j + 1))
+        if j == 0 and i + 1 < len(near):
+            heapq.heappush(heap, (near[i + 1] + far[0], i + 1, 0))
+    i, j = np.array(taken).T
+    chosen = np.zeros(sizes.shape, bool)
+    chosen[one[i], two[j]] = True
     return chosen.reshape(-1)
 
 
+class Shards:
+    """Runs of cells with about ``size`` vectors; a larger cell spreads over several shards."""
+
+    def __init__(self, sizes: np.ndarray, size: int):
+        self.first = (np.cumsum(sizes) - sizes) // size
+        self.pieces = np.maximum(-(-sizes // size), 1)
+        numbers = np.arange(self.first[-1] + self.pieces[-1])
+        #: The cells of shard s are those from start[s] to before stop[s].
+        self.start = np.searchsorted(self.first + self.pieces - 1, numbers)
+        self.stop = np.searchsorted(self.first, numbers, side="right")
+
+    def of(self, cells: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+        return self.first[cells] + mixed % self.pieces[cells]
+
+    def visited(self, chosen: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """Shards that hold some of the ``chosen`` cells, and which of their cells those are."""
+        before = np.append(0, np.cumsum(chosen))
+        for shard in np.flatnonzero(before[self.stop] > before[self.start]).tolist():
+            yield shard, np.packbits(chosen[self.start[shard]:self.stop[shard]]).tobytes()
+
+
+def closest(q: np.ndarray, query: int, points: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and distances of the ``count`` points nearest to ``q``, the query's own id left out."""
+    far = np.sqrt(((points - q) ** 2).sum(1))
+    far[ids == query] = np.inf
+    if len(far) > count:
+        close = far <= np.partition(far, count - 1)[count - 1]
+        ids, far = ids[close], far[close]
+    order = np.lexsort((ids, far))[:count]
+    order = order[np.isfinite(far[order])]
+    return ids[order], far[order]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, visited: float = VISITED) -> DataFrame:
     """The nearest ``vectors`` (vec_id, embedding) of each row of ``queries`` (the same columns).
 
@@ -103,41 +148,63 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, visite
     for row in clean.select("v").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
         sizes.reshape(-1)[row[0]] = row[1]
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = max(visited * total, neighbours + 1)  # the query's own vector may be among them
+    shards = Shards(sizes.reshape(-1), SHARD)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                q = matrix(batch.column("q"))
-                near = zip(squared(q[:, :half], one), squared(q[:, half:], two), strict=True)
-                chosen = [np.packbits(visit(a, b, sizes, wanted)).tobytes() for a, b in near]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.binary())], ["query_id", "q", "cells"])
-
-    def rank(left: pa.Table, right: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if len(left) and len(right):
-            points, ids = matrix(left.column("v")), left.column("vec_id").to_numpy()
-            cell = cells(points)
-            for query, q, chosen in zip(right.column("query_id").to_pylist(), matrix(right.column("q")),
-                                        right.column("cells").to_pylist(), strict=True):
-                rows = np.flatnonzero(np.unpackbits(np.frombuffer(chosen, np.uint8))[cell].astype(bool) & (ids != query))
-                far = np.sqrt(((points[rows] - q) ** 2).sum(1))
-                if len(rows) > neighbours:
-                    close = far <= np.partition(far, neighbours - 1)[neighbours - 1]
-                    rows, far = rows[close], far[close]
-                order = np.lexsort((ids[rows], far))[:neighbours]
-                out += zip([query] * len(order), ids[rows[order]].tolist(), far[order].tolist(), strict=True)
-        columns = list(zip(*out, strict=True)) or [[], [], []]
-        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
-
-    shards, parts = -(-total // SHARD), max(1, -(-asked.count() // QUERY_BLOCK))
-    dealt = (clean.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards).cast("long")))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    sent = (asked.mapInArrow(plan, "query_id long, q array<double>, cells binary")
-            .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
-    found = dealt.groupBy("shard", "part").cogroup(sent.groupBy("shard", "part")).applyInArrow(
-        rank, "query_id long, vec_id long, score double")
+                shard = shards.of(cells(matrix(batch.column("v"))), batch.column("vec_id").to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(shard), *batch.columns], ["shard", "id", "v"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = max(visited * total, LEAST, neighbours + 1)  # the query's own vector may be among them
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            q = matrix(batch.column("q"))
+            near = zip(squared(q[:, :half], one), squared(q[:, half:], two), strict=True)
+            stops = ((row, *stop) for row, (a, b) in enumerate(near)
+                     for stop in shards.visited(visit(a, b, sizes, wanted) & (sizes.reshape(-1) > 0)))
+            while some := list(islice(stops, SENT)):
+                rows, shard, bits = zip(*some, strict=True)
+                sent = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *sent.columns, pa.array(bits, pa.binary())],
+                                                 ["shard", "id", "v", "cells"])
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by shard, its vectors before its queries."""
+        at, held, points, ids, cell = -1, [], None, None, None
+        for batch in batches:
+            shard = batch.column("shard").to_numpy()
+            edges = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(shard) else []
+            out: list[tuple] = []
+            for start, stop in zip(edges, [*edges[1:], len(shard)], strict=True):
+                rows = batch.slice(start, stop - start)
+                if shard[start] != at:
+                    at, held, points = shard[start], [], None
+                own = rows.column("cells").null_count
+                if own:
+                    held.append(rows.slice(0, own).select(["id", "v"]))
+                if own == len(rows) or points is None and not held:
+                    continue
+                if points is None:
+                    table = pa.Table.from_batches(held)
+                    points, ids, held = matrix(table.column("v")), table.column("id").to_numpy(), []
+                    cell = cells(points) - shards.start[at]
+                asked = rows.slice(own)
+                for query, q, bits in zip(asked.column("id").to_pylist(), matrix(asked.column("v")),
+                                          asked.column("cells").to_pylist(), strict=True):
+                    here = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))[cell])
+                    out += [(query, *x) for x in zip(*closest(q, query, points[here], ids[here], neighbours), strict=True)]
+            columns = list(zip(*out, strict=True)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                                              pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
+
+    row = "shard long, id long, v array<double>"
+    placed = clean.mapInArrow(place, row).withColumn("cells", F.lit(None).cast("binary"))
+    meeting = placed.unionByName(asked.mapInArrow(send, f"{row}, cells binary"))
+    found = (meeting.repartition("shard").sortWithinPartitions("shard", F.col("cells").isNotNull())
+             .mapInArrow(rank, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

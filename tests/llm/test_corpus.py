@@ -269,7 +269,9 @@ def test_benchmark_copy_after_many_repeats_of_its_phrase(spark):
     assert [r.similarity for r in rows] == [1]
 
 
-def test_vector_search_is_exact_when_all_cells_are_visited(spark):
+@pytest.mark.parametrize("shard", [7, 16_384])
+def test_vector_search_is_exact_when_all_cells_are_visited(spark, monkeypatch, shard):
+    monkeypatch.setattr(vector_search, "SHARD", shard)
     points = np.random.default_rng(1).normal(size=(300, 6)).round(1)
     points[50:90] = points[7]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
@@ -287,6 +289,36 @@ def test_vector_search_is_exact_when_all_cells_are_visited(spark):
         assert [near[i + 1] for i in range(10)] == [(int(i), float(far[i])) for i in best]
 
 
+def test_vector_search_ranks_a_part_and_finds_most_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD", 500)
+    points = np.random.default_rng(3).normal(size=(6000, 24))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0")).collect()
+    hits = 0
+    for query in range(0, 6000, 100):
+        far = ((points - points[query]) ** 2).sum(1)
+        far[query] = np.inf
+        hits += len(set(np.argsort(far)[:10].tolist()) & {r.vec_id for r in found if r.query_id == query})
+    assert len(found) == 600 and hits >= 540
+
+
+def test_vector_shards_hold_all_vectors_of_visited_cells():
+    sizes = np.array([3, 0, 25, 1, 9, 0, 0, 4, 12])
+    shards = vector_search.Shards(sizes, 5)
+    cells = np.repeat(np.arange(9), sizes)
+    placed = shards.of(cells, np.arange(len(cells)))
+    assert np.bincount(placed).max() <= 15
+    for number in range(1, 512):
+        chosen = np.array([number >> i & 1 for i in range(9)], bool) & (sizes > 0)
+        sent = dict(shards.visited(chosen))
+        for shard in range(placed.max() + 1):
+            here = placed == shard
+            assert shard in sent or not chosen[cells[here]].any()
+            if shard in sent:
+                bits = np.unpackbits(np.frombuffer(sent[shard], np.uint8))
+                assert (bits[cells[here] - shards.start[shard]] == chosen[cells[here]]).all()
+
+
 @pytest.mark.parametrize("size", [3, 12])
 def test_vector_search_in_small_tables_finds_all_neighbours(spark, size):
     points = np.random.default_rng(2).normal(size=(size, 6))
