@@ -6,6 +6,7 @@
     python -m tallyfold.cli ingest INPUT OUTPUT
     python -m tallyfold.cli reports USAGE_INPUT EVENTS_INPUT OUTPUT
     python -m tallyfold.cli daily-reports FOLDER OUTPUT [--first DAY] [--last DAY]
+    python -m tallyfold.cli rolling-top-apps INPUT SUMMARIES OUTPUT [--load NAME]
     python -m tallyfold.cli comments-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli usage-stream SOURCE SINK CHECKPOINT [--live]
     python -m tallyfold.cli comments-csv-stream SOURCE SINK CHECKPOINT [--live] [--literal]
@@ -21,7 +22,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from .plans import daily_reports, jobs
+from .plans import daily_reports, jobs, rolling_top_apps
 from .session import build_session
 from .streaming import comments, exports, store, usage
 
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
             ("ingest", ["input", "output"], []),
             ("reports", ["usage_input", "events_input", "output"], []),
             ("daily-reports", ["input", "output"], []),
+            ("rolling-top-apps", ["input", "summaries", "output"], []),
             ("comments-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
             ("usage-stream", ["source", "sink", "checkpoint"], ["--live"]),
             ("comments-csv-stream", ["source", "sink", "checkpoint"], ["--live", "--literal"]),
@@ -49,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         if name == "daily-reports":
             for end in ("--first", "--last"):
                 cmd.add_argument(end, type=dt.date.fromisoformat, help="day as YYYY-MM-DD, included")
+        if name == "rolling-top-apps":
+            cmd.add_argument("--load", help="name of this load; running it again under the same name adds nothing twice")
         if name == "comments-job":
             cmd.add_argument("--tz", default="UTC", help="time zone of calendar days and day parts")
     return parser
@@ -68,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.ingest_store_events(spark, args.input, args.output)
     elif args.command == "daily-reports":
         result = daily_reports.backfill(spark, args.input, args.output, args.first, args.last)
+    elif args.command == "rolling-top-apps":
+        result = rolling_top_apps.rolling_top_apps_job(spark, args.input, args.summaries, args.output, args.load)
     elif args.command == "reports":
         result = jobs.write_report_lines(spark, args.usage_input, args.events_input, args.output)
     else:

@@ -65,11 +65,8 @@ def store_cumulative_counts(scan: DataFrame, block_span: int | None = DEFAULT_BL
     steps use the block decomposition of :func:`running_agg`, so a hot app that
     appears in every pane never forces one task to order all of its panes.
     """
-    panes = store_pane_counts(scan)
     fires = _fires(scan)
-    totals = running_agg(panes, PAIR, "fire_no", "n", "total", block_span=block_span)
-    spans = running_agg(totals, PAIR, "fire_no", "fire_no", "next_fire", how="min",
-                        inclusive=False, descending=True, block_span=block_span)
+    spans = _count_spans(scan, block_span)
     ranged = (spans.join(fires, "store")
               .withColumn("until", F.coalesce(F.col("next_fire") - 1, F.col("store_fires")))
               .select(*PAIR, F.col("total").alias("n"), "fire_no",
@@ -78,6 +75,45 @@ def store_cumulative_counts(scan: DataFrame, block_span: int | None = DEFAULT_BL
             .select("store", "fire_no", "app_id", "event_type", "n"))
 
 
+def _count_spans(scan: DataFrame, block_span: int | None) -> DataFrame:
+    """Pane counts with the pair's all-time ``total`` and the firing ``next_fire`` of its next pane."""
+    totals = running_agg(store_pane_counts(scan), PAIR, "fire_no", "n", "total", block_span=block_span)
+    return running_agg(totals, PAIR, "fire_no", "fire_no", "next_fire", how="min",
+                       inclusive=False, descending=True, block_span=block_span)
+
+
+def store_count_history(events: DataFrame, scan: DataFrame, block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """All-time counts with the firings and times from and until which they held.
+
+    One row per changed count, where :func:`store_cumulative_counts` repeats every count
+    at every firing. :func:`counts_as_of` looks counts up. The last count of a pair has no end.
+    """
+    times = (store_trigger_firings(scan).select("store", "seq", "fire_no")
+             .join(events.select("store", "seq", "arrival_ts"), ["store", "seq"])
+             .groupBy("store", "fire_no").agg(F.min("arrival_ts").alias("at")))
+    began = times.select("store", F.col("fire_no").alias("from_fire_no"), F.col("at").alias("valid_from"))
+    ended = times.select("store", F.col("fire_no").alias("until_fire_no"), F.col("at").alias("valid_until"))
+    spans = _count_spans(scan, block_span).select(
+        *PAIR, F.col("fire_no").alias("from_fire_no"), F.col("next_fire").alias("until_fire_no"), F.col("total").alias("n"))
+    return (spans.join(began, ["store", "from_fire_no"]).join(ended, ["store", "until_fire_no"], "left")
+            .select(*PAIR, "from_fire_no", "until_fire_no", "valid_from", "valid_until", "n"))
+
+
+def counts_as_of(history: DataFrame, asked: DataFrame, block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Add to each row of ``asked`` (store, app_id, event_type, at) the count ``n`` that held at the time ``at``.
+
+    Counts only grow, so that is the largest count up to then: a running maximum, which
+    doesn't compare every question with every period. It is 0 before the first count, and
+    null if ``at`` is.
+    """
+    # At the same time, a count comes before a question.
+    changes = history.select(*PAIR, (F.unix_micros("valid_from") * 2).alias("moment"), F.col("n").alias("changed"))
+    moments = asked.select(*PAIR, "at", (F.unix_micros("at") * 2 + 1).alias("moment"), F.lit(True).alias("is_asked"))
+    found = running_agg(changes.unionByName(moments, allowMissingColumns=True), PAIR, "moment", "changed", "n", how="max",
+                        block_span=block_span)
+    return found.filter("is_asked").select(*PAIR, "at", F.when(F.col("at").isNotNull(), F.coalesce("n", F.lit(0))).alias("n"))
+
+
 def _fires(scan: DataFrame) -> DataFrame:
     return (scan.filter(F.col("record") == FIRING)
             .groupBy("store").agg(F.max("store_fires").alias("store_fires")))

@@ -104,6 +104,12 @@ def store_cumulative_counts(spark: SparkSession, folder: str) -> DataFrame:
     return boards.store_cumulative_counts(_scan(spark, folder))
 
 
+def store_count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every app and type's all-time counts with the refreshes and times between which they held."""
+    events = store_events(spark, folder)
+    return boards.store_count_history(events, trigger_scan(events))
+
+
 def store_top3_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Top three installed and uninstalled apps at each refresh."""
     return boards.store_top3_by_type(_scan(spark, folder))
@@ -236,6 +242,18 @@ FROM fir f JOIN m ON m.store = f.store AND m.pos <= f.pos
 GROUP BY ALL
 """
 
+STORE_COUNT_HISTORY_SQL = f"""
+WITH changes AS (
+  SELECT *, lead(from_fire_no) OVER (PARTITION BY store, app_id, event_type ORDER BY n) AS until_fire_no
+  FROM (SELECT store, app_id, event_type, n, min(fire_no) AS from_fire_no
+        FROM ({STORE_CUMULATIVE_COUNTS_SQL}) GROUP BY ALL)),
+times AS (
+  SELECT DISTINCT f.store, f.fire_no, e.arrival_ts FROM ({_FIRINGS_AT}) f JOIN store_events e USING (store, seq))
+SELECT c.store, app_id, event_type, from_fire_no, until_fire_no, a.arrival_ts AS valid_from, b.arrival_ts AS valid_until, n
+FROM changes c JOIN times a ON a.store = c.store AND a.fire_no = from_fire_no
+LEFT JOIN times b ON b.store = c.store AND b.fire_no = until_fire_no
+"""
+
 STORE_TOP3_BY_TYPE_SQL = f"""
 SELECT store, fire_no, event_type, CAST(place AS INTEGER) AS place, app_id, n FROM (
   SELECT *, row_number() OVER (PARTITION BY store, fire_no, event_type

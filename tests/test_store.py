@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_matches_sql, canon_rows, spark_rows
 from tallyfold.operators import leaderboard as boards
@@ -27,6 +28,7 @@ ORACLE_QUERIES = [
     ("store_pane_counts", plans.STORE_PANE_COUNTS_SQL),
     ("store_pending_pane", plans.STORE_PENDING_PANE_SQL),
     ("store_cumulative_counts", plans.STORE_CUMULATIVE_COUNTS_SQL),
+    ("store_count_history", plans.STORE_COUNT_HISTORY_SQL),
     ("store_top3_by_type", plans.STORE_TOP3_BY_TYPE_SQL),
     ("store_top3_mixed", plans.STORE_TOP3_MIXED_SQL),
     ("store_top3_report_lines", plans.STORE_TOP3_REPORT_LINES_SQL),
@@ -260,3 +262,16 @@ def test_funnel_steps_must_follow_each_other(spark):
     events = spark.createDataFrame([(d, "S", None, t, T0 + dt.timedelta(seconds=s)) for d, t, s in rows],
                                    "device_id string, store string, app_id string, event_type string, event_time timestamp")
     assert spark_rows(ops.store_install_funnel(events)) == [("S", None, 3, 2, 1)]
+
+
+@pytest.mark.parametrize("block_span", [None, 4_000_000])
+def test_counts_as_of_any_time(spark, block_span):
+    events = _events(spark, TRIGGER_FIXTURE)
+    history = boards.store_count_history(events, trigger_scan(events, 3, 2))
+    at = [None, *[T0 + dt.timedelta(seconds=s) for s in (0, 5, 7, 8, 99)]]  # S fires at 5 and 8
+    asked = [("S", "B", "uninstall", t) for t in at] + [("S", None, "install", at[-1]), ("S", "A", "install", at[2])] * 2
+    found = boards.counts_as_of(history, spark.createDataFrame(asked, "store string, app_id string, event_type string, at timestamp"),
+                                block_span)
+    expected = [(*row, n) for row, n in zip(asked, [None, 0, 1, 1, 2, 2, 0, 2, 0, 2], strict=True)]
+    assert spark_rows(found.withColumn("at", F.unix_seconds("at"))) == canon_rows(
+        [(*row[:3], row[3] and int(row[3].timestamp()), row[4]) for row in expected])
