@@ -8,9 +8,10 @@
    could reach the threshold join a candidate group.
 4. Within a candidate group the full shingle sets confirm each link.
 
-Large bands and groups are dealt in blocks: each pair of blocks is a cell of its own,
-so no task holds a whole group, and a cell gives back one link per member, not all
-pairs. A link is only lost if a pair disagrees in every band; at the default
+Large bands and groups are dealt in blocks, so no task holds a whole group, and a cell
+of blocks gives back one link per member, not all pairs. A candidate group's blocks first
+meet its centre, which nearly all copies of one text are linked with. Then only the members
+left over meet the other blocks, as two members that are connected need no comparison. A link is only lost if a pair disagrees in every band; at the default
 settings that happens to one in 100,000 pairs right at the threshold 0.85.
 """
 
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.components import connect, joined
+from tallyfold.llm.components import connect, joined, look_up
 from tallyfold.llm.text_blocks import blocks, ranges, split_words
 from tallyfold.session import cut_lineage
 
@@ -106,6 +107,33 @@ def in_cells(rows: DataFrame, key: str, size: str, block: int) -> DataFrame:
             .drop("blocks", "own", "other"))
 
 
+def around_centres(members: DataFrame) -> DataFrame:
+    """Cells of one block each of the ``members`` (member, root, size) of a group, with its centre, ``root``, in all."""
+    count = F.ceil(F.col("size") / GROUP_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("member"), count).cast("int")
+    block = F.explode(F.when(F.col("member") == F.col("root"), F.sequence(F.lit(0), count - 1)).otherwise(F.array(own)))
+    return members.select("member", "root", block.alias("block")).select("member", F.xxhash64("root", "block").alias("cell"))
+
+
+def left_over(members: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """Cells in which members not connected with their group's centre meet all others.
+
+    ``groups`` (node, root) are the connections found so far. A centre is the smallest
+    member, so those connected with it have it as root there too. Groups of one block have
+    met as a whole.
+    """
+    connected = groups.select(F.col("node").alias("member"), F.col("root").alias("with"))
+    large = (members.where(F.col("size") > GROUP_BLOCK).join(connected, "member", "left")
+             .withColumn("apart", ~F.col("with").eqNullSafe(F.col("root"))).drop("with"))
+    apart = large.groupBy("root").agg(F.count_if("apart").alias("others"), F.count("*").alias("times"))
+    first, more = [F.ceil(F.greatest(n, F.lit(1)) / GROUP_BLOCK).cast("int") for n in ("others", F.col("size") - F.col("others"))]
+    name = F.xxhash64("member")
+    return (look_up(large, apart, "root", "member", total).where("others > 0")
+            .withColumn("own", F.when(F.col("apart"), F.pmod(name, first)).otherwise(first + F.pmod(name, more)).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("apart"), first + more).otherwise(first) - 1)))
+            .select("member", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+
+
 def by_cell(rows: DataFrame, link: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Links (a, b) between members of each cell; ``link`` gets whole cells, many at a time, in cell order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +229,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: tuple[in
 
     meeting = bands.join(shared, "key").join(classes, "member")
     candidates = connect(by_cell(in_cells(meeting, "key", "size", BAND_BLOCK), estimate))
-    sizes = candidates.groupBy("root").agg(F.count("*").alias("size"))
+    total = candidates.count()
+    sizes = candidates.groupBy("root").agg(F.count("*").alias("size"), F.count("*").alias("times"))
     chosen = sketched.where("member is not null").groupBy("member").agg(F.min("doc_id").alias("doc_id"))
-    texts = (candidates.join(sizes, "root").withColumnRenamed("node", "member").join(chosen, "member")
-             .join(docs, "doc_id"))
+    members = cut_lineage(look_up(candidates.withColumnRenamed("node", "member"), sizes, "root", "member", total))
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        return rows.join(members.select("member").join(chosen, "member").join(docs, "doc_id").drop("doc_id"), "member")
 
     def confirm(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         cells = table.column("cell").to_numpy()
@@ -220,11 +251,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: tuple[in
             right.append(start + linked)
         return np.concatenate(left), np.concatenate(right)
 
-    links = by_cell(in_cells(texts.select("member", "text", "root", "size"), "root", "size", GROUP_BLOCK), confirm)
-    groups = connect(links).withColumnRenamed("node", "member")
+    near = by_cell(with_text(around_centres(members)), confirm)
+    groups = connect(near)
+    rest = cut_lineage(left_over(members, groups, total))
+    if not rest.isEmpty():
+        groups = connect(groups.toDF("a", "b").union(by_cell(with_text(rest), confirm)))
+    groups = groups.withColumnRenamed("node", "member")
     named = (chosen.join(groups, "member", "left").withColumn("root", F.coalesce("root", "member")))
-    smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = named.join(smallest, "root").select("member", "component_id")
+    smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("times"))
+    component = look_up(named, smallest, "root", "member", sketched.count()).select("member", "component_id")
     return (sketched.select("doc_id", "member", "n").join(component, "member", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

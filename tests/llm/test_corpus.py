@@ -132,7 +132,10 @@ def test_class_model_scores_do_not_depend_on_held_words(docs, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block,hot", [(128, 0.001), (3, 0.2), (2, 2.0)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block, hot):
+    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", block)
+    monkeypatch.setattr(components, "HOT", hot)
     rng = random.Random(3)
     texts = invented(25, 5)
     for source in texts[12:20]:
