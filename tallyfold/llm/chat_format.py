@@ -26,14 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.conversations import batches_of, in_order, rows_of
+from tallyfold.llm.conversations import batches_of, in_stretches, rows_of, stretch
 
 #: Control strings: ``<|``, ``<s>``, ``</s>``, ``[INST]``, ``[/INST]``, with any backslashes after the first character.
 CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\])")
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>", re.DOTALL)
-#: Characters of formatted text after which a conversation goes on in another row.
-ROW_CHARS = 1 << 20
+#: Characters of formatted text after which a conversation goes on in another row. Spark hands
+#: thousands of rows at once to Python, so rows of a long conversation must be small.
+ROW_CHARS = 1 << 13
 #: Names of roles in lists of ``from`` and ``value``.
 SPEAKERS = {"human": "user", "gpt": "assistant"}
 
@@ -131,7 +132,7 @@ def read_turns(records: DataFrame) -> DataFrame:
                     yield {**place, "within": within, "role": role, "text": text}
         yield from batches_of(turns(), schema)
 
-    return records.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "record").mapInArrow(
+    return in_stretches(records.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "record")).mapInArrow(
         read, "conv_id long, turn long, within int, role string, text string, unknown string")
 
 
@@ -143,35 +144,38 @@ def unescape(text: str) -> str:
     return CONTROL.sub(lambda x: x[1] + x[2][1:] + x[3], text)
 
 
-def format_turns(turns: DataFrame) -> DataFrame:
+def format_turns(turns: DataFrame, dealt: bool = False) -> DataFrame:
     """Conversations as training text, from conv_id, turn, within, role and text.
 
     Turns are read by turn (nulls first), place within their record, role and text.
+    ``dealt`` says that they come straight from :func:`read_turns` and lie together already.
     Returns conv_id, part and at (the order of a conversation's rows; most have one),
     ``formatted``, and ``loss``: the start and end of each of the assistant's texts,
     in characters of ``formatted``.
     """
-    schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("at", pa.int64()), ("formatted", pa.string()),
+    schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("at", pa.int64()), ("formatted", pa.string()),
                         ("loss", pa.list_(pa.int64()))])
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
-            for conv_id, turns in groupby(rows_of(batches), itemgetter("conv_id")):
+            for (conv_id, part), turns in groupby(rows_of(batches), itemgetter("conv_id", "part")):
                 written, length, loss, at = [], 0, [], 0
                 for turn in turns:
                     if length >= ROW_CHARS:
-                        yield {"conv_id": conv_id, "part": turn["part"], "at": at, "formatted": "".join(written), "loss": loss}
+                        yield {"conv_id": conv_id, "part": part, "at": at, "formatted": "".join(written), "loss": loss}
                         written, length, loss, at = [], 0, [], at + 1
                     head, text = START + escape(turn["role"] or "") + SEPARATOR, escape(turn["text"] or "")
                     if turn["role"] == "assistant":
                         loss += length + len(head), length + len(head) + len(text)
                     written += head, text, END
                     length += len(head) + len(text) + len(END)
-                yield {"conv_id": conv_id, "part": turn["part"], "at": at, "formatted": "".join(written), "loss": loss}
+                yield {"conv_id": conv_id, "part": part, "at": at, "formatted": "".join(written), "loss": loss}
         yield from batches_of(rows(), schema)
 
-    return in_order(turns.select("conv_id", "turn", "within", "role", "text"), "within", "role", "text").mapInArrow(
-        render, "conv_id long, part int, at long, formatted string, loss array<long>")
+    rows = turns.select("conv_id", "turn", "within", "role", "text")
+    rows = rows.withColumn("part", stretch()) if dealt else in_stretches(rows)
+    return rows.sortWithinPartitions("conv_id", "turn", "within", "role", "text").mapInArrow(
+        render, "conv_id long, part long, at long, formatted string, loss array<long>")
 
 
 def read_formatted(spark: SparkSession, path: str) -> DataFrame:
@@ -180,7 +184,7 @@ def read_formatted(spark: SparkSession, path: str) -> DataFrame:
     Returns conv_id, part, at, ``turns`` (role and text of each turn, given back from
     the text alone), ``loss_text`` (all text under the loss mask) and ``n_chars``.
     """
-    schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("at", pa.int64()),
+    schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("at", pa.int64()),
                         ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
                         ("loss_text", pa.string()), ("n_chars", pa.int64())])
 
@@ -194,4 +198,4 @@ def read_formatted(spark: SparkSession, path: str) -> DataFrame:
         yield from batches_of(rows(), schema)
 
     return spark.read.parquet(path).mapInArrow(
-        read, "conv_id long, part int, at long, turns array<struct<role: string, text: string>>, loss_text string, n_chars long")
+        read, "conv_id long, part long, at long, turns array<struct<role: string, text: string>>, loss_text string, n_chars long")

@@ -14,11 +14,16 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.session import checkpoint_dir, scratch_folder
 
+#: Consecutive turn numbers of a conversation that one task reads together.
+STRETCH_TURNS = 4096
+#: Rows that are Python objects at a time.
+ROWS_AT_ONCE = 1000
+
 
 def in_order(rows: DataFrame, *more: str) -> DataFrame:
     """Rows of each conversation by turn (nulls first) and the columns ``more``, over all tasks.
@@ -30,6 +35,19 @@ def in_order(rows: DataFrame, *more: str) -> DataFrame:
             .withColumn("part", F.spark_partition_id()))
 
 
+def stretch() -> Column:
+    """Number of the stretch that a row's turn is in."""
+    return F.floor(F.col("turn") / STRETCH_TURNS).cast("long")
+
+
+def in_stretches(rows: DataFrame) -> DataFrame:
+    """Deal rows out by conversation and stretch of turns; ``part`` numbers the stretches (null turns first, as null).
+
+    Unlike :func:`in_order` this doesn't look at the rows beforehand, so what made them runs once.
+    """
+    return rows.withColumn("part", stretch()).repartition("conv_id", "part")
+
+
 def written(rows: DataFrame) -> DataFrame:
     """The same rows, task by task, from the checkpoint folder, so that later steps see the same stretches."""
     spark = rows.sparkSession
@@ -40,7 +58,8 @@ def written(rows: DataFrame) -> DataFrame:
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        yield from batch.to_pylist()
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
 def batches_of(rows: Iterator[dict], schema: pa.Schema, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:

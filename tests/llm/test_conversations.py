@@ -135,3 +135,17 @@ def test_empty_conversation_tables(spark, scratch):
     for result in (*repairs, chat_format.read_turns(none.select("conv_id", "turn", F.col("text").alias("record"))),
                    chat_format.read_formatted(spark, scratch + "/none")):
         assert result.count() == 0
+
+
+def test_records_of_one_file_are_read_by_many_tasks(spark):
+    records = spark.range(64).selectExpr("id div 4 conv_id", "id % 4 * 3000 turn", """'{"role": "assistant", "content": "Yes"}' record""").coalesce(1)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        turns = chat_format.read_turns(records)
+        assert turns.select(F.spark_partition_id()).distinct().count() > 1
+        # Turns that were dealt out once stay where they are.
+        dealt, again = chat_format.format_turns(turns, dealt=True), chat_format.format_turns(turns)
+        assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, again.collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
