@@ -51,6 +51,13 @@ ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int
                      ("n_links", pa.int64()), ("n_best", pa.int64()), ("count_sum", pa.int64()),
                      ("groups_sha256", pa.string())])
 
+#: Columns of a block that its documents' results need.
+KEPT_OF_BLOCK = ("doc_ids", "totals", "hashes", "doc_pairs", "pair_at", "links")
+#: Blocks of a file. Parquet buffers and reads many rows at a time, and a block's row is large.
+FILE_BLOCKS = 4
+#: Place of a block's own row before the counts of its pairs.
+BLOCK_ROW = -1
+
 
 class PieceEncoder:
     """Ids of a sentence-piece model. Each word is encoded once, unless the model's pieces reach over spaces."""
@@ -220,6 +227,15 @@ def align_block(block: pa.RecordBatch, tokenizers: TokenizerPair) -> dict:
             "links": links}
 
 
+def summed_links(block: dict[str, pa.Array], counts: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """Result rows of a block's documents, from the count of each of its id pairs and whether it is the highest."""
+    pair_at, links, doc_pairs = (block[k].to_numpy() for k in ("pair_at", "links", "doc_pairs"))
+    starts = np.cumsum(doc_pairs) - doc_pairs
+    sums = [np.add.reduceat(np.append(links * of[pair_at], 0), starts) * (doc_pairs > 0) for of in (best, counts)]
+    totals = block["totals"].to_numpy().reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays([block["doc_ids"], *map(pa.array, totals), *map(pa.array, sums), block["hashes"]], schema=ALIGNED)
+
+
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Align the ids of a byte-level tokenizer file (A) and a sentence-piece model (B) over whole texts.
 
@@ -246,31 +262,34 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in BLOCK], schema=BLOCK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts, best = None, None, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                x = {k: batch.column(k)[row].values for k in batch.schema.names if k != "counted"}
-                counted = batch.column("counted")[row].values
-                counts, best = np.zeros(len(x["docs"]), np.int64), np.zeros(len(x["docs"]), np.int64)
-                if counted is not None:
-                    at = counted.field("at").to_numpy()
-                    counts[at], best[at] = counted.field("n").to_numpy(), counted.field("best").to_numpy()
-                pair_at, links = x["pair_at"].to_numpy(), x["links"].to_numpy()
-                doc = np.repeat(np.arange(len(x["doc_ids"])), x["doc_pairs"].to_numpy())
-                sums = [np.add.reduceat(np.append(links * of[pair_at], 0), np.searchsorted(doc, np.arange(len(x["doc_ids"]))))
-                        * (x["doc_pairs"].to_numpy() > 0) for of in (best, counts)]
-                totals = x["totals"].to_numpy().reshape(-1, 4).T
-                yield pa.RecordBatch.from_arrays([x["doc_ids"], *map(pa.array, totals), *map(pa.array, sums), x["hashes"]],
-                                                 schema=ALIGNED)
+            at, n, is_best = (batch.column(k).to_numpy() for k in ("at", "n", "best"))
+            heads = np.flatnonzero(at == BLOCK_ROW).tolist()
+            for start, stop in zip([-1, *heads], [*heads, len(at)], strict=True):
+                if start >= 0:
+                    if held:
+                        yield summed_links(held, counts, best)
+                    row = batch.column("row")[start]
+                    held = {k: row[k].values for k in KEPT_OF_BLOCK}
+                    counts, best = (np.zeros(len(row["docs"]), np.int64) for _ in range(2))
+                own = slice(start + 1, stop)
+                if own.start < stop:
+                    counts[at[own]], best[at[own]] = n[own], is_best[own]
+        if held:
+            yield summed_links(held, counts, best)
 
     path = scratch_folder(spark, "token-alignment")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, BLOCK_DDL).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, BLOCK_DDL).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
     found = spark.read.schema(BLOCK_DDL).parquet(path)
     seen = found.select("block", F.posexplode(F.arrays_zip("ids_a", "ids_b", "docs")).alias("at", "x")).select(
         "block", "at", F.col("x.ids_a").alias("a"), F.col("x.ids_b").alias("b"), F.col("x.docs").alias("docs"))
     pairs = seen.groupBy("a", "b").agg(F.sum("docs").alias("n"))
     # An id of A has at most as many rows here as B has ids.
     pairs = pairs.select("a", "b", "n", (F.col("n") == F.max("n").over(Window.partitionBy("a"))).cast("long").alias("best"))
-    counted = (seen.join(pairs, ["a", "b"]).groupBy("block")
-               .agg(F.collect_list(F.struct("at", "n", "best")).alias("counted")))
-    return found.join(counted, "block", "left").drop("block", "ids_a", "ids_b").mapInArrow(
+    counted = seen.join(pairs, ["a", "b"]).select("block", "at", "n", "best")
+    # Each block's row comes first, then the counts of its pairs, so that no task holds more than a few blocks.
+    zero = F.lit(0).cast("long")
+    rows = found.select("block", F.lit(BLOCK_ROW).alias("at"), zero.alias("n"), zero.alias("best"), F.struct(*KEPT_OF_BLOCK, "docs").alias("row"))
+    return rows.unionByName(counted, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "at").drop("block").mapInArrow(
         count, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -77,3 +78,12 @@ def test_links_of_large_groups_are_counted_in_parts(monkeypatch):
     keys, links = token_alignment.linked_pairs(a, of, b, of, np.array([0, 1]), (10, 10))
     expected = Counter((int(g), int(x), int(y)) for x, g in zip(a, of) for y, h in zip(b, of) if g == h)
     assert {(k // 100, k // 10 % 10, k % 10): n for k, n in zip(keys.tolist(), links.tolist())} == expected
+
+
+def test_files_hold_few_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 30)
+    monkeypatch.setattr(token_alignment, "scratch_folder", lambda *_: scratch + "/blocks")
+    docs = spark.range(60).selectExpr("id doc_id", "concat('some words and number ', id) text").coalesce(1)
+    assert token_alignment.align(docs, BYTE_LEVEL, PIECES).count() == 60
+    rows = spark.read.parquet(scratch + "/blocks").groupBy(F.input_file_name()).count().collect()
+    assert len(rows) > 1 and all(row["count"] <= token_alignment.FILE_BLOCKS for row in rows)
