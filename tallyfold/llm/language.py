@@ -29,6 +29,8 @@ SAMPLE_TEXTS = 300
 REFERENCE_BYTES = 12_000
 #: Longer words are parsed in parts of this many bytes.
 PART_BYTES = 64
+#: Bytes of text that a task handles at a time; splitting them into words takes many times as much memory.
+BLOCK_BYTES = 4 << 20
 UNDETERMINED = "und"
 
 
@@ -89,7 +91,7 @@ def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, reference_bytes: int
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, round(1e6 * sample_texts / n)))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, limit=BLOCK_BYTES):
             found = split_words(block.column("text"))
             langs = block.column("lang").dictionary_encode()
             lang = np.repeat(langs.indices.to_numpy(), np.diff(found.bounds)).astype(np.int64)
@@ -170,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = LanguageModel(**shared.value)
         bits = np.array([math.log(len(t)) for t in m.automata])
-        for block in blocks(batches):
+        for block in blocks(batches, limit=BLOCK_BYTES):
             found = split_words(block.column("text"))
             texts, n = np.repeat(np.arange(len(block)), np.diff(found.bounds)), len(block)
             letters = np.array([any(map(str.isalpha, w)) for w in found.words.cast(pa.string()).to_pylist()], bool)
