@@ -236,6 +236,25 @@ def summed_links(block: dict[str, pa.Array], counts: np.ndarray, best: np.ndarra
     return pa.RecordBatch.from_arrays([block["doc_ids"], *map(pa.array, totals), *map(pa.array, sums), block["hashes"]], schema=ALIGNED)
 
 
+def with_counts(written: DataFrame) -> DataFrame:
+    """Each block's own ``row`` at :data:`BLOCK_ROW`, and the corpus-wide count of each of its id pairs.
+
+    A count's ``row`` has empty lists, not nulls: Arrow batches are measured after each
+    row, which takes time in proportion to the nulls since the last list.
+    """
+    columns = (*KEPT_OF_BLOCK, "docs")
+    seen = written.select("block", F.posexplode(F.arrays_zip("ids_a", "ids_b", "docs")).alias("at", "x")).select(
+        "block", "at", F.col("x.ids_a").alias("a"), F.col("x.ids_b").alias("b"), F.col("x.docs").alias("docs"))
+    pairs = seen.groupBy("a", "b").agg(F.sum("docs").alias("n"))
+    # An id of A has at most as many rows here as B has ids.
+    pairs = pairs.select("a", "b", "n", (F.col("n") == F.max("n").over(Window.partitionBy("a"))).cast("long").alias("best"))
+    no_row = F.struct(*[F.array().cast(written.schema[k].dataType).alias(k) for k in columns])
+    counted = seen.join(pairs, ["a", "b"]).select("block", "at", "n", "best", no_row.alias("row"))
+    zero = F.lit(0).cast("long")
+    rows = written.select("block", F.lit(BLOCK_ROW).alias("at"), zero.alias("n"), zero.alias("best"), F.struct(*columns).alias("row"))
+    return rows.unionByName(counted)
+
+
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Align the ids of a byte-level tokenizer file (A) and a sentence-piece model (B) over whole texts.
 
@@ -281,15 +300,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     path = scratch_folder(spark, "token-alignment")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, BLOCK_DDL).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
-    found = spark.read.schema(BLOCK_DDL).parquet(path)
-    seen = found.select("block", F.posexplode(F.arrays_zip("ids_a", "ids_b", "docs")).alias("at", "x")).select(
-        "block", "at", F.col("x.ids_a").alias("a"), F.col("x.ids_b").alias("b"), F.col("x.docs").alias("docs"))
-    pairs = seen.groupBy("a", "b").agg(F.sum("docs").alias("n"))
-    # An id of A has at most as many rows here as B has ids.
-    pairs = pairs.select("a", "b", "n", (F.col("n") == F.max("n").over(Window.partitionBy("a"))).cast("long").alias("best"))
-    counted = seen.join(pairs, ["a", "b"]).select("block", "at", "n", "best")
+    found = with_counts(spark.read.schema(BLOCK_DDL).parquet(path))
     # Each block's row comes first, then the counts of its pairs, so that no task holds more than a few blocks.
-    zero = F.lit(0).cast("long")
-    rows = found.select("block", F.lit(BLOCK_ROW).alias("at"), zero.alias("n"), zero.alias("best"), F.struct(*KEPT_OF_BLOCK, "docs").alias("row"))
-    return rows.unionByName(counted, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "at").drop("block").mapInArrow(
+    return found.repartition("block").sortWithinPartitions("block", "at").drop("block").mapInArrow(
         count, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

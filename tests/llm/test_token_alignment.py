@@ -87,3 +87,13 @@ def test_files_hold_few_blocks(spark, scratch, monkeypatch):
     assert token_alignment.align(docs, BYTE_LEVEL, PIECES).count() == 60
     rows = spark.read.parquet(scratch + "/blocks").groupBy(F.input_file_name()).count().collect()
     assert len(rows) > 1 and all(row["count"] <= token_alignment.FILE_BLOCKS for row in rows)
+
+
+def test_counts_have_empty_lists_instead_of_nulls(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_alignment, "scratch_folder", lambda *_: scratch + "/blocks")
+    docs = spark.range(20).selectExpr("id doc_id", "concat('some words and number ', id) text")
+    assert token_alignment.align(docs, BYTE_LEVEL, PIECES).count() == 20
+    found = token_alignment.with_counts(spark.read.schema(token_alignment.BLOCK_DDL).parquet(scratch + "/blocks"))
+    counts = found.where(F.col("at") != token_alignment.BLOCK_ROW)
+    assert counts.count() > 0
+    assert counts.where(" or ".join(f"row.{name} is null" for name in token_alignment.KEPT_OF_BLOCK)).count() == 0
