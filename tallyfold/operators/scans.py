@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 
 DEFAULT_BLOCK_ROWS = 1 << 20
+LEAST_BLOCK_ROWS = 1 << 16
 DEFAULT_PIECE_ROWS = 1 << 20
 # Passing this as a span sizes it from the data (see span_for_rows).
 DEFAULT_BLOCK_SPAN = None
@@ -55,6 +56,13 @@ def span_for_rows(df: DataFrame, order: str, target_rows: int = DEFAULT_BLOCK_RO
     return max(1, int(min(widths) * target_rows / (n * QUANTILE_STEP))) if widths else 1
 
 
+def span_for_cores(df: DataFrame, order: str, least_rows: int = LEAST_BLOCK_ROWS, most_rows: int = DEFAULT_BLOCK_ROWS) -> int:
+    """A span of ``order`` values that gives each core about four blocks, each between these numbers of rows."""
+    stats = order_stats(df, order)
+    per_core = stats[1] // (4 * max(1, df.sparkSession.sparkContext.defaultParallelism))
+    return span_for_rows(df, order, min(most_rows, max(least_rows, per_core)), stats)
+
+
 def running_agg(df: DataFrame, keys: list[str], order: str, value: str | Column, out: str,
                 how: str = "sum", inclusive: bool = True, descending: bool = False,
                 block_span: int | None = DEFAULT_BLOCK_SPAN) -> DataFrame:

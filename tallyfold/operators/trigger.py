@@ -45,7 +45,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .scans import order_stats, span_for_rows
+from .scans import span_for_cores
 from .store import INSTALL, UNINSTALL, is_type, main_events
 
 INSTALL_THRESHOLD = 100
@@ -169,10 +169,7 @@ def trigger_runs(events: DataFrame, chunk_span: int | None = None) -> DataFrame:
     summary and the walk group by exactly those keys.
     """
     if chunk_span is None:
-        stats = order_stats(events, "seq")
-        per_core = stats[1] // (4 * max(1, events.sparkSession.sparkContext.defaultParallelism))
-        target = min(DEFAULT_CHUNK_ROWS, max(MIN_CHUNK_ROWS, per_core))
-        chunk_span = span_for_rows(events, "seq", target, stats)
+        chunk_span = span_for_cores(events, "seq", MIN_CHUNK_ROWS, DEFAULT_CHUNK_ROWS)
     runs = (main_events(events)
             .groupBy("store", "seq", "app_id", "event_type")
             .agg(F.count(F.lit(1)).alias("copies"))

@@ -20,7 +20,7 @@ from ..functions.usage_text import (BAD_DATE, BAD_DURATION, BAD_TIME, calendar_d
                                     duration_parts, duration_seconds_of_parts, iso_date_text, session_start,
                                     start_micros_of_day)
 from ..session import cut_lineage
-from .scans import DEFAULT_BLOCK_SPAN, running_agg
+from .scans import DEFAULT_BLOCK_SPAN, running_agg, span_for_cores
 
 SYSTEM_MARKER = "Screen"
 WATERMARK_DELAY_SECONDS = 1
@@ -159,8 +159,11 @@ def with_watermark_flags(clean: DataFrame, delay_seconds: int = WATERMARK_DELAY_
     clean rows minus ``delay_seconds``; a row is late when its hour's end is at
     or before it. The running maximum runs over all apps, computed by seq blocks
     so that no single task orders the whole log. ``carried_max_us`` is the
-    largest ts (epoch microseconds) of rows before this input, for streams.
+    largest ts (epoch microseconds) of rows before this input, for streams. Without
+    a ``block_span`` the blocks keep all cores busy, also on a short part of a log.
     """
+    if block_span is None:
+        block_span = span_for_cores(clean, "seq")
     with_max = running_agg(clean, [], "seq", F.unix_micros("ts"), "__prev_max",
                            how="max", inclusive=False, block_span=block_span)
     if carried_max_us is not None:

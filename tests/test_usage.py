@@ -131,3 +131,16 @@ def test_gaps_and_screen_time_by_hand(spark):
         ("f.csv", "Mail", 2, wait / 2, 0, wait, wait, wait), ("f.csv", "Maps", 1, 1800, 1800, 1800, 1800, 1800)])
     assert spark_rows(ops.phone_daily_screen_time(clean)) == canon_rows([
         ("f.csv", "2019-05-17", 5460), ("f.csv", "2019-05-18", 120)])
+
+
+def test_watermark_of_a_short_log_keeps_cores_busy(spark, monkeypatch):
+    spans, running_agg = [], ops.running_agg
+
+    def noted(*args, block_span, **kwargs):
+        spans.append(block_span)
+        return running_agg(*args, block_span=block_span, **kwargs)
+
+    monkeypatch.setattr(ops, "running_agg", noted)
+    log = spark.range(400_000).selectExpr("id AS seq", "timestamp_seconds(id) AS ts")
+    assert ops.with_watermark_flags(log).filter("late").count() == 0
+    assert spans[0] is not None and spans[0] <= 110_000
