@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -275,3 +276,13 @@ def test_counts_as_of_any_time(spark, block_span):
     expected = [(*row, n) for row, n in zip(asked, [None, 0, 1, 1, 2, 2, 0, 2, 0, 2], strict=True)]
     assert spark_rows(found.withColumn("at", F.unix_seconds("at"))) == canon_rows(
         [(*row[:3], row[3] and int(row[3].timestamp()), row[4]) for row in expected])
+
+
+def test_cumulative_counts_take_little_space_in_files(spark, scratch):
+    # Every install fires, so each of 100 apps is listed at each of 6,000 firings.
+    events = _events(spark, [(seq, "S", f"app{seq * 7919 % 6007 % 100}", "install") for seq in range(6000)])
+    counts = boards.store_cumulative_counts(trigger_scan(events, 1, 1))
+    counts.write.parquet(f"{scratch}/counts")
+    rows = spark.read.parquet(f"{scratch}/counts").count()
+    assert rows > 590_000
+    assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < rows / 2
