@@ -96,10 +96,10 @@ def _table_as_of(spark: SparkSession, root: str, match: list[str], upto: int | N
     return None if rows is None else _resolve(rows, match)
 
 
-def read_keyed_table(spark: SparkSession, root: str, schema: str, match: list[str]) -> DataFrame:
-    """Current contents of a keyed table: one row per ``match`` key (the keys, or the
-    replaced group given to :func:`upsert_keyed`)."""
-    table = _table_as_of(spark, root, match, None)
+def read_keyed_table(spark: SparkSession, root: str, schema: str, match: list[str], before: int | None = None) -> DataFrame:
+    """Contents of a keyed table, current or ``before`` a micro-batch: one row per ``match``
+    key (the keys, or the replaced group given to :func:`upsert_keyed`)."""
+    table = _table_as_of(spark, root, match, None if before is None else before - 1)
     if table is None:
         return spark.createDataFrame([], schema)
     return table.select(*[column.split()[0] for column in schema.split(", ")])
@@ -143,5 +143,10 @@ def add_sums(sums: DataFrame, root: str, keys: list[str], batch_id: int, compact
 
 def read_sums(spark: SparkSession, root: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
     """Sums per key of a table written by :func:`add_sums`: current ones, or those ``before`` a micro-batch."""
+    return _sums(read_addends(spark, root, schema, before), keys)
+
+
+def read_addends(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """What :func:`read_sums` adds up: for a reader that goes on to group by the same keys."""
     rows = _rows_as_of(spark, root, None if before is None else before - 1)
-    return spark.createDataFrame([], schema) if rows is None else _sums(rows, keys)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH_COLUMN)

@@ -21,8 +21,8 @@ from ..operators.trigger import INSTALL_THRESHOLD, PANE, UNINSTALL_THRESHOLD, co
 from ..plans.jobs import written_counts_frames
 from ..sources.tables import read_stream
 from .runner import finish, start
-from .sinks import (add_sums, batch_path, latest_version, read_batches, read_keyed_table, read_sums, upsert_keyed,
-                    write_batch)
+from .sinks import (add_sums, batch_path, latest_version, read_addends, read_batches, read_keyed_table, read_sums,
+                    upsert_keyed, write_batch)
 
 TOP3_SCHEMA = "store string, fire_no bigint, event_type string, place int, app_id string, n bigint"
 LEADERBOARD_SCHEMA = "store string, event_type string, place int, fire_no bigint, app_id string, n bigint"
@@ -37,7 +37,7 @@ LEADERBOARD_SCHEMA_COLUMNS = ["store", "event_type", "place", "fire_no", "app_id
 
 
 class NewFirings(NamedTuple):
-    """A micro-batch's trigger scan, and the counts of all events before it."""
+    """A micro-batch's trigger scan, and counts that add up to those of all events before it."""
 
     scan: DataFrame
     earlier: DataFrame
@@ -51,7 +51,7 @@ def scan_next(events: DataFrame, batch_id: int, root: str, install_threshold: in
     scan = trigger_scan(events, install_threshold, uninstall_threshold, counters=before)
     counters_after(scan, before).write.mode("overwrite").parquet(f"{root}/counters/version={batch_id:012d}")
     counts = scan.filter(F.col("record") == PANE).groupBy(*PAIR).agg(F.sum("n").alias("n"))
-    earlier = read_sums(spark, f"{root}/counts", COUNTS_SCHEMA, PAIR, before=batch_id)
+    earlier = read_addends(spark, f"{root}/counts", COUNTS_SCHEMA, before=batch_id)
     add_sums(counts, f"{root}/counts", PAIR, batch_id)
     return NewFirings(scan, earlier)
 
@@ -68,13 +68,12 @@ def start_leaderboards(events: DataFrame, root: str, checkpoint: str, available_
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scan, earlier = scan_next(batch, batch_id, root, install_threshold, uninstall_threshold)
-        top = boards.store_top3_by_type(scan, k, earlier=earlier).persist()
-        write_batch(top, f"{root}/top3", batch_id)
+        write_batch(boards.store_top3_by_type(scan, k, earlier=earlier), f"{root}/top3", batch_id)
+        top = batch.sparkSession.read.schema(TOP3_SCHEMA).parquet(batch_path(f"{root}/top3", batch_id))
         latest = top.groupBy("store").agg(F.max("fire_no").alias("fire_no"))
         current = top.join(latest, ["store", "fire_no"]).select(*LEADERBOARD_SCHEMA_COLUMNS)
         upsert_keyed(current, f"{root}/leaderboard", ["store", "event_type", "place"], batch_id,
                      replace_by=["store"])
-        top.unpersist()
 
     return start(events.writeStream.foreachBatch(process), checkpoint, available_now)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frames import assert_matches_sql, canon_rows, spark_rows
 from tallyfold.operators import leaderboard as boards
 from tallyfold.operators import store as ops
+from tallyfold.operators import topk
 from tallyfold.operators.trigger import trigger_scan
 from tallyfold.plans import store as plans
 
@@ -286,3 +287,17 @@ def test_cumulative_counts_take_little_space_in_files(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/counts").count()
     assert rows > 590_000
     assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < rows / 2
+
+
+def test_partial_counts_add_up_in_one_pass_unless_firings_are_many(spark, monkeypatch):
+    # Made-up counts of one store; app A is counted in two parts at its first firing.
+    panes = spark.createDataFrame([("S", 1, "A", 2), ("S", 1, "A", 2), ("S", 1, "B", 3), ("S", 2, "B", 2), ("S", 3, "C", 1)],
+                                  "store string, fire_no bigint, app_id string, n bigint")
+    fires = spark.createDataFrame([("S", 1, 3)], "store string, first_fire bigint, store_fires bigint")
+    expected = [("S", 1, 1, "A", 4), ("S", 1, 2, "B", 3), ("S", 2, 1, "B", 5), ("S", 2, 2, "A", 4), ("S", 3, 1, "B", 5), ("S", 3, 2, "A", 4)]
+
+    def ranked(**blocks):
+        return spark_rows(topk.firing_top_k(panes, fires, ["store"], ["app_id"], 2, **blocks))
+    assert ranked(block_span=1) == ranked(block_span=2) == expected
+    monkeypatch.setattr(topk, "running_agg", None)
+    assert ranked() == expected
