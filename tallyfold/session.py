@@ -52,6 +52,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once for several uses: checkpointed, or persisted without a checkpoint folder.
+
+    Spark leaves a persisted result in as many partitions as a shuffle has, however few
+    its rows; a checkpointed one has them merged. Callers unpersist it after use.
+    """
+    return df.persist() if checkpoint_dir(df.sparkSession) is None else cut_lineage(df)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder for job outputs under the shared checkpoint folder.
 

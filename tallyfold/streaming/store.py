@@ -19,6 +19,7 @@ from ..operators import store as ops
 from ..operators.leaderboard import PAIR
 from ..operators.trigger import INSTALL_THRESHOLD, PANE, UNINSTALL_THRESHOLD, counters_after, trigger_scan
 from ..plans.jobs import written_counts_frames
+from ..session import kept
 from ..sources.tables import read_stream
 from .runner import finish, start
 from .sinks import (add_sums, batch_path, latest_version, read_addends, read_batches, read_keyed_table, read_sums,
@@ -89,10 +90,9 @@ def start_live_report(events: DataFrame, root: str, checkpoint: str, available_n
     root = root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         scan, earlier = scan_next(batch, batch_id, root, install_threshold, uninstall_threshold)
         write_batch(boards.store_top3_mixed(scan, k, earlier=earlier), f"{root}/mixed", batch_id)
-        errors = ops.errors_per_window(batch, "arrival_ts").persist()
+        errors = kept(ops.errors_per_window(batch, "arrival_ts"))
         add_sums(errors, f"{root}/errors", ERROR_KEYS, batch_id)
         if print_lines:
             mixed = batch.sparkSession.read.schema(MIXED_SCHEMA).parquet(batch_path(f"{root}/mixed", batch_id))
@@ -101,7 +101,6 @@ def start_live_report(events: DataFrame, root: str, checkpoint: str, available_n
             for line in lines.select("line").toLocalIterator():
                 print(line.line, flush=True)
         errors.unpersist()
-        batch.unpersist()
 
     return start(events.writeStream.foreachBatch(process), checkpoint, available_now)
 

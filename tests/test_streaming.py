@@ -194,3 +194,19 @@ def test_live_report_equals_batch_lines(spark, odd, scratch, capsys):
     assert spark_rows(lines.filter("kind = 'errors'").select(*errors.columns)) == spark_rows(errors)
     printed = capsys.readouterr().out
     assert all(printed.count(r.line + "\n") == 1 for r in tops.select("line").distinct().collect())
+
+
+def made_up_events(spark, rows):
+    """Made-up events of one store, from (seq, event type, second of arrival)."""
+    return spark.createDataFrame([(seq, str(seq), "S", "A", kind, at) for seq, kind, at in rows],
+                                 "seq bigint, id string, store string, app_id string, event_type string, at bigint").select(
+        "seq", "id", "store", "app_id", "event_type", *[F.timestamp_seconds("at").alias(c) for c in ("event_time", "arrival_ts")])
+
+
+def test_live_report_holds_no_events_in_memory(spark, scratch, monkeypatch):
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("src", "sink", "ckpt"))
+    made_up_events(spark, [(seq, "install", seq) for seq in range(100)] + [(100, "error", 100)]).write.parquet(source)
+    persisted = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *level: persisted.append(df.columns) or df)
+    lines = store.live_report_job(spark, source, sink, ckpt, print_lines=False)
+    assert sorted(r.kind for r in lines.collect()) == ["errors", "top3"] and not persisted
