@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import usage as ops
 from ..plans.jobs import written_counts_frames
+from ..session import kept
 from ..sources.tables import read_stream
 from .runner import finish, start
 from .sinks import latest_version, read_batches, read_keyed_table, upsert_keyed, write_batch
@@ -67,8 +68,8 @@ def start_hourly(log: DataFrame, root: str, checkpoint: str, available_now: bool
         spark = batch.sparkSession
         before = latest_version(spark, f"{root}/open", before=batch_id)
         carried = None if before is None else before.agg(F.max("max_ts_us")).first()[0]
-        clean = ops.clean_usage(ops.parse_usage(batch)).persist()
-        flagged = ops.with_watermark_flags(clean, delay_seconds, carried_max_us=carried).persist()
+        clean = ops.clean_usage(ops.parse_usage(batch)).select("seq", "app_name", "ts").persist()
+        flagged = kept(ops.with_watermark_flags(clean, delay_seconds, carried_max_us=carried))
         write_batch(flagged.filter(F.col("late")).select("seq", "app_name", "ts", "window_start"),
                     f"{root}/late_rows", batch_id)
         found = clean.agg(F.max(F.unix_micros("ts"))).first()[0]
@@ -77,7 +78,7 @@ def start_hourly(log: DataFrame, root: str, checkpoint: str, available_now: bool
         hours = flagged.filter(~F.col("late")).withColumn("sessions", F.lit(1).cast("bigint")).select(HOURLY_COLUMNS)
         if before is not None:
             hours = hours.unionByName(before.filter(F.col("window_start").isNotNull()).select(HOURLY_COLUMNS))
-        hours = hours.groupBy(*HOURLY_COLUMNS[:3]).agg(F.sum("sessions").cast("bigint").alias("sessions")).persist()
+        hours = kept(hours.groupBy(*HOURLY_COLUMNS[:3]).agg(F.sum("sessions").cast("bigint").alias("sessions")))
         passed = F.coalesce(F.unix_micros("window_end") <= F.lit(newest).cast("bigint") - delay_seconds * 1_000_000, F.lit(False))
         write_batch(hours.filter(passed), f"{root}/hours", batch_id)
         mark = spark.createDataFrame([(newest,)], "max_ts_us bigint")

@@ -8,6 +8,7 @@ from tallyfold.operators import leaderboard as boards
 from tallyfold.operators import store as store_ops
 from tallyfold.operators import usage as usage_ops
 from tallyfold.operators.trigger import trigger_scan
+from tallyfold.session import kept
 from tallyfold.sources.tables import read_stream, read_table
 from tallyfold.streaming import comments, ingest, store, usage
 from tallyfold.streaming.sinks import read_keyed_table, upsert_keyed
@@ -210,3 +211,8 @@ def test_live_report_holds_no_events_in_memory(spark, scratch, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *level: persisted.append(df.columns) or df)
     lines = store.live_report_job(spark, source, sink, ckpt, print_lines=False)
     assert sorted(r.kind for r in lines.collect()) == ["errors", "top3"] and not persisted
+
+
+def test_kept_results_have_no_more_partitions_than_they_need(spark):
+    counted = spark.range(1000).groupBy((F.col("id") % 3).alias("k")).count()
+    assert kept(counted).rdd.getNumPartitions() == 1
