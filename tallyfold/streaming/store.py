@@ -33,6 +33,7 @@ ROUTES_SCHEMA = ("route string, seq bigint, id string, store string, app_id stri
 COUNTS_SCHEMA = "store string, app_id string, event_type string, n bigint"
 MIXED_SCHEMA = "store string, fire_no bigint, place int, app_id string, event_type string, n bigint"
 ERROR_KEYS = ["store", "window_start", "window_end"]
+ERROR_COUNT_KEYS = ["store", "window_start"]
 WATERMARK_DELAY = "10 seconds"
 LEADERBOARD_SCHEMA_COLUMNS = ["store", "event_type", "place", "fire_no", "app_id", "n"]
 
@@ -132,15 +133,22 @@ def start_error_counts(events: DataFrame, table: str, checkpoint: str, available
                        time_column: str = "arrival_ts"):
     """Keyed table of errors per store per ten seconds of processing time.
 
-    The log's arrival time never decreases along seq, so a watermark on it drops
-    nothing from an ordered stream and lets Spark forget closed windows.
+    The table itself is the state: a micro-batch counts its own errors and adds the counts
+    that their windows had before. It looks for those from its earliest window on. The log's
+    arrival time never decreases along seq, so that is one window as a rule; events that
+    come late are counted as well.
     """
-    counts = ops.errors_per_window(events.withWatermark(time_column, WATERMARK_DELAY), time_column)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, table, ["store", "window_start"], batch_id)
+        counts = kept(ops.errors_per_window(batch, time_column))
+        earliest = counts.agg(F.unix_micros(F.min("window_start"))).first()[0]
+        before = read_keyed_table(batch.sparkSession, table, ERRORS_SCHEMA, ERROR_COUNT_KEYS, before=batch_id)
+        since = before.filter(F.col("window_start") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        raised = (counts.withColumn("is_new", F.lit(True)).unionByName(since.withColumn("is_new", F.lit(False)))
+                  .groupBy(*ERROR_KEYS).agg(F.sum("errors").alias("errors"), F.max("is_new").alias("is_new")))
+        upsert_keyed(raised.filter("is_new").drop("is_new"), table, ERROR_COUNT_KEYS, batch_id)
+        counts.unpersist()
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    return start(events.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def start_wall_clock_error_counts(events: DataFrame, table: str, checkpoint: str, available_now: bool = True):
@@ -194,7 +202,7 @@ def read_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_error_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed_table(spark, table, ERRORS_SCHEMA, ["store", "window_start"])
+    return read_keyed_table(spark, table, ERRORS_SCHEMA, ERROR_COUNT_KEYS)
 
 
 def app_store_stream_job(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -204,6 +204,15 @@ def made_up_events(spark, rows):
         "seq", "id", "store", "app_id", "event_type", *[F.timestamp_seconds("at").alias(c) for c in ("event_time", "arrival_ts")])
 
 
+def test_errors_that_come_late_are_counted(spark, scratch):
+    source, table, ckpt = (os.path.join(scratch, d) for d in ("src", "errors", "ckpt"))
+    for rows in ([(1, "error", 100), (2, "error", 111)], [(3, "error", 1000)], [(4, "install", 1001)], [(5, "error", 101)]):
+        made_up_events(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        store.start_error_counts(read_stream(spark, source, "store_events"), table, ckpt).awaitTermination()
+    counted = store.read_error_counts(spark, table).select(F.unix_seconds("window_start"), "errors")
+    assert spark_rows(counted) == [(100, 2), (1000, 1), (110, 1)]
+
+
 def test_live_report_holds_no_events_in_memory(spark, scratch, monkeypatch):
     source, sink, ckpt = (os.path.join(scratch, d) for d in ("src", "sink", "ckpt"))
     made_up_events(spark, [(seq, "install", seq) for seq in range(100)] + [(100, "error", 100)]).write.parquet(source)
